@@ -77,6 +77,18 @@ def _event_parts(log: DataFrame) -> DataFrame:
     )
 
 
+def event_outcomes(log: DataFrame) -> DataFrame:
+    """Every message decoded, with ``reason`` NULL for valid events.
+
+    No copy removal: for streams that remove copies before decoding.  Valid
+    rows carry no payload; rejected rows keep it for the quarantine.
+    """
+    parts = _event_parts(log)
+    return parts.withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
+    ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
+
+
 def decode_events(log: DataFrame) -> DataFrame:
     """Valid user events, one row per message id.
 
@@ -133,8 +145,14 @@ def decode_events_with_arrival_fallback(log: DataFrame) -> DataFrame:
     return dedupe(out)
 
 
-def decode_metadata(changelog: DataFrame) -> DataFrame:
-    """Valid content-metadata records, one per message id.
+METADATA_SCHEMA = (
+    "seq bigint, arrived_at timestamp, content_id string, category string, "
+    "creator_id string, publish_timestamp timestamp"
+)
+
+
+def decode_metadata_fields(changelog: DataFrame) -> DataFrame:
+    """Valid content-metadata records, without removing copies.
 
     A record is valid when its payload is a JSON object with a string
     ``content_id``.  Tombstones (null payloads) and broken JSON are dropped and
@@ -145,7 +163,7 @@ def decode_metadata(changelog: DataFrame) -> DataFrame:
     cid_kind = J.field_kind(v, "content_id")
     valid = J.is_json_object(payload, v) & (cid_kind == "STRING")
     pub_kind = J.field_kind(v, "publish_timestamp")
-    out = changelog.where(valid).select(
+    return changelog.where(F.coalesce(valid, F.lit(False))).select(
         "seq",
         "arrived_at",
         J.string_field(v, "content_id").alias("content_id"),
@@ -153,7 +171,11 @@ def decode_metadata(changelog: DataFrame) -> DataFrame:
         J.string_field(v, "creator_id").alias("creator_id"),
         parse_instant(J.strict_string_field(v, "publish_timestamp", pub_kind)).alias("publish_timestamp"),
     )
-    return dedupe(out)
+
+
+def decode_metadata(changelog: DataFrame) -> DataFrame:
+    """Valid content-metadata records, one per message id."""
+    return dedupe(decode_metadata_fields(changelog))
 
 
 def _feature_record_valid(payload: Column, v: Column) -> Column:

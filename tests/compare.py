@@ -39,6 +39,10 @@ def _normalise(df: pd.DataFrame) -> list[tuple]:
         for v in rec:
             if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 norm.append(None)
+            elif isinstance(v, dict):
+                norm.append(tuple(sorted(v.items())))
+            elif isinstance(v, list) and v and isinstance(v[0], tuple):
+                norm.append(tuple(sorted(v)))
             elif isinstance(v, float):
                 norm.append(round(v, 9))
             elif hasattr(v, "item"):
