@@ -16,14 +16,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed4(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else "%.4f" % v)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed1(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else "%.1f" % v)
 
@@ -37,7 +38,7 @@ def fixed(value: Column, digits: int) -> Column:
     raise ValueError("digits must be 1 or 4")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _map_json(keys: pd.Series, values: pd.Series) -> pd.Series:
     out = []
     for ks, vs in zip(keys, values):

@@ -87,3 +87,75 @@ def watermark_lag(latest: DataFrame) -> DataFrame:
     return latest.select(lag.alias("lag_seconds")).select(
         "lag_seconds", labels.lag_label(F.col("lag_seconds")).alias("lag_label")
     )
+
+
+def _split_counters(pdf):
+    """Split one engine run's records into per-task counter chains.
+
+    Each emitting task's counter never decreases within a run, so records in
+    arrival order are assigned greedily to the task whose last value is the
+    largest one not above the record's (best fit); a record no task can take
+    opens a new task.  The run's total is the sum of every task's last value.
+    """
+    import pandas as pd
+
+    pdf = pdf.sort_values(["arrived_at", "seq"])
+    chains: list[int] = []
+    for value in pdf["late_events_dropped"].fillna(0).astype("int64"):
+        fits = [i for i, last in enumerate(chains) if last <= value]
+        if fits:
+            best = max(fits, key=lambda i: chains[i])
+            chains[best] = int(value)
+        else:
+            chains.append(int(value))
+    return pd.DataFrame(
+        {
+            "run": [int(pdf["run"].iloc[0])],
+            "run_started": [pdf["arrived_at"].iloc[0]],
+            "records": [len(pdf)],
+            "tasks": [len(chains)],
+            "late_events": [int(sum(chains))],
+        }
+    )
+
+
+def metric_log_late_total(metric_fields: DataFrame, restart_bound: int = 100_000) -> DataFrame:
+    """One late-event total per engine run and overall, from per-task counters.
+
+    Every task's first record after a start carries the no-watermark
+    sentinel, and two tasks emit, so sentinels 1-2 open run 1, sentinels 3-4
+    run 2, and so on.  The sentinel arrival times are few (two per restart);
+    they are counted, checked against ``restart_bound`` and shipped to the
+    tasks as one array, so each record finds its run with an array filter
+    instead of a join.  Each run's records are then split into per-task
+    chains (a run holds at most one record per task every two seconds).
+    """
+    from pyspark.sql import types as T
+
+    sentinel = F.col("raw_watermark") == F.lit(NO_WATERMARK)
+    starts_df = metric_fields.where(sentinel).select(F.unix_micros("arrived_at").alias("t"), "seq")
+    n = starts_df.count()
+    if n > restart_bound:
+        raise ValueError(f"{n} task starts in the metrics log exceed the bound of {restart_bound}")
+    keys = sorted((r["t"], r["seq"]) for r in starts_df.collect())
+    starts = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(s).alias("seq")) for t, s in keys]) if keys else None
+    me = F.struct(F.unix_micros("arrived_at").alias("t"), F.col("seq").alias("seq"))
+    if starts is None:
+        before = F.lit(0)
+    else:
+        before = F.size(F.filter(starts, lambda s: s <= me))
+    runs = metric_fields.withColumn("run", F.floor((before + F.lit(1)) / F.lit(2)).cast("int"))
+    schema = T.StructType(
+        [
+            T.StructField("run", T.IntegerType()),
+            T.StructField("run_started", T.TimestampType()),
+            T.StructField("records", T.LongType()),
+            T.StructField("tasks", T.LongType()),
+            T.StructField("late_events", T.LongType()),
+        ]
+    )
+    per_run = runs.select("run", "seq", "arrived_at", "late_events_dropped").groupBy("run").applyInPandas(
+        _split_counters, schema
+    )
+    everything = Window.partitionBy()
+    return per_run.withColumn("total_late_events", F.sum("late_events").over(everything))

@@ -476,3 +476,10 @@ def output_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
         ingest.metric_record_accepted(F.col("payload")).alias("accepted"),
     )
     return feats.unionByName(metrics).dropDuplicates(["source", "seq"])
+
+
+def metric_log_late_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late events summed over emitting tasks and engine restarts, per run and in total."""
+    from eventide.operators import health
+
+    return health.metric_log_late_total(_metric_fields(spark, base_dir))
