@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import labels
-from eventide.functions import jsonfields as J
 from eventide.operators.ingest import NO_WATERMARK, dedupe
 
 
@@ -41,21 +40,11 @@ def freshness(records: DataFrame, registry: DataFrame, as_of=None) -> DataFrame:
 
 
 def decode_metric_fields(records: DataFrame) -> DataFrame:
-    """Metric messages that are JSON objects, with each field's raw integer
-    and a flag for the no-watermark sentinel."""
-    payload = F.col("payload")
-    v = J.parse(payload)
-    wm = J.int64_field(v, "current_watermark", J.field_kind(v, "current_watermark"))
-    out = records.where(F.coalesce(J.is_json_object(payload, v), F.lit(False))).select(
-        "seq",
-        "arrived_at",
-        J.int64_field(v, "late_events_dropped", J.field_kind(v, "late_events_dropped")).alias(
-            "late_events_dropped"
-        ),
-        wm.alias("raw_watermark"),
-        J.int64_field(v, "wall_clock_time", J.field_kind(v, "wall_clock_time")).alias("wall_clock_time"),
-    )
-    return dedupe(out)
+    """Metric messages that are JSON objects, one per id, with each field's
+    raw integer (the no-watermark sentinel kept as is)."""
+    from eventide.operators.ingest import metric_fields, observed
+
+    return dedupe(observed(metric_fields(records), "metrics").where(F.col("_valid")).drop("_valid"))
 
 
 def latest_metrics(metric_fields: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ aggregation folds copies inside each map task before anything is sent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,36 +46,74 @@ def dedupe(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def observed(decoded: DataFrame, what: str) -> DataFrame:
+    """Count decoded messages as an observed metric of the running query.
+
+    The count shows up in query listeners and streaming progress.  It also
+    marks the end of decoding: the validity filters that follow stay above it
+    instead of being pushed into the decoding projections, where every
+    condition would parse the payload again.
+    """
+    name = f"decoded_{what}_{uuid.uuid4().hex[:8]}"
+    return decoded.observe(name, F.count(F.lit(1)).alias("messages"))
+
+
 def _event_parts(log: DataFrame) -> DataFrame:
-    """All decoded fields plus the first reject reason (NULL when valid)."""
+    """All decoded fields plus the first reject reason (NULL when valid).
+
+    The steps are separate projections so that the payload is parsed once
+    and each field is extracted once per row; the optimizer does not merge
+    projections that would repeat an expensive expression.
+    """
     payload = F.col("payload")
-    v = J.parse(payload)
-    user_kind = J.field_kind(v, "user_id")
-    ts_kind = J.field_kind(v, "timestamp")
-    dwell_kind = J.field_kind(v, "dwell_time_ms")
-    ts_text = J.strict_string_field(v, "timestamp", ts_kind)
-    event_time = parse_instant(ts_text)
-    dwell = J.int32_field(v, "dwell_time_ms", dwell_kind)
+    parsed = log.select(
+        "seq",
+        "arrived_at",
+        "payload",
+        J.parse(payload).alias("_v"),
+    )
+    v = F.col("_v")
+    fields = parsed.select(
+        "seq",
+        "arrived_at",
+        "payload",
+        "_v",
+        J.is_json_object(payload, v).alias("_is_object"),
+        J.field_kind(v, "user_id").alias("_user_kind"),
+        J.field_kind(v, "timestamp").alias("_ts_kind"),
+        J.field_kind(v, "dwell_time_ms").alias("_dwell_kind"),
+        J.string_field(v, "user_id").alias("user_id"),
+        J.string_field(v, "content_id").alias("content_id"),
+        J.string_field(v, "event_type").alias("event_type"),
+    )
+    typed = fields.select(
+        "*",
+        parse_instant(J.strict_string_field(v, "timestamp", F.col("_ts_kind"))).alias("event_time"),
+        J.int32_field(v, "dwell_time_ms", F.col("_dwell_kind")).alias("dwell_time_ms"),
+    )
+    user_kind = F.col("_user_kind")
+    dwell_kind = F.col("_dwell_kind")
     user_ok = (user_kind == "STRING") | J.is_number_kind(user_kind)
     reason = (
         F.when(v.isNull(), F.lit("malformed_json"))
-        .when(~J.is_json_object(payload, v), F.lit("not_object"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
         .when(J.is_absent_or_null(user_kind), F.lit("missing_user_id"))
         .when(~user_ok, F.lit("bad_user_id"))
-        .when(J.is_absent_or_null(ts_kind), F.lit("missing_timestamp"))
-        .when(event_time.isNull(), F.lit("bad_timestamp"))
-        .when(~J.is_absent_or_null(dwell_kind) & dwell.isNull(), F.lit("bad_dwell"))
+        .when(J.is_absent_or_null(F.col("_ts_kind")), F.lit("missing_timestamp"))
+        .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
+        .when(~J.is_absent_or_null(dwell_kind) & F.col("dwell_time_ms").isNull(), F.lit("bad_dwell"))
     )
-    return log.select(
+    return typed.select(
         "seq",
         "arrived_at",
         "payload",
-        J.string_field(v, "user_id").alias("user_id"),
-        J.string_field(v, "content_id").alias("content_id"),
-        J.string_field(v, "event_type").alias("event_type"),
-        dwell.alias("dwell_time_ms"),
-        event_time.alias("event_time"),
+        "user_id",
+        "content_id",
+        "event_type",
+        "dwell_time_ms",
+        "event_time",
         reason.alias("reason"),
+        "_dwell_kind",
     )
 
 
@@ -83,7 +123,7 @@ def event_outcomes(log: DataFrame) -> DataFrame:
     No copy removal: for streams that remove copies before decoding.  Valid
     rows carry no payload; rejected rows keep it for the quarantine.
     """
-    parts = _event_parts(log)
+    parts = _event_parts(log).drop("_dwell_kind")
     return parts.withColumn(
         "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
@@ -96,14 +136,14 @@ def decode_events(log: DataFrame) -> DataFrame:
     ``content_id`` and ``event_type`` are kept exactly as sent;
     ``event_time`` is the payload instant truncated to milliseconds.
     """
-    parts = _event_parts(log).where(F.col("reason").isNull())
-    return dedupe(parts.select(*EVENT_COLUMNS))
+    parts = observed(_event_parts(log), "events")
+    return dedupe(parts.where(F.col("reason").isNull()).select(*EVENT_COLUMNS))
 
 
 def reject_events(log: DataFrame) -> DataFrame:
     """Quarantine: each invalid message once, with the first reason it fails."""
-    parts = _event_parts(log).where(F.col("reason").isNotNull())
-    return dedupe(parts.select("seq", "arrived_at", "payload", "reason"))
+    parts = observed(_event_parts(log), "events")
+    return dedupe(parts.where(F.col("reason").isNotNull()).select("seq", "arrived_at", "payload", "reason"))
 
 
 def classify_events(log: DataFrame) -> DataFrame:
@@ -120,17 +160,20 @@ def decode_events_with_arrival_fallback(log: DataFrame) -> DataFrame:
     Malformed JSON, a bad ``user_id`` and a bad dwell still reject; a missing,
     null or malformed timestamp keeps the row with ``time_source = 'arrival'``.
     """
-    parts = _event_parts(log)
+    parts = observed(
+        _event_parts(log).select(
+            *EVENT_COLUMNS,
+            "reason",
+            (~J.is_absent_or_null(F.col("_dwell_kind")) & F.col("dwell_time_ms").isNull()).alias("_dwell_bad"),
+        ),
+        "events",
+    )
     timestamp_reasons = F.col("reason").isin("missing_timestamp", "bad_timestamp")
-    kept = parts.where(F.col("reason").isNull() | timestamp_reasons)
-    # A timestamp problem is tested before the dwell, so re-test the dwell for
-    # rows that were stopped at the timestamp.
-    v = J.parse(F.col("payload"))
-    dwell_kind = J.field_kind(v, "dwell_time_ms")
-    dwell_bad = ~J.is_absent_or_null(dwell_kind) & J.int32_field(v, "dwell_time_ms", dwell_kind).isNull()
-    kept = kept.where(~(timestamp_reasons & dwell_bad))
+    # A timestamp problem is tested before the dwell, so the dwell is
+    # re-tested for rows that were stopped at the timestamp.
+    kept = dedupe(parts.where(F.col("reason").isNull() | (timestamp_reasons & ~F.col("_dwell_bad"))))
     use_arrival = F.col("reason").isNotNull()
-    out = kept.select(
+    return kept.select(
         "seq",
         "arrived_at",
         "user_id",
@@ -142,7 +185,6 @@ def decode_events_with_arrival_fallback(log: DataFrame) -> DataFrame:
         .alias("event_time"),
         F.when(use_arrival, F.lit("arrival")).otherwise(F.lit("event")).alias("time_source"),
     )
-    return dedupe(out)
 
 
 METADATA_SCHEMA = (
@@ -151,28 +193,43 @@ METADATA_SCHEMA = (
 )
 
 
-def decode_metadata_fields(changelog: DataFrame) -> DataFrame:
-    """Valid content-metadata records, without removing copies.
-
-    A record is valid when its payload is a JSON object with a string
-    ``content_id``.  Tombstones (null payloads) and broken JSON are dropped and
-    delete nothing.  ``publish_timestamp`` never rejects a record.
-    """
+def _metadata_parts(changelog: DataFrame) -> DataFrame:
     payload = F.col("payload")
-    v = J.parse(payload)
-    cid_kind = J.field_kind(v, "content_id")
-    valid = J.is_json_object(payload, v) & (cid_kind == "STRING")
-    pub_kind = J.field_kind(v, "publish_timestamp")
-    return changelog.where(F.coalesce(valid, F.lit(False))).select(
+    parsed = changelog.select("seq", "arrived_at", "payload", J.parse(payload).alias("_v"))
+    v = F.col("_v")
+    fields = parsed.select(
         "seq",
         "arrived_at",
+        "_v",
+        (J.is_json_object(payload, v) & (J.field_kind(v, "content_id") == "STRING")).alias("_valid"),
         J.string_field(v, "content_id").alias("content_id"),
         J.string_field(v, "category").alias("category"),
         J.string_field(v, "creator_id").alias("creator_id"),
-        parse_instant(J.strict_string_field(v, "publish_timestamp", pub_kind)).alias("publish_timestamp"),
+        J.field_kind(v, "publish_timestamp").alias("_pub_kind"),
+    )
+    return fields.select(
+        "seq",
+        "arrived_at",
+        "content_id",
+        "category",
+        "creator_id",
+        parse_instant(J.strict_string_field(v, "publish_timestamp", F.col("_pub_kind"))).alias(
+            "publish_timestamp"
+        ),
+        F.coalesce(F.col("_valid"), F.lit(False)).alias("_valid"),
     )
 
 
+def decode_metadata_fields(changelog: DataFrame) -> DataFrame:
+    """Valid content-metadata records, without removing copies.
+
+    A record is valid when its payload is a JSON object with a string
+    ``content_id``.  Tombstones (null payloads) and broken JSON are dropped and
+    delete nothing.  ``publish_timestamp`` never rejects a record.
+    """
+    return observed(_metadata_parts(changelog), "metadata").where(F.col("_valid")).drop("_valid")
+
+
 def decode_metadata(changelog: DataFrame) -> DataFrame:
     """Valid content-metadata records, one per message id."""
     return dedupe(decode_metadata_fields(changelog))
@@ -192,6 +249,31 @@ def feature_record_accepted(payload: Column) -> Column:
     return F.coalesce(_feature_record_valid(payload, v), F.lit(False))
 
 
+def _feature_record_parts(records: DataFrame) -> DataFrame:
+    payload = F.col("payload")
+    passthrough = [c for c in records.columns if c != "payload"]
+    parsed = records.select(*passthrough, "payload", J.parse(payload).alias("_v"))
+    v = F.col("_v")
+    fields = parsed.select(
+        *passthrough,
+        "_v",
+        F.coalesce(_feature_record_valid(payload, v), F.lit(False)).alias("_valid"),
+        J.string_field(v, "entity_id").alias("entity_id"),
+        J.string_field(v, "feature_name").alias("feature_name"),
+        J.field_kind(v, "feature_value").alias("_value_kind"),
+        J.field_kind(v, "computed_at").alias("_ts_kind"),
+    )
+    return fields.select(
+        *passthrough,
+        "entity_id",
+        "feature_name",
+        J.double_field(v, "feature_value", F.col("_value_kind")).alias("value_double"),
+        J.count_map_field(v, "feature_value").alias("value_map"),
+        parse_instant(J.strict_string_field(v, "computed_at", F.col("_ts_kind"))).alias("computed_at"),
+        "_valid",
+    )
+
+
 def feature_record_fields(records: DataFrame) -> DataFrame:
     """Decode feature-log messages without removing copies.
 
@@ -200,19 +282,7 @@ def feature_record_fields(records: DataFrame) -> DataFrame:
     object of integer counts; anything else leaves both NULL and keeps the row.
     Columns other than ``payload`` pass through.
     """
-    payload = F.col("payload")
-    v = J.parse(payload)
-    value_kind = J.field_kind(v, "feature_value")
-    ts_kind = J.field_kind(v, "computed_at")
-    passthrough = [c for c in records.columns if c != "payload"]
-    return records.where(F.coalesce(_feature_record_valid(payload, v), F.lit(False))).select(
-        *passthrough,
-        J.string_field(v, "entity_id").alias("entity_id"),
-        J.string_field(v, "feature_name").alias("feature_name"),
-        J.double_field(v, "feature_value", value_kind).alias("value_double"),
-        J.count_map_field(v, "feature_value").alias("value_map"),
-        parse_instant(J.strict_string_field(v, "computed_at", ts_kind)).alias("computed_at"),
-    )
+    return observed(_feature_record_parts(records), "feature_records").where(F.col("_valid")).drop("_valid")
 
 
 FEATURE_RECORD_COLUMNS = [
@@ -241,22 +311,43 @@ def metric_record_accepted(payload: Column) -> Column:
     return F.coalesce(J.is_json_object(payload, v), F.lit(False))
 
 
+def metric_fields(records: DataFrame) -> DataFrame:
+    """Metric messages with each field's raw JSON integer and ``_valid``
+    (payload is a JSON object), before copy removal."""
+    payload = F.col("payload")
+    parsed = records.select("seq", "arrived_at", "payload", J.parse(payload).alias("_v"))
+    v = F.col("_v")
+    kinds = parsed.select(
+        "seq",
+        "arrived_at",
+        "_v",
+        F.coalesce(J.is_json_object(payload, v), F.lit(False)).alias("_valid"),
+        J.field_kind(v, "late_events_dropped").alias("_late_kind"),
+        J.field_kind(v, "current_watermark").alias("_wm_kind"),
+        J.field_kind(v, "wall_clock_time").alias("_wall_kind"),
+    )
+    return kinds.select(
+        "seq",
+        "arrived_at",
+        J.int64_field(v, "late_events_dropped", F.col("_late_kind")).alias("late_events_dropped"),
+        J.int64_field(v, "current_watermark", F.col("_wm_kind")).alias("raw_watermark"),
+        J.int64_field(v, "wall_clock_time", F.col("_wall_kind")).alias("wall_clock_time"),
+        "_valid",
+    )
+
+
 def decode_metric_records(records: DataFrame) -> DataFrame:
     """Engine-metric messages whose payload is a JSON object, one per id.
 
     Fields are the JSON integers as given, NULL when missing, null or not an
     integer.  The no-watermark sentinel becomes NULL.
     """
-    payload = F.col("payload")
-    v = J.parse(payload)
-    late = J.int64_field(v, "late_events_dropped", J.field_kind(v, "late_events_dropped"))
-    wm = J.int64_field(v, "current_watermark", J.field_kind(v, "current_watermark"))
-    wall = J.int64_field(v, "wall_clock_time", J.field_kind(v, "wall_clock_time"))
-    out = records.where(F.coalesce(J.is_json_object(payload, v), F.lit(False))).select(
+    valid = dedupe(observed(metric_fields(records), "metrics").where(F.col("_valid")))
+    wm = F.col("raw_watermark")
+    return valid.select(
         "seq",
         "arrived_at",
-        late.alias("late_events_dropped"),
+        "late_events_dropped",
         F.when(wm != F.lit(NO_WATERMARK), wm).alias("current_watermark"),
-        wall.alias("wall_clock_time"),
+        "wall_clock_time",
     )
-    return dedupe(out)

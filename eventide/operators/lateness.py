@@ -34,7 +34,9 @@ def audit_late_events(
     """Every event with its watermark, late flag and running late count.
 
     No event is removed.  ``initial_max_us`` / ``initial_late`` continue the
-    watermark and count of input processed earlier (a stream's state).
+    watermark and count of input processed earlier (a stream's state).  The
+    audit is checkpointed: the drop rules, the after-drop features and the
+    metrics all read it, and the ordered scans behind it run once.
     """
     ranged = ordered.arrival_ranges(events, ARRIVAL_ORDER, num_ranges)
     audited = ordered.running_watermark(
@@ -45,7 +47,7 @@ def audit_late_events(
         initial_max_us=initial_max_us,
         initial_late=initial_late,
     )
-    return audited.drop(ordered.RANGE)
+    return audited.drop(ordered.RANGE).checkpoint(eager=True)
 
 
 def _hour_end(event_time) -> F.Column:

@@ -17,9 +17,21 @@ from eventide.operators import enrich, features, ingest
 from eventide.sources import logs
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+def _events(spark: SparkSession, base_dir: str, shared: bool = False) -> DataFrame:
+    """Decoded valid events.
+
+    ``shared=True`` is for jobs that feed the events into several branches:
+    each branch prunes different columns, so Spark could not reuse one scan
+    and would decode the log once per branch.  The decoded events are then
+    checkpointed once to the shared checkpoint folder (this also cuts the
+    lineage, so a lost executor recomputes from the checkpoint).
+    """
     session.prepare(spark)
-    return ingest.decode_events(logs.read_interaction_log(spark, base_dir))
+    events = ingest.decode_events(logs.read_interaction_log(spark, base_dir))
+    if shared:
+        session.checkpoint_dir(spark)
+        events = events.checkpoint(eager=True)
+    return events
 
 
 def _metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,6 +39,12 @@ def _metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.decode_metadata(logs.read_content_changelog(spark, base_dir))
 
 
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metadata history, checkpointed: the enrichment reads it twice."""
+    session.checkpoint_dir(spark)
+    return enrich.metadata_history(_metadata(spark, base_dir)).checkpoint(eager=True)
+
+
 def _changelog_rows(spark: SparkSession, base_dir: str) -> int:
     """Upper bound on metadata versions: the raw changelog's row count."""
     return logs.read_content_changelog(spark, base_dir).select("seq").count()
@@ -107,9 +125,8 @@ def event_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _enriched_with_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
-    history = enrich.metadata_history(_metadata(spark, base_dir))
     return enrich.enrich_with_outcome(
-        _events(spark, base_dir), history, _changelog_rows(spark, base_dir)
+        _events(spark, base_dir, shared=True), _history(spark, base_dir), _changelog_rows(spark, base_dir)
     )
 
 
@@ -166,9 +183,11 @@ def category_affinity_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """All four features over the whole log in long entity-feature format."""
-    events = _events(spark, base_dir)
-    history = enrich.metadata_history(_metadata(spark, base_dir))
-    enriched = enrich.enrich_events(events, history, _changelog_rows(spark, base_dir))
+    return _feature_log_of(spark, base_dir, _events(spark, base_dir, shared=True))
+
+
+def _feature_log_of(spark: SparkSession, base_dir: str, events: DataFrame) -> DataFrame:
+    enriched = enrich.enrich_events(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
     return features.feature_log(
         features.user_hourly_features(events),
         features.content_engagement(events),
@@ -196,10 +215,10 @@ def approx_hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- late data
 
 
-def _audited(spark: SparkSession, base_dir: str) -> DataFrame:
+def _audited(spark: SparkSession, base_dir: str, events: DataFrame | None = None) -> DataFrame:
     from eventide.operators import lateness
 
-    return lateness.audit_late_events(_events(spark, base_dir))
+    return lateness.audit_late_events(events if events is not None else _events(spark, base_dir))
 
 
 def late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,10 +263,9 @@ def content_engagement_after_drops(spark: SparkSession, base_dir: str) -> DataFr
     return lateness.content_engagement_after_drops(_audited(spark, base_dir))
 
 
-def _audited_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    history = enrich.metadata_history(_metadata(spark, base_dir))
+def _audited_enriched(spark: SparkSession, base_dir: str, events: DataFrame | None = None) -> DataFrame:
     return enrich.enrich_with_outcome(
-        _audited(spark, base_dir), history, _changelog_rows(spark, base_dir)
+        _audited(spark, base_dir, events), _history(spark, base_dir), _changelog_rows(spark, base_dir)
     )
 
 
@@ -276,10 +294,9 @@ def feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feature window, how the dropped late events change each value."""
     from eventide.operators import lateness, quality
 
-    events = _events(spark, base_dir)
-    audited_enriched = _audited_enriched(spark, base_dir)
-    history = enrich.metadata_history(_metadata(spark, base_dir))
-    enriched = enrich.enrich_events(events, history, _changelog_rows(spark, base_dir))
+    events = _events(spark, base_dir, shared=True)
+    audited_enriched = _audited_enriched(spark, base_dir, events)
+    enriched = enrich.enrich_events(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
     batch_values = quality.comparable_values(
         features.user_hourly_features(events),
         features.content_engagement(events),
@@ -297,11 +314,12 @@ def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows of the windows that dropped late events, recomputed in batch."""
     from eventide.operators import lateness, quality
 
-    audited = _audited(spark, base_dir)
+    events = _events(spark, base_dir, shared=True)
+    audited = _audited(spark, base_dir, events)
     affected = quality.affected_windows(
         lateness.dropped_hourly_events(audited), lateness.dropped_sliding_pairs(audited)
     )
-    return quality.late_correction(feature_log(spark, base_dir), affected)
+    return quality.late_correction(_feature_log_of(spark, base_dir, events), affected)
 
 
 # ---------------------------------------------------------------- exports

@@ -86,8 +86,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Batch read of one landed table with its explicit schema.
+
+    JSON decoding is the costly step of every job.  A landed log made of a
+    few large row groups would give fewer scan tasks than the cluster has
+    cores, so such a scan is spread round-robin first; a log of many files
+    (the normal case at scale) is read as it is, with no extra shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if "payload" in df.columns and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_interaction_log(spark: SparkSession, base_dir: str) -> DataFrame:
