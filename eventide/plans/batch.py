@@ -47,7 +47,7 @@ def _history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _changelog_rows(spark: SparkSession, base_dir: str) -> int:
     """Upper bound on metadata versions: the raw changelog's row count."""
-    return logs.read_content_changelog(spark, base_dir).select("seq").count()
+    return logs.count_rows(spark, base_dir, "content_changelog")
 
 
 # ---------------------------------------------------------------- ingest

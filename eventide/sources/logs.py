@@ -100,6 +100,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
+def count_rows(spark: SparkSession, base_dir: str, name: str) -> int:
+    """Row count of a landed table (reads no column data, only Parquet footers
+    and row groups), used as an upper bound for broadcast decisions."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)).count()
+
+
 def read_interaction_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "interaction_log")
 
