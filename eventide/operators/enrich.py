@@ -9,10 +9,11 @@ that lands later never revises an earlier event, and metadata wins a tie on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
+from eventide.operators import ordered
 from eventide.operators.joins import broadcast_if_bounded
 
 HISTORY_COLUMNS = ["seq", "content_id", "category", "creator_id", "valid_from", "valid_to"]
@@ -43,19 +44,22 @@ def metadata_history(metadata: DataFrame) -> DataFrame:
     NULL for the current one.  Of two versions that arrive at the same
     instant the higher ``seq`` is in force.  A null category reads as
     ``Unknown``; ``category_was_null`` keeps the distinction for coverage.
-    The window is partitioned by content id; each partition holds one
-    content's versions, which compaction keeps short.
+    The "next version" is a lead within each content id, computed over
+    ranges of (content id, arrival) so that a content id with a very long
+    history is still split over many tasks.
     """
-    order = Window.partitionBy("content_id").orderBy("arrived_at", "seq")
-    return metadata.select(
+    base = metadata.select(
         "seq",
         "content_id",
         F.coalesce(F.col("category"), F.lit(R.UNKNOWN_CATEGORY)).alias("category"),
         "creator_id",
         F.col("arrived_at").alias("valid_from"),
-        F.lead("arrived_at").over(order).alias("valid_to"),
         F.col("category").isNull().alias("category_was_null"),
     )
+    with_next = ordered.next_in_key(base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to")
+    return with_next.select(
+        "seq", "content_id", "category", "creator_id", "valid_from", "valid_to", "category_was_null"
+    )
 
 
 def metadata_latest(metadata: DataFrame) -> DataFrame:

@@ -225,3 +225,67 @@ def dense_positions(df: DataFrame, order_cols: Sequence[str], name: str = "posit
         .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint"))
         .drop(RANGE, "_offset", "_local")
     )
+
+
+def _next_value_scan(key_col: str, value_col: str, out_col: str):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.RecordBatch | None = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if held is not None:
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            emit, held = batch.slice(0, batch.num_rows - 1), batch.slice(batch.num_rows - 1, 1)
+            if emit.num_rows:
+                yield _with_next(emit, batch, key_col, value_col, out_col, None)
+        if held is not None:
+            yield _with_next(held, held, key_col, value_col, out_col, "_next_range_first")
+
+    return scan
+
+
+def _with_next(emit, window, key_col, value_col, out_col, boundary):
+    """``emit`` rows with the value of the following row of ``window`` when it
+    has the same key; the last row of a range looks at the next range's first row."""
+    n = emit.num_rows
+    keys = window.column(window.schema.get_field_index(key_col)).to_pylist()
+    vals = window.column(window.schema.get_field_index(value_col))
+    if boundary is None:
+        nxt_keys = keys[1 : n + 1]
+        nxt_vals = vals.slice(1, n).to_pylist()
+    else:
+        first_key = emit.column(emit.schema.get_field_index(boundary + "_key")).to_pylist()
+        first_val = emit.column(emit.schema.get_field_index(boundary + "_value")).to_pylist()
+        nxt_keys, nxt_vals = first_key, first_val
+    own = keys[:n]
+    out = [v if k is not None and k == o else None for o, k, v in zip(own, nxt_keys, nxt_vals)]
+    value_type = window.schema.field(value_col).type
+    arrays = list(emit.columns) + [pa.array(out, value_type)]
+    return pa.RecordBatch.from_arrays(arrays, names=list(emit.schema.names) + [out_col])
+
+
+def next_in_key(
+    df: DataFrame, key_col: str, order_cols: Sequence[str], value_col: str, out_col: str
+) -> DataFrame:
+    """Per row, ``value_col`` of the next row with the same key in key-then-order
+    sequence (a ``lead`` over ``partitionBy(key)``), without putting a key's rows
+    in one task: rows are range-partitioned on (key, order), so a key with a huge
+    share of the rows is split over several ranges, and each range's last row
+    looks at the first row of the next non-empty range."""
+    keys = [key_col, *order_cols]
+    ranged = arrival_ranges(df, keys)
+    first = F.min_by(F.struct(F.col(key_col).alias("k"), F.col(value_col).alias("v")), F.struct(*keys))
+    firsts = ranged.groupBy(RANGE).agg(first.alias("_first"))
+    following = Window.orderBy(RANGE)
+    boundary = firsts.select(
+        RANGE,
+        F.lead(F.col("_first.k")).over(following).alias("_next_range_first_key"),
+        F.lead(F.col("_first.v")).over(following).alias("_next_range_first_value"),
+    )
+    with_boundary = ranged.join(F.broadcast(boundary), RANGE).sortWithinPartitions(*keys)
+    schema = T.StructType(
+        list(with_boundary.schema.fields)
+        + [T.StructField(out_col, with_boundary.schema[value_col].dataType)]
+    )
+    out = with_boundary.mapInArrow(_next_value_scan(key_col, value_col, out_col), schema)
+    return out.drop(RANGE, "_next_range_first_key", "_next_range_first_value")

@@ -59,3 +59,21 @@ def test_dense_positions(spark):
     expected = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     assert [(k, v) for _, k, v in got] == expected
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
+
+
+def test_next_in_key_matches_lead(spark):
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    # One key holds most rows so that it spans several ranges.
+    rows = [
+        (seq, rnd.choice(["hot"] * 8 + ["a", "b", "c"]), base + dt.timedelta(seconds=rnd.randint(0, 50)))
+        for seq in range(600)
+    ]
+    df = spark.createDataFrame(rows, "seq long, k string, t timestamp")
+    out = {r["seq"]: r["nxt"] for r in ordered.next_in_key(df, "k", ["t", "seq"], "t", "nxt").collect()}
+    by_key = {}
+    for seq, k, t in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        by_key.setdefault(k, []).append((seq, t))
+    for items in by_key.values():
+        for (seq, _), nxt in zip(items, items[1:] + [(None, None)]):
+            assert out[seq] == nxt[1], seq
