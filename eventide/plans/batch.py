@@ -371,7 +371,11 @@ def entity_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer lookup requests with each requested entity's latest features."""
     from eventide.operators import store
 
-    return store.lookup(logs.read_lookup_requests(spark, base_dir), _store(spark, base_dir))
+    return store.lookup(
+        logs.read_lookup_requests(spark, base_dir),
+        _store(spark, base_dir),
+        logs.count_rows(spark, base_dir, "lookup_requests"),
+    )
 
 
 def store_listing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""DuckDB statements of what several jobs return.
 
 Each constant is a complete query over the landed tables registered as views
 under their own names.  The tests run them in DuckDB and compare the results

@@ -412,6 +412,47 @@ def final_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ broker publishing
+
+
+def _long_rows(group: str, rows: DataFrame) -> DataFrame:
+    if group == "user":
+        return features.feature_rows_from_user_features(rows)
+    if group == "engagement":
+        return features.feature_rows_from_engagement(rows)
+    # Every category row of a closed hour is emitted in the same micro-batch
+    # (the window closes at one watermark step), so the map is complete.
+    return features.feature_rows_from_affinity_maps(features.affinity_maps(rows))
+
+
+def start_feature_publisher(
+    spark: SparkSession, layout: Layout, group: str, servers: str, topic: str, trigger: dict
+) -> StreamingQuery:
+    """Publish one feature group's closed windows as keyed JSON messages.
+
+    ``group`` is ``user``, ``engagement`` or ``affinity``.  Reads the group's
+    exactly-once file sink as a stream and writes each micro-batch to a
+    compacted broker topic (needs the Spark Kafka connector), ordered by
+    window end within each key.  The broker write is at-least-once; the key
+    makes a replayed batch overwrite, not add.
+    """
+    from eventide.operators import export
+
+    session.prepare(spark)
+    schema = spark.read.parquet(layout.feature_sink(group)).schema
+    rows = spark.readStream.schema(schema).parquet(layout.feature_sink(group))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        messages = export.encode_feature_messages(_long_rows(group, batch))
+        ordered_messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", "computed_at")
+        export.write_kafka_messages(ordered_messages, servers, topic)
+
+    writer = rows.writeStream.foreachBatch(publish).option(
+        "checkpointLocation", layout.checkpoint(f"publish_{group}")
+    )
+    return _start(writer, trigger).start()
+
+
 # ------------------------------------------------------------------ the whole job
 
 

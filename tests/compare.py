@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with a DuckDB query result, row for row."""
+"""Compare a Spark DataFrame with a DuckDB statement result, row for row."""
 
 from __future__ import annotations
 
@@ -58,6 +58,6 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None
     right = con.sql(sql).df()
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     a, b = _normalise(left), _normalise(right)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the reference SQL"
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the DuckDB statement"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

@@ -1,11 +1,11 @@
-"""Each job that has reference SQL returns the same rows as DuckDB does."""
+"""Each job that has a DuckDB statement returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
 import pytest
 
 from eventide.plans import batch
-from eventide.plans import reference_sql as ref
+from eventide.plans import sql_statements as ref
 
 from compare import assert_same_rows, duck
 
@@ -26,7 +26,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, request, folder, name, sql):
+def test_matches_sql_statements(spark, request, folder, name, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(getattr(batch, name)(spark, base), duck(base), sql)
 
