@@ -12,6 +12,8 @@ resumes where it left off and a window never appears twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,6 @@ from eventide.operators import enrich, features, ingest
 KEY = ["entity_id", "feature_name", "computed_at"]
 
 
-def _state_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_state"
-
-
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version}"
-
-
 def last_state(spark: SparkSession, root: str) -> tuple[int, int | None]:
     """(current version, last processed seq); (0, None) before the first run."""
     try:
@@ -42,10 +36,18 @@ def last_state(spark: SparkSession, root: str) -> tuple[int, int | None]:
     return int(row[0]["version"]), row[0]["last_seq"]
 
 
+def _state_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_state"
+
+
+def _current_folder(spark: SparkSession, root: str) -> str:
+    state = spark.read.parquet(_state_path(root))
+    return state.orderBy(F.col("version").desc()).limit(1).collect()[0]["folder"]
+
+
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """The current feature table."""
-    version, _ = last_state(spark, root)
-    return spark.read.parquet(_version_path(root, version)).select(*features.FEATURE_LOG_COLUMNS)
+    return spark.read.parquet(_current_folder(spark, root)).select(*features.FEATURE_LOG_COLUMNS)
 
 
 def touched_keys(new_events: DataFrame) -> DataFrame:
@@ -112,11 +114,14 @@ def apply_new_messages(
     if version == 0:
         merged = fresh
     else:
-        current = spark.read.parquet(_version_path(root, version)).select(*features.FEATURE_LOG_COLUMNS)
+        current = read_table(spark, root)
         merged = current.join(keys, KEY, "left_anti").unionByName(fresh)
     nxt = version + 1
-    merged.select(*features.FEATURE_LOG_COLUMNS).write.mode("errorifexists").parquet(_version_path(root, nxt))
-    spark.createDataFrame([(nxt, int(top))], "version int, last_seq bigint").write.mode("append").parquet(
-        _state_path(root)
-    )
+    # A folder per attempt: a run that dies before recording its state leaves
+    # an unused folder, and the rerun writes a new one.
+    folder = f"{root.rstrip('/')}/version={nxt}-{uuid.uuid4().hex[:12]}"
+    merged.select(*features.FEATURE_LOG_COLUMNS).write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(nxt, int(top), folder)], "version int, last_seq bigint, folder string").write.mode(
+        "append"
+    ).parquet(_state_path(root))
     return nxt

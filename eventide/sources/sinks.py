@@ -8,6 +8,8 @@ table, because a folder cannot be overwritten while the same job reads it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,24 +23,39 @@ def _versions(root: str) -> str:
     return f"{root.rstrip('/')}/_versions"
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    """Number of the current version of a merged table, 0 when none exists."""
+def _latest_pointer(spark: SparkSession, root: str):
     try:
-        rows = spark.read.parquet(_versions(root)).agg(F.max("version")).collect()
+        rows = spark.read.parquet(_versions(root)).orderBy(F.col("version").desc()).limit(1).collect()
     except Exception:
-        return 0
-    return int(rows[0][0] or 0)
+        return None
+    return rows[0] if rows else None
+
 
+def current_version(spark: SparkSession, root: str) -> int:
+    """Number of the current version of a merged table, 0 when none exists."""
+    latest = _latest_pointer(spark, root)
+    return int(latest["version"]) if latest else 0
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """The given (default: current) version of a merged table."""
-    v = current_version(spark, root) if version is None else version
-    return spark.read.parquet(f"{root.rstrip('/')}/version={v}")
+
+def read_version(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a merged table."""
+    latest = _latest_pointer(spark, root)
+    if latest is None:
+        raise FileNotFoundError(f"no version of {root} has been written")
+    return spark.read.parquet(latest["folder"])
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of a merged table and point to it."""
+    """Write ``df`` as the next version of a merged table and point to it.
+
+    Each attempt writes a folder of its own; only the pointer row makes it
+    current, so a job that dies between the two leaves an unused folder and
+    a rerun simply writes a new one.
+    """
     nxt = current_version(spark, root) + 1
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={nxt}")
-    spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(_versions(root))
+    folder = f"{root.rstrip('/')}/version={nxt}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(nxt, folder)], "version int, folder string").write.mode("append").parquet(
+        _versions(root)
+    )
     return nxt
