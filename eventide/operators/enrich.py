@@ -136,6 +136,11 @@ def enrich_with_outcome(
     return joined.unionByName(without_id)
 
 
+def enrich_events_keeping(events: DataFrame, history: DataFrame, history_row_bound: int) -> DataFrame:
+    """Events with their category, keeping every column of ``events``."""
+    return enrich_with_outcome(events, history, history_row_bound).drop("outcome")
+
+
 def enrich_events(events: DataFrame, history: DataFrame, history_row_bound: int) -> DataFrame:
     """Each event once, with the category in force when it arrived."""
     return enrich_with_outcome(events, history, history_row_bound).select(*ENRICHED_COLUMNS)

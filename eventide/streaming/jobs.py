@@ -9,17 +9,17 @@ Queries, each with its own checkpoint below one output root:
 * ``metadata_ingest``: the content changelog from its earliest record ->
   valid records appended to the metadata history (exactly-once file sink).
   The dimension carries no watermark, so it never holds back event time.
-* ``user_features`` / ``content_engagement``: landed valid events ->
-  30 s event-time watermark -> windowed aggregates in append mode, each closed
-  window written once.
-* ``enrichment``: landed valid events -> per micro-batch, the metadata
-  history as it is now, joined as of each event's arrival -> one published
-  folder per batch id (skipped when already published).
-* ``category_affinity``: published enriched events -> watermark -> hourly
-  counts per category in append mode.
 * ``late_audit``: landed valid events -> per micro-batch, the running
-  watermark and late count continued from the previous batch's saved state ->
-  audit rows, a state row and metric records per batch id.
+  watermark and late count continued from the previous batch's saved state,
+  and the category in force at arrival (the metadata history is reread for
+  every micro-batch, so content that appears while the stream runs is
+  picked up) -> the audited, enriched events, a state row and metric
+  records, published once per batch id.
+* ``user_features`` / ``content_engagement`` / ``category_affinity``: the
+  published events, minus those the per-event watermark drops from a closed
+  window -> 30 s event-time watermark -> windowed aggregates in append mode,
+  each closed window written once.  Because drops follow the per-event
+  watermark of the audit, the features do not depend on micro-batch sizes.
 * ``feature_store``: feature-log messages -> ``max_by`` per (entity,
   feature) in update mode -> each batch's changed keys appended to a change
   log; the store is the newest change per key.
@@ -66,7 +66,8 @@ class Layout:
 
     @property
     def enriched(self) -> str:
-        return self.path("enriched")
+        """Audited events with their category, one folder per batch id."""
+        return self.path("enriched_events")
 
     def feature_sink(self, group: str) -> str:
         return self.path("feature_log", group)
@@ -177,15 +178,27 @@ def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
 
 # ------------------------------------------------------------------ features
 
+ENRICHED_SCHEMA = (
+    "seq bigint, arrived_at timestamp, event_time timestamp, user_id string, content_id string, "
+    "event_type string, dwell_time_ms int, category string, watermark timestamp, is_late boolean, "
+    "late_count bigint, batch_id bigint"
+)
 
-def _watermarked(events: DataFrame) -> DataFrame:
-    return events.withWatermark("event_time", R.WATERMARK_DELAY)
+
+def published_events(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Audited, enriched events as a stream, with the 30 s event-time watermark."""
+    return (
+        spark.readStream.schema(ENRICHED_SCHEMA)
+        .parquet(layout.enriched)
+        .withWatermark("event_time", R.WATERMARK_DELAY)
+    )
 
 
 def start_user_features(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Click rate and average dwell per user and hour, each closed window once."""
     session.prepare(spark)
-    rows = features.user_hourly_features(_watermarked(landed_events(spark, layout)))
+    kept = lateness.kept_in_hour(published_events(spark, layout))
+    rows = features.user_hourly_features(kept).select(*features.USER_FEATURE_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", layout.checkpoint("user_features"))
@@ -197,7 +210,8 @@ def start_user_features(spark: SparkSession, layout: Layout, trigger: dict) -> S
 def start_content_engagement(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Engagement per content item and sliding window, each closed window once."""
     session.prepare(spark)
-    rows = features.content_engagement(_watermarked(landed_events(spark, layout)))
+    pairs = lateness.audited_pairs(published_events(spark, layout)).where(~F.col("pair_dropped"))
+    rows = features.engagement_from_pairs(pairs).select(*features.ENGAGEMENT_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", layout.checkpoint("content_engagement"))
@@ -206,50 +220,11 @@ def start_content_engagement(spark: SparkSession, layout: Layout, trigger: dict)
     return _start(writer, trigger).start(layout.feature_sink("engagement"))
 
 
-def _enrich_batch(layout: Layout):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = _batch_folder(layout.enriched, batch_id)
-        if _published(spark, target):
-            return
-        if _path_exists(spark, layout.metadata_history):
-            metadata = spark.read.parquet(layout.metadata_history)
-            bound = metadata.count()
-        else:
-            metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
-            bound = 0
-        history = enrich.metadata_history(metadata)
-        enriched = enrich.enrich_events(batch, history, bound)
-        enriched.write.mode("append").parquet(target)
-
-    return run
-
-
-def start_enrichment(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
-    """Publish each micro-batch of events enriched as of arrival, once per batch id.
-
-    The metadata history is reread for every micro-batch, so content that
-    appears while the stream runs is picked up; metadata that lands after a
-    batch has run never revises it.
-    """
-    session.prepare(spark)
-    writer = (
-        landed_events(spark, layout)
-        .writeStream.foreachBatch(_enrich_batch(layout))
-        .option("checkpointLocation", layout.checkpoint("enrichment"))
-    )
-    return _start(writer, trigger).start()
-
-
 def start_category_affinity(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Hourly category counts per user from the published enriched events."""
     session.prepare(spark)
-    schema = (
-        "seq bigint, arrived_at timestamp, event_time timestamp, user_id string, "
-        "content_id string, event_type string, dwell_time_ms int, category string, batch_id bigint"
-    )
-    enriched = spark.readStream.schema(schema).parquet(layout.enriched)
-    rows = features.category_affinity(_watermarked(enriched))
+    kept = lateness.kept_in_hour(published_events(spark, layout))
+    rows = features.category_affinity(kept).select(*features.AFFINITY_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", layout.checkpoint("category_affinity"))
@@ -282,6 +257,14 @@ def _audit_batch(layout: Layout):
         audited = lateness.audit_late_events(batch, initial_max_us=max_us, initial_late=late)
         audit_rows = audited.select(*lateness.AUDIT_COLUMNS)
         audit_rows.write.mode("append").parquet(_batch_folder(layout.audit, batch_id))
+        if _path_exists(spark, layout.metadata_history):
+            metadata = spark.read.parquet(layout.metadata_history)
+            bound = metadata.count()
+        else:
+            metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
+            bound = 0
+        enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata), bound)
+        enriched.write.mode("append").parquet(_batch_folder(layout.enriched, batch_id))
         summary = audited.agg(
             F.max(F.unix_micros("event_time")).alias("batch_max_us"),
             F.max("late_count").alias("batch_late"),
@@ -310,8 +293,10 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
 
     Each batch continues from the state row saved by the previous batch id,
     so the audit equals the stored-log audit whatever the batch sizes.  The
-    batch's metric records (last event per 2 s of arrival, then a closing
-    record with the post-batch watermark) go to the metrics log.
+    batch's events are published with their watermark and the category in
+    force at arrival for the feature queries.  The batch's metric records
+    (last event per 2 s of arrival, then a closing record with the
+    post-batch watermark) go to the metrics log.
     """
     session.prepare(spark)
     writer = (
@@ -473,10 +458,9 @@ def run_feature_job(
     steps = [
         lambda: start_metadata_ingest(spark, raw_changelog, layout, trigger),
         lambda: start_event_ingest(spark, raw_events, layout, trigger),
+        lambda: start_late_audit(spark, layout, trigger),
         lambda: start_user_features(spark, layout, trigger),
         lambda: start_content_engagement(spark, layout, trigger),
-        lambda: start_late_audit(spark, layout, trigger),
-        lambda: start_enrichment(spark, layout, trigger),
         lambda: start_category_affinity(spark, layout, trigger),
     ]
     queries = []
