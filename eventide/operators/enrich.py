@@ -9,7 +9,7 @@ that lands later never revises an earlier event, and metadata wins a tie on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
@@ -37,16 +37,24 @@ NO_METADATA = "no_metadata"
 NO_CONTENT_ID = "no_content_id"
 
 
-def metadata_history(metadata: DataFrame) -> DataFrame:
+# Up to this many metadata versions in total, the successor of each version
+# is a plain window ``lead`` per content id: even if one content id held all
+# of them, one task handles that comfortably.
+WINDOW_LEAD_MAX_ROWS = 2_000_000
+
+
+def metadata_history(metadata: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Validity interval of every metadata version, in arrival order.
 
     ``valid_to`` is the arrival of the next version of the same content id, or
     NULL for the current one.  Of two versions that arrive at the same
     instant the higher ``seq`` is in force.  A null category reads as
     ``Unknown``; ``category_was_null`` keeps the distinction for coverage.
-    The "next version" is a lead within each content id, computed over
-    ranges of (content id, arrival) so that a content id with a very long
-    history is still split over many tasks.
+
+    ``row_bound`` is an upper bound on the number of versions.  When it is
+    small the next version comes from a window partitioned by content id;
+    otherwise (or when unknown) it is computed over ranges of (content id,
+    arrival), so a content id with a very long history is split over tasks.
     """
     base = metadata.select(
         "seq",
@@ -56,7 +64,11 @@ def metadata_history(metadata: DataFrame) -> DataFrame:
         F.col("arrived_at").alias("valid_from"),
         F.col("category").isNull().alias("category_was_null"),
     )
-    with_next = ordered.next_in_key(base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to")
+    if row_bound is not None and row_bound <= WINDOW_LEAD_MAX_ROWS:
+        order = Window.partitionBy("content_id").orderBy("valid_from", "seq")
+        with_next = base.withColumn("valid_to", F.lead("valid_from").over(order))
+    else:
+        with_next = ordered.next_in_key(base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to")
     return with_next.select(
         "seq", "content_id", "category", "creator_id", "valid_from", "valid_to", "category_was_null"
     )

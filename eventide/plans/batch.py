@@ -42,7 +42,8 @@ def _metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metadata history, checkpointed: the enrichment reads it twice."""
     session.checkpoint_dir(spark)
-    return enrich.metadata_history(_metadata(spark, base_dir)).checkpoint(eager=True)
+    bound = _changelog_rows(spark, base_dir)
+    return enrich.metadata_history(_metadata(spark, base_dir), bound).checkpoint(eager=True)
 
 
 def _changelog_rows(spark: SparkSession, base_dir: str) -> int:
@@ -91,7 +92,8 @@ def ingest_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metadata_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity interval of each metadata version in arrival order."""
-    return enrich.metadata_history(_metadata(spark, base_dir)).select(*enrich.HISTORY_COLUMNS)
+    history = enrich.metadata_history(_metadata(spark, base_dir), _changelog_rows(spark, base_dir))
+    return history.select(*enrich.HISTORY_COLUMNS)
 
 
 def metadata_latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def recompute(events: DataFrame, metadata: DataFrame, metadata_rows: int, keys:
     ).distinct()
     user_events = events.join(user_entities, "user_id", "left_semi")
     content_events = events.join(content_entities, "content_id", "left_semi")
-    history = enrich.metadata_history(metadata)
+    history = enrich.metadata_history(metadata, metadata_rows)
     enriched = enrich.enrich_events(user_events, history, metadata_rows)
     rows = features.feature_log(
         features.user_hourly_features(user_events),

@@ -263,7 +263,7 @@ def _audit_batch(layout: Layout):
         else:
             metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
             bound = 0
-        enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata), bound)
+        enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
         enriched.write.mode("append").parquet(_batch_folder(layout.enriched, batch_id))
         summary = audited.agg(
             F.max(F.unix_micros("event_time")).alias("batch_max_us"),

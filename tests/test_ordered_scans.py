@@ -77,3 +77,15 @@ def test_next_in_key_matches_lead(spark):
     for items in by_key.values():
         for (seq, _), nxt in zip(items, items[1:] + [(None, None)]):
             assert out[seq] == nxt[1], seq
+
+
+def test_history_paths_agree(spark, sf_small):
+    from eventide.operators import enrich, ingest
+    from eventide.sources import logs
+
+    from compare import _normalise
+
+    metadata = ingest.decode_metadata(logs.read_content_changelog(spark, sf_small))
+    small = enrich.metadata_history(metadata, 10).toPandas()
+    large = enrich.metadata_history(metadata, None).toPandas()
+    assert sorted(_normalise(small)) == sorted(_normalise(large))
