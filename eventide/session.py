@@ -35,13 +35,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     The Arrow-batched steps run code of this package inside executors.  A
-    cluster deployment ships it with ``--py-files`` or installs it; here it is
-    zipped once per application and added with ``addPyFile``, which the driver
-    serves to every executor.
+    cluster deployment ships it with ``--py-files`` or installs it on the
+    executors; a local session gets it zipped once per application and added
+    with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not (sc.master or "").startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="eventide-pyfiles-")
