@@ -168,3 +168,34 @@ def metrics_timeline(audited: DataFrame) -> DataFrame:
             F.unix_millis(F.col("r.watermark")).alias("current_watermark"),
         )
     )
+
+
+# Lateness bands (seconds behind the watermark) for the lateness profile.
+LATENESS_BANDS = [0, 10, 60, 300, 3600]
+
+
+def lateness_profile(audited: DataFrame) -> DataFrame:
+    """Late events per UTC hour of arrival and band of how far behind the
+    watermark they arrived, with how many of them a window dropped.
+
+    Used to tune the watermark delay: a delay longer than most bands would
+    keep those events at the price of later results.
+    """
+    behind_s = (F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1_000_000)
+    band = F.lit(None).cast("string")
+    for low, high in zip(LATENESS_BANDS, LATENESS_BANDS[1:] + [None]):
+        label = f"{low}s+" if high is None else f"{low}-{high}s"
+        cond = behind_s >= low if high is None else (behind_s >= low) & (behind_s < high)
+        band = F.when(band.isNull() & cond, F.lit(label)).otherwise(band)
+    late = with_hour_drop_flag(audited).where(F.col("is_late"))
+    return (
+        late.groupBy(
+            R.hour_window(F.col("arrived_at")).getField("start").alias("arrival_hour"),
+            band.alias("behind_watermark"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("late_events"),
+            F.count_if(F.col("dropped_from_hour")).alias("dropped_from_hour"),
+            F.max(behind_s).alias("max_seconds_behind"),
+        )
+    )

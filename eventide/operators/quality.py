@@ -90,3 +90,19 @@ def late_correction(feature_log: DataFrame, affected: DataFrame) -> DataFrame:
     return feature_log.join(affected, ["entity_id", "feature_name", "computed_at"]).select(
         "entity_id", "feature_name", "computed_at", "value_double", "value_map", "dropped_events"
     )
+
+
+def drift_by_hour(batch_values: DataFrame, skew: DataFrame) -> DataFrame:
+    """Per feature and UTC hour of window end: windows compared, windows whose
+    streaming value differs from batch, and that share."""
+    hour = F.date_trunc("hour", F.col("computed_at"))
+    compared = batch_values.groupBy("feature_name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("compared"))
+    differing = skew.groupBy("feature_name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("differing"))
+    joined = compared.join(differing, ["feature_name", "hour"], "left")
+    return joined.select(
+        "feature_name",
+        "hour",
+        "compared",
+        F.coalesce(F.col("differing"), F.lit(0)).alias("differing"),
+        (F.coalesce(F.col("differing"), F.lit(0)) / F.col("compared")).alias("share"),
+    )

@@ -312,6 +312,33 @@ def feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.feature_skew(batch_values, stream_values)
 
 
+def event_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late events per arrival hour and band of seconds behind the watermark."""
+    from eventide.operators import lateness
+
+    return lateness.lateness_profile(_audited(spark, base_dir))
+
+
+def feature_drift_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature and hour, the share of windows whose streaming value differs from batch."""
+    from eventide.operators import lateness, quality
+
+    events = _events(spark, base_dir, shared=True)
+    audited_enriched = _audited_enriched(spark, base_dir, events)
+    enriched = enrich.enrich_events(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
+    batch_values = quality.comparable_values(
+        features.user_hourly_features(events),
+        features.content_engagement(events),
+        features.category_affinity(enriched),
+    )
+    stream_values = quality.comparable_values(
+        lateness.user_features_after_drops(audited_enriched),
+        lateness.content_engagement_after_drops(audited_enriched),
+        lateness.category_affinity_after_drops(audited_enriched),
+    )
+    return quality.drift_by_hour(batch_values, quality.feature_skew(batch_values, stream_values))
+
+
 def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows of the windows that dropped late events, recomputed in batch."""
     from eventide.operators import lateness, quality

@@ -121,3 +121,12 @@ def test_feature_log_and_skew(spark, example):
         ("u1", "category_affinity_score"),
         ("c1", "engagement_rate"),
     }
+
+
+def test_lateness_profile_and_drift(spark, example):
+    profile = batch.event_lateness_profile(spark, example).collect()
+    assert sum(r["late_events"] for r in profile) == 2
+    assert sum(r["dropped_from_hour"] for r in profile) == 1
+    drift = {(r["feature_name"], r["hour"]): r for r in batch.feature_drift_by_hour(spark, example).collect()}
+    click = drift[("click_rate", hour(11))]
+    assert (click["compared"], click["differing"]) == (2, 1)
