@@ -68,7 +68,9 @@ def metadata_history(metadata: DataFrame, row_bound: int | None = None) -> DataF
         order = Window.partitionBy("content_id").orderBy("valid_from", "seq")
         with_next = base.withColumn("valid_to", F.lead("valid_from").over(order))
     else:
-        with_next = ordered.next_in_key(base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to")
+        with_next = ordered.next_in_key(
+            base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to", rows_hint=row_bound
+        )
     return with_next.select(
         "seq", "content_id", "category", "creator_id", "valid_from", "valid_to", "category_was_null"
     )

@@ -30,6 +30,7 @@ def audit_late_events(
     num_ranges: int | None = None,
     initial_max_us: int | None = None,
     initial_late: int = 0,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Every event with its watermark, late flag and running late count.
 
@@ -38,7 +39,7 @@ def audit_late_events(
     audit is checkpointed: the drop rules, the after-drop features and the
     metrics all read it, and the ordered scans behind it run once.
     """
-    ranged = ordered.arrival_ranges(events, ARRIVAL_ORDER, num_ranges)
+    ranged = ordered.arrival_ranges(events, ARRIVAL_ORDER, num_ranges, rows_hint)
     audited = ordered.running_watermark(
         ranged,
         ARRIVAL_ORDER,

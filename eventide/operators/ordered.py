@@ -29,19 +29,36 @@ RANGE = "_range"
 _NONE = np.iinfo(np.int64).min
 
 
+# Target rows per range: a range is sorted and scanned by one task.
+ROWS_PER_RANGE = 2_000_000
+
+
+def range_count(spark, rows_hint: int | None = None) -> int:
+    """Number of ranges: the shuffle partition count, raised so that no range
+    is expected to hold more than ``ROWS_PER_RANGE`` of ``rows_hint`` rows."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows_hint:
+        n = max(n, -(-int(rows_hint) // ROWS_PER_RANGE))
+    return n
+
+
 def arrival_ranges(
-    df: DataFrame, order_cols: Sequence[str], num_ranges: int | None = None
+    df: DataFrame,
+    order_cols: Sequence[str],
+    num_ranges: int | None = None,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Rows split into contiguous, sorted ranges of ``order_cols``, checkpointed.
 
     The result carries ``_range``, the index of the range (ranges are numbered
     in key order).  The checkpoint goes to the session's shared checkpoint
     folder; it pins the sampled range bounds so recomputation after a lost
-    executor sees exactly the same ranges.
+    executor sees exactly the same ranges.  ``rows_hint`` (an upper bound on
+    the rows, e.g. from Parquet footers) sizes the ranges for large inputs.
     """
     spark = df.sparkSession
     session.checkpoint_dir(spark)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or range_count(spark, rows_hint)
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
@@ -206,14 +223,16 @@ def running_watermark(
     ).drop("_t", "_carry_max", "_watermark_us", "_local_late", "_late_carry")
 
 
-def dense_positions(df: DataFrame, order_cols: Sequence[str], name: str = "position") -> DataFrame:
+def dense_positions(
+    df: DataFrame, order_cols: Sequence[str], name: str = "position", rows_hint: int | None = None
+) -> DataFrame:
     """Number rows 1..n in the order of ``order_cols`` without a global window.
 
     Rows are range-partitioned and sorted, per-range counts are prefix-summed
     over the (few) ranges, and each row adds its offset within the range,
     read from ``monotonically_increasing_id`` which follows the sorted order.
     """
-    ranged = arrival_ranges(df, order_cols)
+    ranged = arrival_ranges(df, order_cols, rows_hint=rows_hint)
     counts = ranged.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(RANGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -265,7 +284,12 @@ def _with_next(emit, window, key_col, value_col, out_col, boundary):
 
 
 def next_in_key(
-    df: DataFrame, key_col: str, order_cols: Sequence[str], value_col: str, out_col: str
+    df: DataFrame,
+    key_col: str,
+    order_cols: Sequence[str],
+    value_col: str,
+    out_col: str,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Per row, ``value_col`` of the next row with the same key in key-then-order
     sequence (a ``lead`` over ``partitionBy(key)``), without putting a key's rows
@@ -273,7 +297,7 @@ def next_in_key(
     share of the rows is split over several ranges, and each range's last row
     looks at the first row of the next non-empty range."""
     keys = [key_col, *order_cols]
-    ranged = arrival_ranges(df, keys)
+    ranged = arrival_ranges(df, keys, rows_hint=rows_hint)
     first = F.min_by(F.struct(F.col(key_col).alias("k"), F.col(value_col).alias("v")), F.struct(*keys))
     firsts = ranged.groupBy(RANGE).agg(first.alias("_first"))
     following = Window.orderBy(RANGE)

@@ -220,7 +220,10 @@ def approx_hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def _audited(spark: SparkSession, base_dir: str, events: DataFrame | None = None) -> DataFrame:
     from eventide.operators import lateness
 
-    return lateness.audit_late_events(events if events is not None else _events(spark, base_dir))
+    return lateness.audit_late_events(
+        events if events is not None else _events(spark, base_dir),
+        rows_hint=logs.count_rows(spark, base_dir, "interaction_log"),
+    )
 
 
 def late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,7 +414,7 @@ def store_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole store, numbered in entity then feature order, with value labels."""
     from eventide.operators import store
 
-    return store.listing(_store(spark, base_dir))
+    return store.listing(_store(spark, base_dir), logs.count_rows(spark, base_dir, "feature_records"))
 
 
 def active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
