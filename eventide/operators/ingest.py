@@ -257,12 +257,21 @@ def _feature_record_parts(records: DataFrame) -> DataFrame:
     fields = parsed.select(
         *passthrough,
         "_v",
-        F.coalesce(_feature_record_valid(payload, v), F.lit(False)).alias("_valid"),
+        J.is_json_object(payload, v).alias("_is_object"),
+        J.field_kind(v, "entity_id").alias("_eid_kind"),
+        J.field_kind(v, "feature_name").alias("_name_kind"),
         J.string_field(v, "entity_id").alias("entity_id"),
         J.string_field(v, "feature_name").alias("feature_name"),
         J.field_kind(v, "feature_value").alias("_value_kind"),
         J.field_kind(v, "computed_at").alias("_ts_kind"),
     )
+    valid = (
+        F.col("_is_object")
+        & (F.col("_eid_kind") == "STRING")
+        & (F.length("entity_id") >= 1)
+        & (F.col("_name_kind") == "STRING")
+        & (F.length("feature_name") >= 1)
+    )
     return fields.select(
         *passthrough,
         "entity_id",
@@ -270,7 +279,7 @@ def _feature_record_parts(records: DataFrame) -> DataFrame:
         J.double_field(v, "feature_value", F.col("_value_kind")).alias("value_double"),
         J.count_map_field(v, "feature_value").alias("value_map"),
         parse_instant(J.strict_string_field(v, "computed_at", F.col("_ts_kind"))).alias("computed_at"),
-        "_valid",
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
     )
 
 
