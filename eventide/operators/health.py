@@ -47,6 +47,15 @@ def decode_metric_fields(records: DataFrame) -> DataFrame:
     return dedupe(observed(metric_fields(records), "metrics").where(F.col("_valid")).drop("_valid"))
 
 
+def decode_metric_fields_of_stream(records: DataFrame) -> DataFrame:
+    """As :func:`decode_metric_fields` without copy removal (for streams that
+    remove copies upstream)."""
+    from eventide.operators.ingest import metric_fields, observed
+
+    fields = metric_fields(records.select("seq", "arrived_at", "payload"))
+    return observed(fields, "metrics").where(F.col("_valid")).drop("_valid")
+
+
 def latest_metrics(metric_fields: DataFrame) -> DataFrame:
     """The last metric record to arrive; missing fields read 0, the
     no-watermark sentinel reads NULL, and an empty log gives 0, 0, 0."""

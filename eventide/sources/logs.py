@@ -161,4 +161,5 @@ def read_kafka_log(
         F.col("timestamp").alias("arrived_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
+        F.col("topic"),
     )
