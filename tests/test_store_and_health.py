@@ -121,3 +121,20 @@ def test_wide_view_and_report(spark, folder):
     report = batch.store_health_report(spark, folder).collect()[0]
     assert report["active_entities"] == 3 and report["feature_updates"] == 7
     assert report["click_rate_freshness"] == "40s"
+
+
+def test_route_by_topic(spark, folder):
+    from pyspark.sql import functions as F
+
+    from eventide.sources import logs
+    from eventide.streaming.sources import route_by_topic
+
+    feats = logs.read_feature_records(spark, folder).select(
+        "seq", "arrived_at", "payload", F.lit("feature-store").alias("topic")
+    )
+    mets = logs.read_metric_records(spark, folder).select(
+        "seq", "arrived_at", "payload", F.lit("pipeline-metrics").alias("topic")
+    )
+    records, metrics = route_by_topic(feats.unionByName(mets), "feature-store", "pipeline-metrics")
+    assert records.count() == batch.feature_update_count(spark, folder).collect()[0]["updates"]
+    assert metrics.count() == 2
