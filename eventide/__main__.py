@@ -1,6 +1,6 @@
 """Command line: run one batch job over a folder of landed tables.
 
-    spark-submit --py-files eventide.zip -m eventide JOB INPUT_DIR OUTPUT_PATH
+    spark-submit --py-files eventide.zip eventide/__main__.py JOB INPUT_DIR OUTPUT_PATH
     python -m eventide feature_log /data/landed /data/out/feature_log --format json
 
 ``JOB`` is any job of :mod:`eventide.plans.batch` (``python -m eventide --list``

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.operators import enrich, features, ingest
+from eventide.functions import rules as R
+from eventide.operators import enrich, export, features, health, ingest, lateness, quality, store
 from eventide.sources import logs
 
 
@@ -115,8 +116,6 @@ def metric_record_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each raw event-type spelling, its event count and how the rules read it."""
-    from eventide.functions import rules as R
-
     ev = _events(spark, base_dir)
     return ev.groupBy("event_type").agg(F.count(F.lit(1)).alias("events")).select(
         "event_type", "events", R.counted_as(F.col("event_type")).alias("counted_as")
@@ -206,8 +205,6 @@ def feature_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct users per UTC hour (HyperLogLog++, 1% target error)."""
-    from eventide.functions import rules as R
-
     ev = _events(spark, base_dir)
     return ev.groupBy(R.hour_window(F.col("event_time")).alias("w")).agg(
         F.approx_count_distinct("user_id", 0.01).cast("double").alias("users")
@@ -218,7 +215,6 @@ def approx_hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _audited(spark: SparkSession, base_dir: str, events: DataFrame | None = None) -> DataFrame:
-    from eventide.operators import lateness
 
     return lateness.audit_late_events(
         events if events is not None else _events(spark, base_dir),
@@ -228,43 +224,31 @@ def _audited(spark: SparkSession, base_dir: str, events: DataFrame | None = None
 
 def late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event with the watermark at its arrival, a late flag and the running late count."""
-    from eventide.operators import lateness
-
     return _audited(spark, base_dir).select(*lateness.AUDIT_COLUMNS)
 
 
 def late_event_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """One total of late and dropped events over the whole log, with the final watermark."""
-    from eventide.operators import lateness
-
     return lateness.late_event_total(_audited(spark, base_dir))
 
 
 def dropped_hourly_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events left out of their hour window because it had closed on arrival."""
-    from eventide.operators import lateness
-
     return lateness.dropped_hourly_events(_audited(spark, base_dir))
 
 
 def dropped_sliding_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """(event, sliding window) pairs left out because the window had closed."""
-    from eventide.operators import lateness
-
     return lateness.dropped_sliding_pairs(_audited(spark, base_dir))
 
 
 def user_features_after_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """User hourly features without the events a stream drops."""
-    from eventide.operators import lateness
-
     return lateness.user_features_after_drops(_audited(spark, base_dir))
 
 
 def content_engagement_after_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Content engagement without the pairs a stream drops."""
-    from eventide.operators import lateness
-
     return lateness.content_engagement_after_drops(_audited(spark, base_dir))
 
 
@@ -276,29 +260,21 @@ def _audited_enriched(spark: SparkSession, base_dir: str, events: DataFrame | No
 
 def category_affinity_after_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """User category affinity without the events a stream drops."""
-    from eventide.operators import lateness
-
     return lateness.category_affinity_after_drops(_audited_enriched(spark, base_dir))
 
 
 def metrics_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """The metrics side stream replayed on the stored log, one row per 2 s of arrival."""
-    from eventide.operators import lateness
-
     return lateness.metrics_timeline(_audited(spark, base_dir))
 
 
 def metrics_log_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metric rows encoded as unkeyed JSON messages."""
-    from eventide.operators import export
-
     return export.encode_metric_messages(metrics_timeline(spark, base_dir))
 
 
-def feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feature window, how the dropped late events change each value."""
-    from eventide.operators import lateness, quality
-
+def _batch_and_stream_values(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Comparable feature values of the batch job and of the streaming job."""
     events = _events(spark, base_dir, shared=True)
     audited_enriched = _audited_enriched(spark, base_dir, events)
     enriched = enrich.enrich_events(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
@@ -312,40 +288,27 @@ def feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
         lateness.content_engagement_after_drops(audited_enriched),
         lateness.category_affinity_after_drops(audited_enriched),
     )
-    return quality.feature_skew(batch_values, stream_values)
+    return batch_values, stream_values
+
+
+def feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature window, how the dropped late events change each value."""
+    return quality.feature_skew(*_batch_and_stream_values(spark, base_dir))
 
 
 def event_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late events per arrival hour and band of seconds behind the watermark."""
-    from eventide.operators import lateness
-
     return lateness.lateness_profile(_audited(spark, base_dir))
 
 
 def feature_drift_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feature and hour, the share of windows whose streaming value differs from batch."""
-    from eventide.operators import lateness, quality
-
-    events = _events(spark, base_dir, shared=True)
-    audited_enriched = _audited_enriched(spark, base_dir, events)
-    enriched = enrich.enrich_events(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
-    batch_values = quality.comparable_values(
-        features.user_hourly_features(events),
-        features.content_engagement(events),
-        features.category_affinity(enriched),
-    )
-    stream_values = quality.comparable_values(
-        lateness.user_features_after_drops(audited_enriched),
-        lateness.content_engagement_after_drops(audited_enriched),
-        lateness.category_affinity_after_drops(audited_enriched),
-    )
+    batch_values, stream_values = _batch_and_stream_values(spark, base_dir)
     return quality.drift_by_hour(batch_values, quality.feature_skew(batch_values, stream_values))
 
 
 def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows of the windows that dropped late events, recomputed in batch."""
-    from eventide.operators import lateness, quality
-
     events = _events(spark, base_dir, shared=True)
     audited = _audited(spark, base_dir, events)
     affected = quality.affected_windows(
@@ -359,15 +322,11 @@ def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_log_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature-log rows encoded as keyed JSON messages."""
-    from eventide.operators import export
-
     return export.encode_feature_messages(feature_log(spark, base_dir))
 
 
 def feature_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature-log rows exported as messages and decoded again."""
-    from eventide.operators import export
-
     return export.decode_feature_messages(feature_log_export(spark, base_dir))
 
 
@@ -380,29 +339,22 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, base_dir: str) -> DataFrame:
-    from eventide.operators import store
 
     return store.latest_store(_records(spark, base_dir))
 
 
 def feature_store_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest value per entity and feature, newest window winning."""
-    from eventide.operators import store
-
     return _store(spark, base_dir).select(*store.STORE_COLUMNS)
 
 
 def feature_store_arrival_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest value per entity and feature, last arrival winning (compacted topic)."""
-    from eventide.operators import store
-
     return store.arrival_order_store(_records(spark, base_dir)).select(*store.STORE_COLUMNS)
 
 
 def entity_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer lookup requests with each requested entity's latest features."""
-    from eventide.operators import store
-
     return store.lookup(
         logs.read_lookup_requests(spark, base_dir),
         _store(spark, base_dir),
@@ -412,22 +364,16 @@ def entity_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole store, numbered in entity then feature order, with value labels."""
-    from eventide.operators import store
-
     return store.listing(_store(spark, base_dir), logs.count_rows(spark, base_dir, "feature_records"))
 
 
 def active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct entities with any feature in the store."""
-    from eventide.operators import store
-
     return store.active_entities(_store(spark, base_dir))
 
 
 def approx_active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct entities with features, for very large stores."""
-    from eventide.operators import store
-
     return store.approx_active_entities(_records(spark, base_dir))
 
 
@@ -438,30 +384,23 @@ def feature_update_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and sorted list of distinct feature names in the store."""
-    from eventide.operators import store
-
     return store.feature_types(_store(spark, base_dir))
 
 
 def entity_feature_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per entity with its latest value of each registry feature."""
-    from eventide.operators import store
-
     registry = logs.read_feature_registry(spark, base_dir)
     return store.wide(_store(spark, base_dir), registry, registry.count())
 
 
 def feature_freshness(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Seconds since each expected feature last arrived, with a label."""
-    from eventide.operators import health
-
     return health.freshness(
         _records(spark, base_dir), logs.read_feature_registry(spark, base_dir), as_of
     )
 
 
 def _metric_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    from eventide.operators import health
 
     session.prepare(spark)
     return health.decode_metric_fields(logs.read_metric_records(spark, base_dir))
@@ -469,15 +408,11 @@ def _metric_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last metric record to arrive, with defaults for missing fields."""
-    from eventide.operators import health
-
     return health.latest_metrics(_metric_fields(spark, base_dir))
 
 
 def watermark_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far event time trails the wall clock, from the latest metrics."""
-    from eventide.operators import health
-
     return health.watermark_lag(latest_metrics(spark, base_dir))
 
 
@@ -487,7 +422,6 @@ def store_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Each figure is a one-row aggregate; they are combined by position on a
     constant key, so no cross join is needed.
     """
-    from eventide.operators import health, store
 
     records = _records(spark, base_dir)
     latest = store.latest_store(records)
@@ -534,6 +468,4 @@ def output_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_log_late_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late events summed over emitting tasks and engine restarts, per run and in total."""
-    from eventide.operators import health
-
     return health.metric_log_late_total(_metric_fields(spark, base_dir))
