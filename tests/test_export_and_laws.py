@@ -79,3 +79,11 @@ def test_dropped_implies_late_or_boundary(spark, folder):
     assert not_late.count() == 0
     la = audit.orderBy("arrived_at", "seq").select("late_count").collect()
     assert all(a["late_count"] <= b["late_count"] for a, b in zip(la, la[1:]))
+
+
+def test_total_matches_its_parts(spark, folder):
+    total = batch.late_event_total(spark, folder).collect()[0]
+    assert total["events"] == batch.ingest_events(spark, folder).count()
+    assert total["late_events"] == batch.late_event_audit(spark, folder).where(F.col("is_late")).count()
+    assert total["dropped_from_hour"] == batch.dropped_hourly_events(spark, folder).count()
+    assert total["dropped_sliding_pairs"] == batch.dropped_sliding_pairs(spark, folder).count()
