@@ -419,13 +419,17 @@ def watermark_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of store and engine health figures, as the dashboard shows them.
 
-    Each figure is a one-row aggregate; they are combined by position on a
-    constant key, so no cross join is needed.
+    Each figure is a one-row aggregate; the rows are stacked with the other
+    figures' columns left empty and folded into one row by a global
+    aggregate, so no join is needed.
     """
-
     records = _records(spark, base_dir)
     latest = store.latest_store(records)
     fresh = health.freshness(records, logs.read_feature_registry(spark, base_dir))
+
+    def freshness_of(name: str) -> F.Column:
+        return F.max(F.when(F.col("feature_name") == name, F.col("age_label")))
+
     parts = [
         store.active_entities(latest).select(F.col("entities").alias("active_entities")),
         records.agg(F.count(F.lit(1)).alias("feature_updates")),
@@ -433,19 +437,26 @@ def store_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
         latest_metrics(spark, base_dir).select("late_events_dropped"),
         watermark_lag(spark, base_dir).select("lag_label"),
         fresh.agg(
-            F.max(F.when(F.col("feature_name") == "click_rate", F.col("age_label"))).alias("click_rate_freshness"),
-            F.max(F.when(F.col("feature_name") == "engagement_rate", F.col("age_label"))).alias(
-                "engagement_rate_freshness"
-            ),
-            F.max(F.when(F.col("feature_name") == "category_affinity_score", F.col("age_label"))).alias(
-                "affinity_freshness"
-            ),
+            freshness_of("click_rate").alias("click_rate_freshness"),
+            freshness_of("engagement_rate").alias("engagement_rate_freshness"),
+            freshness_of("category_affinity_score").alias("affinity_freshness"),
         ),
     ]
-    report = parts[0].withColumn("_one", F.lit(1))
+    stacked = parts[0]
     for part in parts[1:]:
-        report = report.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
-    return report.drop("_one")
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    columns = [
+        "active_entities",
+        "feature_updates",
+        "feature_types",
+        "feature_names",
+        "late_events_dropped",
+        "lag_label",
+        "click_rate_freshness",
+        "engagement_rate_freshness",
+        "affinity_freshness",
+    ]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
 
 
 def output_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
