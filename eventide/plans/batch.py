@@ -274,19 +274,25 @@ def metrics_log_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _batch_and_stream_values(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Comparable feature values of the batch job and of the streaming job."""
-    events = _events(spark, base_dir, shared=True)
-    audited_enriched = _audited_enriched(spark, base_dir, events)
-    enriched = enrich.enrich_events(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
+    """Comparable feature values of the batch job and of the streaming job.
+
+    Events are enriched once and checkpointed; the audit runs on the
+    enriched events (it keeps every column), so both sides share one decode
+    and one enrichment join.
+    """
+    events = _events(spark, base_dir)
+    enriched = enrich.enrich_events_keeping(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
+    enriched = enriched.checkpoint(eager=True)
+    audited = _audited(spark, base_dir, enriched)
     batch_values = quality.comparable_values(
-        features.user_hourly_features(events),
-        features.content_engagement(events),
+        features.user_hourly_features(enriched),
+        features.content_engagement(enriched),
         features.category_affinity(enriched),
     )
     stream_values = quality.comparable_values(
-        lateness.user_features_after_drops(audited_enriched),
-        lateness.content_engagement_after_drops(audited_enriched),
-        lateness.category_affinity_after_drops(audited_enriched),
+        lateness.user_features_after_drops(audited),
+        lateness.content_engagement_after_drops(audited),
+        lateness.category_affinity_after_drops(audited),
     )
     return batch_values, stream_values
 
