@@ -29,14 +29,20 @@ RANGE = "_range"
 _NONE = np.iinfo(np.int64).min
 
 
-# Target rows per range: a range is sorted and scanned by one task.
-ROWS_PER_RANGE = 2_000_000
+# Target rows per range: a range is sorted and scanned by one task, and its
+# rows are narrow (ids and times), so ten million rows stay near a gigabyte.
+ROWS_PER_RANGE = 10_000_000
 
 
 def range_count(spark, rows_hint: int | None = None) -> int:
-    """Number of ranges: the shuffle partition count, raised so that no range
-    is expected to hold more than ``ROWS_PER_RANGE`` of ``rows_hint`` rows."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Number of ranges: one per core of the session, raised so that no range
+    is expected to hold more than ``ROWS_PER_RANGE`` of ``rows_hint`` rows.
+
+    Every range is one task in each scan and one row in the carried
+    summaries, so the count follows the data volume and the cluster size,
+    not the shuffle partition setting.
+    """
+    n = max(1, spark.sparkContext.defaultParallelism)
     if rows_hint:
         n = max(n, -(-int(rows_hint) // ROWS_PER_RANGE))
     return n
