@@ -40,13 +40,14 @@ AFFINITY_COLUMNS = ["user_id", "window_start", "window_end", "category", "event_
 FEATURE_LOG_COLUMNS = ["entity_id", "feature_name", "computed_at", "value_double", "value_map"]
 
 
-def user_hourly_counts(events: DataFrame) -> DataFrame:
-    """Per (user, hour): event count, click count and the dwell sum.
+def user_hourly_counts(events: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+    """Per (user, window): event count, click count and the dwell sum.
 
     The dwell sum is a ``bigint`` so results never depend on partitioning;
-    a null dwell adds nothing but the event still counts.
+    a null dwell adds nothing but the event still counts.  ``window`` is a
+    tumbling window length (one hour by default).
     """
-    w = R.hour_window(F.col("event_time"))
+    w = F.window(F.col("event_time"), window)
     return events.groupBy("user_id", w.alias("window")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(R.is_click(F.col("event_type"))).alias("click_count"),
@@ -66,23 +67,25 @@ def user_features_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def user_hourly_features(events: DataFrame) -> DataFrame:
-    """Click rate and average dwell per user and UTC hour.
+def user_hourly_features(events: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+    """Click rate and average dwell per user and UTC hour (or ``window``).
 
     ``avg_dwell_time`` is the dwell sum over *all* events of the window, so
     dwell 500 and null give 250, not the 500 a plain ``avg`` would.
     """
-    return user_features_from_counts(user_hourly_counts(events))
+    return user_features_from_counts(user_hourly_counts(events, window))
 
 
-def sliding_pairs(events: DataFrame) -> DataFrame:
+def sliding_pairs(
+    events: DataFrame, window: str = R.CONTENT_WINDOW, slide: str = R.CONTENT_SLIDE
+) -> DataFrame:
     """(event, sliding window) pairs of events that name a content item.
 
-    Each event falls in three 15-minute windows that start every 5 minutes;
-    Spark expands them in the scan stage, before any shuffle.
+    By default each event falls in three 15-minute windows that start every
+    5 minutes; Spark expands them in the scan stage, before any shuffle.
     """
     return events.where(F.col("content_id").isNotNull()).withColumn(
-        "window", R.sliding_window(F.col("event_time"))
+        "window", F.window(F.col("event_time"), window, slide)
     )
 
 
@@ -108,19 +111,21 @@ def engagement_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def content_engagement(events: DataFrame) -> DataFrame:
+def content_engagement(
+    events: DataFrame, window: str = R.CONTENT_WINDOW, slide: str = R.CONTENT_SLIDE
+) -> DataFrame:
     """Likes and shares over views per content item and sliding window.
 
     A window without views gives 0.0, even with likes, and the rate may
     exceed 1; a window with only clicks still has a row.  Events without a
     content id are skipped.
     """
-    return engagement_from_pairs(sliding_pairs(events))
+    return engagement_from_pairs(sliding_pairs(events, window, slide))
 
 
-def category_affinity(enriched: DataFrame) -> DataFrame:
-    """Raw event count per user, UTC hour and category (not normalised)."""
-    w = R.hour_window(F.col("event_time"))
+def category_affinity(enriched: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+    """Raw event count per user, UTC hour (or ``window``) and category (not normalised)."""
+    w = F.window(F.col("event_time"), window)
     agg = enriched.groupBy("user_id", w.alias("window"), "category").agg(
         F.count(F.lit(1)).alias("event_count")
     )
