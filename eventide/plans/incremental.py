@@ -2,8 +2,8 @@
 
 Each run takes the messages that landed after the last processed ``seq``,
 finds the feature windows their valid events touch (a user's hour, a content
-item's three sliding windows), recomputes exactly those windows from all
-events landed so far (late ones included) and merges them into the feature
+item's three sliding windows), recomputes exactly those windows from the
+events landed so far that fall in them (late ones included) and merges them into the feature
 table by (entity, feature, window end).  Untouched windows are copied
 unchanged.  The table is written as a new version folder and a small state
 table records the version and the last processed ``seq``, so a stopped job
@@ -71,22 +71,33 @@ def touched_keys(new_events: DataFrame) -> DataFrame:
 def recompute(events: DataFrame, metadata: DataFrame, metadata_rows: int, keys: DataFrame) -> DataFrame:
     """Feature rows of the given windows, from all the given events.
 
-    Only events of touched users and content items take part: they are
-    narrowed with semi-joins on the entity before any window is computed.
+    Only events inside a touched window take part: user events are narrowed
+    with a semi-join on (user, hour end) and content events after their
+    sliding-window expansion on (content, window end), so a very active user
+    or item recomputes only the windows that changed, not its whole history.
     """
-    user_entities = keys.where(F.col("feature_name") != R.ENGAGEMENT_RATE).select(
-        F.col("entity_id").alias("user_id")
+    user_windows = keys.where(F.col("feature_name") != R.ENGAGEMENT_RATE).select(
+        F.col("entity_id").alias("user_id"), F.col("computed_at").alias("_hour_end")
     ).distinct()
-    content_entities = keys.where(F.col("feature_name") == R.ENGAGEMENT_RATE).select(
-        F.col("entity_id").alias("content_id")
-    ).distinct()
-    user_events = events.join(user_entities, "user_id", "left_semi")
-    content_events = events.join(content_entities, "content_id", "left_semi")
+    content_windows = keys.where(F.col("feature_name") == R.ENGAGEMENT_RATE).select(
+        F.col("entity_id").alias("content_id"), F.col("computed_at").alias("_window_end")
+    )
+    user_events = (
+        events.withColumn("_hour_end", R.hour_window(F.col("event_time")).getField("end"))
+        .join(user_windows, ["user_id", "_hour_end"], "left_semi")
+        .drop("_hour_end")
+    )
+    pairs = (
+        features.sliding_pairs(events)
+        .withColumn("_window_end", F.col("window.end"))
+        .join(content_windows, ["content_id", "_window_end"], "left_semi")
+        .drop("_window_end")
+    )
     history = enrich.metadata_history(metadata, metadata_rows)
     enriched = enrich.enrich_events(user_events, history, metadata_rows)
     rows = features.feature_log(
         features.user_hourly_features(user_events),
-        features.content_engagement(content_events),
+        features.engagement_from_pairs(pairs),
         features.category_affinity(enriched),
     )
     return rows.join(keys, KEY, "left_semi")
