@@ -87,3 +87,27 @@ def test_total_matches_its_parts(spark, folder):
     assert total["late_events"] == batch.late_event_audit(spark, folder).where(F.col("is_late")).count()
     assert total["dropped_from_hour"] == batch.dropped_hourly_events(spark, folder).count()
     assert total["dropped_sliding_pairs"] == batch.dropped_sliding_pairs(spark, folder).count()
+
+
+def test_written_messages_keep_window_order(spark, sf_small):
+    import os
+    import tempfile
+
+    from eventide.operators import export
+
+    out = tempfile.mkdtemp(prefix="eventide-messages-")
+    export.write_keyed_messages(batch.feature_log_export(spark, sf_small), os.path.join(out, "features"))
+    lines = []
+    for name in sorted(os.listdir(os.path.join(out, "features"))):
+        if name.endswith(".json"):
+            with open(os.path.join(out, "features", name), encoding="utf-8") as fh:
+                lines.extend(json.loads(line) for line in fh)
+    assert len(lines) == batch.feature_log(spark, sf_small).count()
+    last = {}
+    for line in lines:
+        value = json.loads(line["msg_value"])
+        key = line["msg_key"]
+        assert key not in last or last[key] <= value["computed_at"]
+        last[key] = value["computed_at"]
+    export.write_metric_messages(batch.metrics_log_export(spark, sf_small), os.path.join(out, "metrics"))
+    assert spark.read.text(os.path.join(out, "metrics")).count() == batch.metrics_timeline(spark, sf_small).count()
