@@ -24,8 +24,10 @@ Queries, each with its own checkpoint below one output root:
   feature) in update mode -> each batch's changed keys appended to a change
   log; the store is the newest change per key.
 
-Every sink writes a micro-batch at most once, so a job stopped at any point
-resumes from its checkpoints without gaps or duplicates.
+Every sink writes a micro-batch at most once (file sinks by their commit log,
+foreachBatch outputs by one committed folder per batch id and output), so a
+job stopped at any point resumes from its checkpoints without gaps or
+duplicates.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide import session
@@ -93,15 +96,31 @@ def _start(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.format("text").load(folder + "/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
-def _published(spark: SparkSession, folder: str) -> bool:
-    return _path_exists(spark, folder + "/_SUCCESS")
+def _write_once(df: DataFrame, folder: str) -> None:
+    """Write one micro-batch output unless an earlier attempt already committed it.
+
+    The file committer moves task output into place only when the whole
+    write commits, so a failed attempt leaves nothing visible, and a retry
+    after a committed write skips it: every output is written at most once.
+    """
+    if not _committed(df.sparkSession, folder):
+        df.write.mode("append").parquet(folder)
+
+
+def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _batch_folder(base: str, batch_id: int) -> str:
@@ -238,9 +257,10 @@ def start_category_affinity(spark: SparkSession, layout: Layout, trigger: dict)
 
 def _previous_state(spark: SparkSession, layout: Layout, batch_id: int) -> tuple[int | None, int]:
     """Running maximum (µs) and late count after the last batch before ``batch_id``."""
-    if not _path_exists(spark, layout.audit_state):
+    state = _table_or_none(spark, layout.audit_state)
+    if state is None:
         return None, 0
-    prior = spark.read.parquet(layout.audit_state).where(F.col("batch_id") < batch_id)
+    prior = state.where(F.col("batch_id") < batch_id)
     last = prior.orderBy(F.col("batch_id").desc()).select("max_event_us", "late_count").limit(1).collect()
     if not last:
         return None, 0
@@ -251,20 +271,17 @@ def _audit_batch(layout: Layout):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state_target = _batch_folder(layout.audit_state, batch_id)
-        if _published(spark, state_target):
+        if _committed(spark, state_target):
             return
         max_us, late = _previous_state(spark, layout, batch_id)
         audited = lateness.audit_late_events(batch, initial_max_us=max_us, initial_late=late)
-        audit_rows = audited.select(*lateness.AUDIT_COLUMNS)
-        audit_rows.write.mode("append").parquet(_batch_folder(layout.audit, batch_id))
-        if _path_exists(spark, layout.metadata_history):
-            metadata = spark.read.parquet(layout.metadata_history)
-            bound = metadata.count()
-        else:
+        _write_once(audited.select(*lateness.AUDIT_COLUMNS), _batch_folder(layout.audit, batch_id))
+        metadata = _table_or_none(spark, layout.metadata_history)
+        if metadata is None:
             metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
-            bound = 0
+        bound = metadata.count()
         enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
-        enriched.write.mode("append").parquet(_batch_folder(layout.enriched, batch_id))
+        _write_once(enriched, _batch_folder(layout.enriched, batch_id))
         summary = audited.agg(
             F.max(F.unix_micros("event_time")).alias("batch_max_us"),
             F.max("late_count").alias("batch_late"),
@@ -280,10 +297,10 @@ def _audit_batch(layout: Layout):
                 "wall_clock_time bigint, late_events_dropped bigint, current_watermark bigint, closing boolean",
             )
             timeline = timeline.unionByName(closing)
-        timeline.write.mode("append").parquet(_batch_folder(layout.metrics, batch_id))
-        spark.createDataFrame(
-            [(new_max, new_late)], "max_event_us bigint, late_count bigint"
-        ).write.mode("append").parquet(state_target)
+        _write_once(timeline, _batch_folder(layout.metrics, batch_id))
+        _write_once(
+            spark.createDataFrame([(new_max, new_late)], "max_event_us bigint, late_count bigint"), state_target
+        )
 
     return run
 
@@ -312,11 +329,7 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
 
 def _store_batch(layout: Layout):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = _batch_folder(layout.store_changes, batch_id)
-        if _published(spark, target):
-            return
-        batch.write.mode("append").parquet(target)
+        _write_once(batch, _batch_folder(layout.store_changes, batch_id))
 
     return run
 
