@@ -4,6 +4,8 @@
   reason to the quarantine table.
 * ``write_user_features``: the per-user hourly feature table.
 * ``append_feature_log``: the four features in long format, appended.
+* ``append_metadata_history``: valid changelog records, from the earliest,
+  appended to the metadata history table.
 * ``merge_dimension``: new changelog records merged into the content
   dimension by content id (last arrival wins, nothing is deleted).
 * ``merge_feature_store``: new feature records merged into the store by
@@ -38,6 +40,12 @@ def append_feature_log(spark: SparkSession, base_dir: str, path: str) -> None:
     sinks.append_by_day(batch.feature_log(spark, base_dir), path, "computed_at")
 
 
+def append_metadata_history(spark: SparkSession, base_dir: str, path: str) -> None:
+    session.prepare(spark)
+    metadata = ingest.decode_metadata(logs.read_content_changelog(spark, base_dir))
+    sinks.append_by_day(metadata, path, "arrived_at")
+
+
 def merge_dimension(spark: SparkSession, base_dir: str, dimension_root: str) -> int:
     """Merge the changelog into the content dimension; returns the new version."""
     session.prepare(spark)
