@@ -31,3 +31,16 @@ def test_scan_reads_only_needed_columns(spark, sf_small, capsys):
 def test_aggregates_are_partial_then_final(spark, sf_small, capsys):
     plan = _plan(capsys, batch.batch_user_features(spark, sf_small))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_small_dimension_is_broadcast(spark, sf_small, capsys):
+    plan = _plan(capsys, batch.enriched_events(spark, sf_small))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_command_line_lists_jobs(capsys):
+    from eventide.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "batch_user_features:" in listed and "late_event_audit:" in listed
