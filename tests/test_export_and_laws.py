@@ -111,3 +111,16 @@ def test_written_messages_keep_window_order(spark, sf_small):
         last[key] = value["computed_at"]
     export.write_metric_messages(batch.metrics_log_export(spark, sf_small), os.path.join(out, "metrics"))
     assert spark.read.text(os.path.join(out, "metrics")).count() == batch.metrics_timeline(spark, sf_small).count()
+
+
+def test_approximate_counts_stay_within_five_percent(spark, folder):
+    exact = {
+        r["window_start"]: r["n"]
+        for r in batch.batch_user_features(spark, folder).groupBy("window_start").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    approx = {r["window_start"]: r["users"] for r in batch.approx_hourly_active_users(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    entities = batch.active_entities(spark, folder).collect()[0]["entities"]
+    estimate = batch.approx_active_entities(spark, folder).collect()[0]["entities"]
+    assert abs(estimate - entities) <= 0.05 * entities
