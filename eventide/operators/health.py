@@ -90,22 +90,28 @@ def watermark_lag(latest: DataFrame) -> DataFrame:
 def _split_counters(pdf):
     """Split one engine run's records into per-task counter chains.
 
-    Each emitting task's counter never decreases within a run, so records in
-    arrival order are assigned greedily to the task whose last value is the
-    largest one not above the record's (best fit); a record no task can take
-    opens a new task.  The run's total is the sum of every task's last value.
+    A task's first record after a start carries the no-watermark sentinel,
+    so each such record opens a chain of its own.  Every other record goes,
+    in arrival order, to the chain whose last value is the largest one not
+    above it (each task's counter never decreases within a run); a record no
+    chain can take opens a new one.  The run's total is the sum of every
+    chain's last value.  Without a task id in the records, interleaved
+    counters that never decrease cannot be told apart, so the split is the
+    tightest one the values allow.
     """
     import pandas as pd
 
     pdf = pdf.sort_values(["arrived_at", "seq"])
     chains: list[int] = []
-    for value in pdf["late_events_dropped"].fillna(0).astype("int64"):
+    values = pdf["late_events_dropped"].fillna(0).astype("int64")
+    for value, start in zip(values, pdf["is_start"]):
+        value = int(value)
         fits = [i for i, last in enumerate(chains) if last <= value]
-        if fits:
-            best = max(fits, key=lambda i: chains[i])
-            chains[best] = int(value)
+        if start or not fits:
+            chains.append(value)
         else:
-            chains.append(int(value))
+            best = max(fits, key=lambda i: chains[i])
+            chains[best] = value
     return pd.DataFrame(
         {
             "run": [int(pdf["run"].iloc[0])],
@@ -152,7 +158,8 @@ def metric_log_late_total(metric_fields: DataFrame, restart_bound: int = 100_000
             T.StructField("late_events", T.LongType()),
         ]
     )
-    per_run = runs.select("run", "seq", "arrived_at", "late_events_dropped").groupBy("run").applyInPandas(
+    flagged = runs.withColumn("is_start", F.coalesce(sentinel, F.lit(False)))
+    per_run = flagged.select("run", "seq", "arrived_at", "late_events_dropped", "is_start").groupBy("run").applyInPandas(
         _split_counters, schema
     )
     everything = Window.partitionBy()
