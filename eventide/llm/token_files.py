@@ -11,7 +11,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
@@ -32,10 +32,10 @@ ORC_OPTIONS = {
 }
 
 # Encoded pieces of text that a worker remembers, and the longest of them.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 64
 # Bytes of text that are cut and encoded at a time.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 
 # White space of any kind, a space, and again white space or the end.
 _WIDE_GAP = r"[\p{Z}\p{C}] (?:[\p{Z}\p{C}]|$)"
@@ -59,8 +59,10 @@ class Encoder:
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as 32-bit integers, from memory where seen before."""
         new = [piece for piece in pieces if piece not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {piece: array("i", some.ids).tobytes() for piece, some in zip(new, encoded, strict=True)}
+        fresh = {}
+        for some in batched(new, 10_000):
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            fresh.update((piece, array("i", one.ids).tobytes()) for piece, one in zip(some, encoded, strict=True))
         found = [fresh.get(piece) or self.known.get(piece, b"") for piece in pieces]
         if len(self.known) + len(fresh) > REMEMBERED_PIECES:
             # Start anew with the pieces at hand, which hold the frequent ones.
