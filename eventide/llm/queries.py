@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.llm import decontamination, mixing, quality, secret_scan, simhash, token_files, url_filter
+from eventide.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    token_files,
+    top_k,
+    url_filter,
+)
 from eventide.llm.url_filter import UrlRule
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -97,3 +107,13 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(secret_scan.spans_text(secret_scan.BASE_RULES).cast("binary"), 256).alias("base_sha256"),
         secret_scan.spans_text(rules).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return top_k.top_k(table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is under a bigram model of all documents."""
+    return language_model.score_documents(table(spark, base_dir, "documents"))
