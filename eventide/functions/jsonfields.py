@@ -1,7 +1,8 @@
 """Typed access to fields of a JSON payload, kept inside the JVM.
 
 A payload is parsed once into a VARIANT with ``try_parse_json`` (broken JSON,
-single-quoted text and duplicate keys give NULL).  ``field_kind`` then tells a
+single-quoted text and text after the value give NULL; of repeated keys the last
+counts).  ``field_kind`` then tells a
 missing field (NULL) from a JSON null (``VOID``) and from strings, numbers,
 objects and arrays, so that validation can reject a present-but-wrong field
 instead of silently nulling it as ``from_json`` would.
@@ -15,10 +16,19 @@ from pyspark.sql import functions as F
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
+# Closes the list in which a payload is parsed.
+END_MARK = "end of payload"
+
 
 def parse(payload: Column) -> Column:
-    """Payload text as a VARIANT, NULL when the text is not valid JSON."""
-    return F.try_parse_json(payload)
+    """Payload text as a VARIANT, NULL when the text is not exactly one JSON value.
+
+    The parser ignores what follows a complete value, so the payload is parsed
+    as the first of two list items, the second of which must be in its place.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    is_alone = F.try_variant_get(items, "$[1]", "string") == END_MARK
+    return F.when(is_alone, F.variant_get(items, "$[0]", "variant"))
 
 
 def is_json_object(payload: Column, parsed: Column) -> Column:
@@ -50,6 +60,15 @@ def string_field(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, f"$.{name}", "string")
 
 
+def id_field(payload: Column, parsed: Column, name: str, kind: Column) -> Column:
+    """A field as text, a number exactly as the payload writes it (``1.50``, ``1e3``)."""
+    written = F.regexp_extract_all(payload, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.try_variant_get(parsed, f"$.{name}", "double")
+    same = F.filter(written, lambda text: text.try_cast("double") == number)
+    text = string_field(parsed, name)
+    return F.when(is_number_kind(kind), F.coalesce(F.try_element_at(same, F.lit(-1)), text)).otherwise(text)
+
+
 def strict_string_field(parsed: Column, name: str, kind: Column) -> Column:
     """A field's text only when it is a JSON string, else NULL."""
     return F.when(kind == "STRING", string_field(parsed, name))

@@ -37,12 +37,6 @@ NO_METADATA = "no_metadata"
 NO_CONTENT_ID = "no_content_id"
 
 
-# Up to this many metadata versions in total, the successor of each version
-# is a plain window ``lead`` per content id: even if one content id held all
-# of them, one task handles that comfortably.
-WINDOW_LEAD_MAX_ROWS = 2_000_000
-
-
 def metadata_history(metadata: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Validity interval of every metadata version, in arrival order.
 
@@ -51,10 +45,9 @@ def metadata_history(metadata: DataFrame, row_bound: int | None = None) -> DataF
     instant the higher ``seq`` is in force.  A null category reads as
     ``Unknown``; ``category_was_null`` keeps the distinction for coverage.
 
-    ``row_bound`` is an upper bound on the number of versions.  When it is
-    small the next version comes from a window partitioned by content id;
-    otherwise (or when unknown) it is computed over ranges of (content id,
-    arrival), so a content id with a very long history is split over tasks.
+    The next version is found over ranges of (content id, arrival), so a content
+    id with a very long history is split over tasks; ``row_bound``, an upper bound
+    on the number of versions, sets how many ranges there are.
     """
     base = metadata.select(
         "seq",
@@ -64,13 +57,9 @@ def metadata_history(metadata: DataFrame, row_bound: int | None = None) -> DataF
         F.col("arrived_at").alias("valid_from"),
         F.col("category").isNull().alias("category_was_null"),
     )
-    if row_bound is not None and row_bound <= WINDOW_LEAD_MAX_ROWS:
-        order = Window.partitionBy("content_id").orderBy("valid_from", "seq")
-        with_next = base.withColumn("valid_to", F.lead("valid_from").over(order))
-    else:
-        with_next = ordered.next_in_key(
-            base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to", rows_hint=row_bound
-        )
+    with_next = ordered.next_in_key(
+        base, "content_id", ["valid_from", "seq"], "valid_from", "valid_to", rows_hint=row_bound
+    )
     return with_next.select(
         "seq", "content_id", "category", "creator_id", "valid_from", "valid_to", "category_was_null"
     )

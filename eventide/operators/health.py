@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions import jsonfields as J
 from eventide.functions import labels
 from eventide.operators.ingest import NO_WATERMARK, dedupe
 
@@ -87,80 +88,18 @@ def watermark_lag(latest: DataFrame) -> DataFrame:
     )
 
 
-def _split_counters(pdf):
-    """Split one engine run's records into per-task counter chains.
+def metric_log_late_total(task_metrics: DataFrame) -> DataFrame:
+    """Late events per engine run, and over all runs in the row without a run.
 
-    A task's first record after a start carries the no-watermark sentinel,
-    so each such record opens a chain of its own.  Every other record goes,
-    in arrival order, to the chain whose last value is the largest one not
-    above it (each task's counter never decreases within a run); a record no
-    chain can take opens a new one.  The run's total is the sum of every
-    chain's last value.  Without a task id in the records, interleaved
-    counters that never decrease cannot be told apart, so the split is the
-    tightest one the values allow.
+    A task's count never falls within a run, so its largest value is its total,
+    however late, repeated or incomplete its other records are.
     """
-    import pandas as pd
-
-    pdf = pdf.sort_values(["arrived_at", "seq"])
-    chains: list[int] = []
-    values = pdf["late_events_dropped"].fillna(0).astype("int64")
-    for value, start in zip(values, pdf["is_start"]):
-        value = int(value)
-        fits = [i for i, last in enumerate(chains) if last <= value]
-        if start or not fits:
-            chains.append(value)
-        else:
-            best = max(fits, key=lambda i: chains[i])
-            chains[best] = value
-    return pd.DataFrame(
-        {
-            "run": [int(pdf["run"].iloc[0])],
-            "run_started": [pdf["arrived_at"].iloc[0]],
-            "records": [len(pdf)],
-            "tasks": [len(chains)],
-            "late_events": [int(sum(chains))],
-        }
+    parsed = task_metrics.select("engine_run", "task_id", J.parse(F.col("payload")).alias("_v"))
+    kind = J.field_kind(F.col("_v"), "late_events_dropped")
+    counts = parsed.select(
+        "engine_run", "task_id", J.int64_field(F.col("_v"), "late_events_dropped", kind).alias("late_events")
     )
-
-
-def metric_log_late_total(metric_fields: DataFrame, restart_bound: int = 100_000) -> DataFrame:
-    """One late-event total per engine run and overall, from per-task counters.
-
-    Every task's first record after a start carries the no-watermark
-    sentinel, and two tasks emit, so sentinels 1-2 open run 1, sentinels 3-4
-    run 2, and so on.  The sentinel arrival times are few (two per restart);
-    they are counted, checked against ``restart_bound`` and shipped to the
-    tasks as one array, so each record finds its run with an array filter
-    instead of a join.  Each run's records are then split into per-task
-    chains (a run holds at most one record per task every two seconds).
-    """
-    from pyspark.sql import types as T
-
-    sentinel = F.col("raw_watermark") == F.lit(NO_WATERMARK)
-    starts_df = metric_fields.where(sentinel).select(F.unix_micros("arrived_at").alias("t"), "seq")
-    n = starts_df.count()
-    if n > restart_bound:
-        raise ValueError(f"{n} task starts in the metrics log exceed the bound of {restart_bound}")
-    keys = sorted((r["t"], r["seq"]) for r in starts_df.collect())
-    starts = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(s).alias("seq")) for t, s in keys]) if keys else None
-    me = F.struct(F.unix_micros("arrived_at").alias("t"), F.col("seq").alias("seq"))
-    if starts is None:
-        before = F.lit(0)
-    else:
-        before = F.size(F.filter(starts, lambda s: s <= me))
-    runs = metric_fields.withColumn("run", F.floor((before + F.lit(1)) / F.lit(2)).cast("int"))
-    schema = T.StructType(
-        [
-            T.StructField("run", T.IntegerType()),
-            T.StructField("run_started", T.TimestampType()),
-            T.StructField("records", T.LongType()),
-            T.StructField("tasks", T.LongType()),
-            T.StructField("late_events", T.LongType()),
-        ]
-    )
-    flagged = runs.withColumn("is_start", F.coalesce(sentinel, F.lit(False)))
-    per_run = flagged.select("run", "seq", "arrived_at", "late_events_dropped", "is_start").groupBy("run").applyInPandas(
-        _split_counters, schema
+    per_task = counts.groupBy("engine_run", "task_id").agg(F.max("late_events").alias("late_events"))
+    return per_task.rollup("engine_run").agg(
+        F.count("task_id").alias("tasks"), F.coalesce(F.sum("late_events"), F.lit(0)).alias("late_events")
     )
-    everything = Window.partitionBy()
-    return per_run.withColumn("total_late_events", F.sum("late_events").over(everything))

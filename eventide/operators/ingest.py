@@ -82,7 +82,7 @@ def _event_parts(log: DataFrame) -> DataFrame:
         J.field_kind(v, "user_id").alias("_user_kind"),
         J.field_kind(v, "timestamp").alias("_ts_kind"),
         J.field_kind(v, "dwell_time_ms").alias("_dwell_kind"),
-        J.string_field(v, "user_id").alias("user_id"),
+        J.id_field(payload, v, "user_id", J.field_kind(v, "user_id")).alias("user_id"),
         J.string_field(v, "content_id").alias("content_id"),
         J.string_field(v, "event_type").alias("event_type"),
     )

@@ -485,4 +485,5 @@ def output_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_log_late_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late events summed over emitting tasks and engine restarts, per run and in total."""
-    return health.metric_log_late_total(_metric_fields(spark, base_dir))
+    session.prepare(spark)
+    return health.metric_log_late_total(logs.read_table(spark, base_dir, "task_metrics"))

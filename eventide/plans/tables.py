@@ -16,6 +16,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,13 @@ def merge_feature_store(spark: SparkSession, base_dir: str, store_root: str) ->
 
 
 def correct_late_windows(
-    spark: SparkSession, base_dir: str, dropped_path: str, store_root: str
+    spark: SparkSession, base_dir: str, dropped_path: str, store_root: str, corrected_at: datetime
 ) -> int:
-    """Set dropped late events aside and upsert their windows' batch values."""
+    """Set dropped late events aside and upsert their windows' batch values.
+
+    ``corrected_at`` is the time of this correction.  It counts as the arrival of
+    the corrected rows, so that they replace the values stored before.
+    """
     events = batch._events(spark, base_dir, shared=True)
     audited = lateness.audit_late_events(events)
     dropped = lateness.dropped_hourly_events(audited)
@@ -83,7 +89,7 @@ def correct_late_windows(
         "value_double",
         "value_map",
         "computed_at",
-        F.col("computed_at").alias("arrived_at"),
+        F.lit(corrected_at).cast("timestamp").alias("arrived_at"),
         F.lit(None).cast("bigint").alias("seq"),
     )
     current = sinks.read_version(spark, store_root) if sinks.current_version(spark, store_root) else None

@@ -16,12 +16,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs on a session it did not create.
 
     Only settings that decide results are forced: the session time zone (the
-    exported ``computed_at`` text and collected timestamps are UTC).  Adaptive
+    exported ``computed_at`` text and collected timestamps are UTC) and the
+    acceptance of JSON objects with a repeated key.  Adaptive
     execution and skew-join splitting are switched on because the hot users and
     popular content items of an event log make join partitions uneven.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", UTC)
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     ship_package(spark)

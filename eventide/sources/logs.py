@@ -51,6 +51,16 @@ METRIC_RECORDS = T.StructType(
     ]
 )
 
+TASK_METRICS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("engine_run", T.LongType()),
+        T.StructField("task_id", T.LongType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 LOOKUP_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -75,6 +85,7 @@ SCHEMAS = {
     "content_changelog": CONTENT_CHANGELOG,
     "feature_records": FEATURE_RECORDS,
     "metric_records": METRIC_RECORDS,
+    "task_metrics": TASK_METRICS,
     "lookup_requests": LOOKUP_REQUESTS,
     "feature_registry": FEATURE_REGISTRY,
 }

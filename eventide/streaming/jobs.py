@@ -2,12 +2,12 @@
 
 Queries, each with its own checkpoint below one output root:
 
-* ``event_ingest``: raw event messages -> copies removed (watermark on
-  ``arrived_at``, so the state of seen ids expires) -> decoded and validated
-  -> one exactly-once file sink partitioned by ``status`` (``valid`` events
-  and the ``rejected`` quarantine with reasons).
+* ``event_ingest``: raw event messages -> copies removed, also those of messages
+  landed before, however late -> decoded and validated -> one table
+  partitioned by ``status`` (``valid`` events and the ``rejected`` quarantine
+  with reasons) and arrival hour.
 * ``metadata_ingest``: the content changelog from its earliest record ->
-  valid records appended to the metadata history (exactly-once file sink).
+  valid records appended to the metadata history, each once.
   The dimension carries no watermark, so it never holds back event time.
 * ``late_audit``: landed valid events -> per micro-batch, the running
   watermark and late count continued from the previous batch's saved state,
@@ -32,9 +32,10 @@ duplicates.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -43,9 +44,6 @@ from eventide import session
 from eventide.functions import rules as R
 from eventide.operators import enrich, features, ingest, lateness, store
 
-# How long a landing may re-deliver a message (same seq and arrival time).
-REDELIVERY_DELAY = "10 minutes"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -96,24 +94,40 @@ def _start(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
+def _file_system(spark: SparkSession, folder: str):
+    """The Hadoop file system of a folder, and the folder as its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder that a later query fills, so that readers can start before it."""
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path)
+    return folder
+
+
 def _committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write to ``folder`` has committed (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.format("text").load(folder + "/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+    files, path = _file_system(spark, folder)
+    return files.exists(path)
 
 
-def _write_once(df: DataFrame, folder: str) -> None:
-    """Write one micro-batch output unless an earlier attempt already committed it.
+def _write_once(df: DataFrame, folder: str, layout: Layout, partition_by: tuple[str, ...] = ()) -> None:
+    """Publish one micro-batch output, unless an earlier attempt already did.
 
-    The file committer moves task output into place only when the whole
-    write commits, so a failed attempt leaves nothing visible, and a retry
-    after a committed write skips it: every output is written at most once.
+    The output is written aside and moved into place as a whole: a stream that
+    reads the table sees all of a batch or nothing, and a crashed attempt leaves
+    nothing behind in it.
     """
-    if not _committed(df.sparkSession, folder):
-        df.write.mode("append").parquet(folder)
+    spark = df.sparkSession
+    if _committed(spark, folder):
+        return
+    aside = layout.path("_unpublished", uuid.uuid4().hex)
+    df.write.partitionBy(*partition_by).parquet(aside)
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path.getParent())
+    if not files.rename(_file_system(spark, aside)[1], path):
+        raise OSError(f"could not publish {folder}")
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -130,22 +144,42 @@ def _batch_folder(base: str, batch_id: int) -> str:
 # ------------------------------------------------------------------ ingest
 
 
+def _arrival_hour() -> Column:
+    return F.date_format("arrived_at", "yyyy-MM-dd-HH")
+
+
+def _new_messages(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """The batch's messages, each once, without those that earlier batches landed.
+
+    Copies of a message share ``seq`` and ``arrived_at``, so only the arrival
+    hours that the batch touches are read, however far behind they are.
+    """
+    unique = batch.dropDuplicates(["seq", "arrived_at"])
+    landed = _table_or_none(batch.sparkSession, table)
+    if landed is None:
+        return unique
+    hours = [row[0] for row in batch.select(_arrival_hour()).distinct().collect()]
+    before = landed.where(F.col("arrival_hour").isin(hours) & (F.col("batch_id") < batch_id))
+    return unique.join(before.select("seq", "arrived_at"), ["seq", "arrived_at"], "left_anti")
+
+
+def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger: dict, partition_by=()):
+    """Decode each micro-batch's new messages and publish them in ``table``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = decode(_new_messages(batch, batch_id, table)).withColumn("arrival_hour", _arrival_hour())
+        _write_once(rows, _batch_folder(table, batch_id), layout, (*partition_by, "arrival_hour"))
+
+    writer = raw.writeStream.foreachBatch(run).option("checkpointLocation", layout.checkpoint(name))
+    return _start(writer, trigger).start()
+
+
 def start_event_ingest(
     spark: SparkSession, raw_events: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Land validated events and quarantine the rest, each message once."""
     session.prepare(spark)
-    unique = raw_events.withWatermark("arrived_at", REDELIVERY_DELAY).dropDuplicates(
-        ["seq", "arrived_at"]
-    )
-    out = ingest.event_outcomes(unique)
-    writer = (
-        out.writeStream.format("parquet")
-        .partitionBy("status")
-        .option("checkpointLocation", layout.checkpoint("event_ingest"))
-        .outputMode("append")
-    )
-    return _start(writer, trigger).start(layout.events)
+    return _land(raw_events, ingest.event_outcomes, layout.events, layout, "event_ingest", trigger, ("status",))
 
 
 def start_metadata_ingest(
@@ -153,16 +187,9 @@ def start_metadata_ingest(
 ) -> StreamingQuery:
     """Append valid metadata records to the history, each message once."""
     session.prepare(spark)
-    unique = raw_changelog.withWatermark("arrived_at", REDELIVERY_DELAY).dropDuplicates(
-        ["seq", "arrived_at"]
-    )
-    decoded = ingest.decode_metadata_fields(unique)
-    writer = (
-        decoded.writeStream.format("parquet")
-        .option("checkpointLocation", layout.checkpoint("metadata_ingest"))
-        .outputMode("append")
+    return _land(
+        raw_changelog, ingest.decode_metadata_fields, layout.metadata_history, layout, "metadata_ingest", trigger
     )
-    return _start(writer, trigger).start(layout.metadata_history)
 
 
 def landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -171,11 +198,13 @@ def landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
 
     schema = (
         "seq bigint, arrived_at timestamp, payload string, user_id string, content_id string, "
-        "event_type string, dwell_time_ms int, event_time timestamp, reason string, status string"
+        "event_type string, dwell_time_ms int, event_time timestamp, reason string, "
+        # Folder columns come last, in the order of the folders.
+        "batch_id bigint, status string, arrival_hour string"
     )
     return (
         spark.readStream.schema(schema)
-        .parquet(layout.events)
+        .parquet(_ensure_folder(spark, layout.events))
         .where(F.col("status") == "valid")
         .select(*EVENT_COLUMNS)
     )
@@ -187,6 +216,12 @@ def read_landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.parquet(layout.events).where(F.col("status") == "valid").select(*EVENT_COLUMNS)
 
 
+def read_metadata_history(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.read.parquet(layout.metadata_history).select(
+        "seq", "arrived_at", "content_id", "category", "creator_id", "publish_timestamp"
+    )
+
+
 def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
     return (
         spark.read.parquet(layout.events)
@@ -205,11 +240,16 @@ ENRICHED_SCHEMA = (
 
 
 def published_events(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Audited, enriched events as a stream, with the 30 s event-time watermark."""
+    """Audited, enriched events as a stream, with the 30 s event-time watermark.
+
+    The count behind the watermark keeps later filters behind it too: every event
+    advances the watermark, also one that a feature leaves out.
+    """
     return (
         spark.readStream.schema(ENRICHED_SCHEMA)
-        .parquet(layout.enriched)
+        .parquet(_ensure_folder(spark, layout.enriched))
         .withWatermark("event_time", R.WATERMARK_DELAY)
+        .observe("published_events", F.count(F.lit(1)).alias("events"))
     )
 
 
@@ -275,13 +315,13 @@ def _audit_batch(layout: Layout):
             return
         max_us, late = _previous_state(spark, layout, batch_id)
         audited = lateness.audit_late_events(batch, initial_max_us=max_us, initial_late=late)
-        _write_once(audited.select(*lateness.AUDIT_COLUMNS), _batch_folder(layout.audit, batch_id))
+        _write_once(audited.select(*lateness.AUDIT_COLUMNS), _batch_folder(layout.audit, batch_id), layout)
         metadata = _table_or_none(spark, layout.metadata_history)
         if metadata is None:
             metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
         bound = metadata.count()
         enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
-        _write_once(enriched, _batch_folder(layout.enriched, batch_id))
+        _write_once(enriched, _batch_folder(layout.enriched, batch_id), layout)
         summary = audited.agg(
             F.max(F.unix_micros("event_time")).alias("batch_max_us"),
             F.max("late_count").alias("batch_late"),
@@ -297,9 +337,11 @@ def _audit_batch(layout: Layout):
                 "wall_clock_time bigint, late_events_dropped bigint, current_watermark bigint, closing boolean",
             )
             timeline = timeline.unionByName(closing)
-        _write_once(timeline, _batch_folder(layout.metrics, batch_id))
+        _write_once(timeline, _batch_folder(layout.metrics, batch_id), layout)
         _write_once(
-            spark.createDataFrame([(new_max, new_late)], "max_event_us bigint, late_count bigint"), state_target
+            spark.createDataFrame([(new_max, new_late)], "max_event_us bigint, late_count bigint"),
+            state_target,
+            layout,
         )
 
     return run
@@ -329,7 +371,7 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
 
 def _store_batch(layout: Layout):
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, _batch_folder(layout.store_changes, batch_id))
+        _write_once(batch, _batch_folder(layout.store_changes, batch_id), layout)
 
     return run
 
@@ -344,10 +386,8 @@ def start_feature_store(
     micro-batch appends only the keys it changed to the change log.
     """
     session.prepare(spark)
-    unique = raw_records.withWatermark("arrived_at", REDELIVERY_DELAY).dropDuplicates(
-        ["seq", "arrived_at"]
-    )
-    decoded = ingest.feature_record_fields(unique.select("seq", "arrived_at", "payload"))
+    # Copies of a record are equal, so they can't change which one wins.
+    decoded = ingest.feature_record_fields(raw_records.select("seq", "arrived_at", "payload"))
     current = store.latest_store(decoded)
     writer = (
         current.writeStream.outputMode("update")

@@ -41,6 +41,12 @@ CASES = [
      {"event_type": " Click", "event_time": dt.datetime(2024, 1, 1, 10, 0, 0, 123000)}),
     (22, '{"user_id": "u", "timestamp": "2024-01-01T06:00:00-04:00", "content_id": null}', None,
      {"content_id": None, "event_time": dt.datetime(2024, 1, 1, 10, 0, 0)}),
+    (23, '{"user_id": "u", "timestamp": ' + OK_TS + '} xyz', "malformed_json", None),
+    (24, '{"user_id": "u", "timestamp": ' + OK_TS + '}{"user_id": "v"}', "malformed_json", None),
+    (25, '{"user_id": "u", "timestamp": ' + OK_TS + '}, {"user_id": "v"}', "malformed_json", None),
+    (26, '{"user_id": "u", "user_id": "v", "timestamp": ' + OK_TS + '}', None, {"user_id": "v"}),
+    (27, '{"user_id": 1.50, "timestamp": ' + OK_TS + '}', None, {"user_id": "1.50"}),
+    (28, '{"user_id": 1e3, "context": {"user_id": 7}, "timestamp": ' + OK_TS + '}', None, {"user_id": "1e3"}),
 ]
 
 
