@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide import session
+from eventide.llm.sampling import hash_sample
 
 # The score at which a document is still kept.
 KEEP_FROM = 0.3
@@ -110,10 +111,8 @@ def train(documents: DataFrame, labels: DataFrame, sample_size: int = 10_000) ->
     """
     session.ship_package(documents.sparkSession)
     usable = labels.where("doc_id is not null").select(F.col("doc_id").alias("labelled_id"), "quality")
-    order = [F.xxhash64("labelled_id"), "labelled_id"]
-    sample = usable.where("quality = 1").orderBy(*order).limit(sample_size).unionByName(
-        usable.where("quality = 0").orderBy(*order).limit(sample_size)
-    )
+    good, bad = (hash_sample(usable.where(F.col("quality") == q), "labelled_id", sample_size) for q in (1, 0))
+    sample = good.unionByName(bad)
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide import session
+from eventide.llm.sampling import hash_sample
 
 ROLES = ("system", "user", "assistant")
 SPEAKERS = {
@@ -29,6 +30,8 @@ SPEAKERS = {
 # spreads over many tasks.
 STRETCH_LINES = 5_000
 CONTEXT_LINES = 500
+# Lines of one transcript that the model learns from.
+OPENING_LINES = 1_000
 
 _OPEN, _CLOSE = r"(?i)^\s*[\[(<*#]*\s*(?:", r")\s*(?:[\])>*]+\s*[:>-]?|[:>])\s*"
 
@@ -77,15 +80,13 @@ class RoleModel:
 def train(labelled: DataFrame, sample_lines: int = 50_000) -> RoleModel:
     """Count the model from lines with known ``role`` and ``begins`` (first line of its turn).
 
-    At most ``sample_lines`` lines are used, by a fixed random order of the transcripts.
+    At most ``sample_lines`` lines are used, from the openings of transcripts taken
+    in a fixed random order.
     """
-    rows = (
-        labelled.where(F.col("role").isin(*ROLES))
-        .select("conv_id", "line_no", "role", "begins", observation(F.coalesce("text", F.lit(""))).alias("observed"))
-        .orderBy(F.xxhash64("conv_id"), "conv_id", "line_no")
-        .limit(sample_lines)
-        .collect()
+    known = labelled.where(F.col("role").isin(*ROLES) & (F.col("line_no") < OPENING_LINES)).select(
+        "conv_id", "line_no", "role", "begins", observation(F.coalesce("text", F.lit(""))).alias("observed")
     )
+    rows = hash_sample(known, "conv_id", sample_lines, "line_no").collect()
     states = 2 * len(ROLES)
     start, change, seen = np.full(states, 0.5), np.full((states, states), 0.5), np.full((states, N_OBSERVATIONS), 0.5)
     start[1::2] = 1e-6
