@@ -8,7 +8,7 @@ import pytest
 
 from eventide.plans import batch
 
-from tables import REGISTRY, metric_rows, record_rows, write_tables
+from tables import REGISTRY, at, metric_rows, record_rows, write_tables
 
 
 def rec(entity, name, value, computed):
@@ -140,20 +140,10 @@ def test_route_by_topic(spark, folder):
     assert metrics.count() == 2
 
 
-def test_metric_log_late_total_splits_tasks_and_runs(spark):
-    sentinel = -9223372036854775808
-
-    def m(late, wm):
-        return json.dumps({"late_events_dropped": late, "current_watermark": wm, "wall_clock_time": 1})
-
-    # Made-up metrics log: two tasks (A: 0 2 2 5, B: 1 1 3 in run 1;
-    # A: 0 1 2, B: 0 0 in run 2) and an engine restart in between.
-    records = [
-        (1, 1, m(0, sentinel)), (2, 2, m(1, sentinel)), (3, 3, m(2, 10)), (4, 4, m(1, 11)),
-        (5, 5, m(2, 12)), (6, 6, m(5, 13)), (7, 7, m(3, 14)),
-        (8, 8, m(0, sentinel)), (9, 9, m(0, sentinel)), (10, 10, m(1, 20)), (11, 11, m(0, 21)), (12, 12, m(2, 22)),
-    ]
-    folder = write_tables(spark, metric_records=metric_rows(records))
-    runs = {r["run"]: r for r in batch.metric_log_late_total(spark, folder).collect()}
-    assert {k: (v["tasks"], v["late_events"]) for k, v in runs.items()} == {1: (2, 8), 2: (2, 2)}
-    assert {v["total_late_events"] for v in runs.values()} == {10}
+def test_late_total_sums_the_last_count_of_every_task(spark):
+    counts = [(1, 0, 2), (1, 0, 5), (1, 0, 5), (1, 1, 3), (1, 1, None), (2, 0, 2), (2, 1, 0)]
+    rows = [(seq, at(-seq), run, task, json.dumps({"late_events_dropped": n})) for seq, (run, task, n) in enumerate(counts)]
+    rows += [(90, at(0), 2, 0, '{"late_events'), (91, at(1), 3, 0, None)]
+    folder = write_tables(spark, task_metrics=rows)
+    got = {r["engine_run"]: (r["tasks"], r["late_events"]) for r in batch.metric_log_late_total(spark, folder).collect()}
+    assert got == {1: (2, 8), 2: (2, 2), 3: (1, 0), None: (5, 10)}
