@@ -1,4 +1,4 @@
-"""Batch-versus-stream skew and the correction of windows that dropped events."""
+"""Batch values against streamed and published ones, and the correction of windows that dropped events."""
 
 from __future__ import annotations
 
@@ -6,65 +6,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
+from eventide.operators import lateness
 
+WINDOW_KEY = ["entity_id", "feature_name", "computed_at"]
 SKEW_KEY = ["entity_id", "feature_name", "computed_at", "category"]
 
 
-def comparable_values(
-    user_features: DataFrame, engagement: DataFrame, affinity: DataFrame
-) -> DataFrame:
-    """Features as (entity, feature, window end, category, value) rows.
+def _both(name: str, batch_value: F.Column, stream_value: F.Column) -> F.Column:
+    return F.struct(
+        F.lit(name).alias("feature_name"), batch_value.alias("batch_value"), stream_value.alias("stream_value")
+    )
+
+
+def paired_values(audited_enriched: DataFrame) -> DataFrame:
+    """Each feature window's value over all events and over those a stream keeps.
 
-    Category affinity contributes one row per category (counts as doubles);
-    the other features have a NULL category.
+    Both values come from one aggregate per feature, which counts all events and
+    the kept ones side by side.  Category affinity has one row per category (counts
+    as doubles); the other features have a NULL category.  ``stream_value`` is NULL
+    where every event of the window was dropped.
     """
-    users = user_features.select(
-        F.col("user_id").alias("entity_id"),
-        F.col("window_end").alias("computed_at"),
-        F.col("click_rate").alias(R.CLICK_RATE),
-        F.col("avg_dwell_time").alias(R.AVG_DWELL_TIME),
-    ).unpivot(["entity_id", "computed_at"], [R.CLICK_RATE, R.AVG_DWELL_TIME], "feature_name", "value")
-    users = users.select(
-        "entity_id", "feature_name", "computed_at", F.lit(None).cast("string").alias("category"), "value"
+    no_category = F.lit(None).cast("string").alias("category")
+    flagged = lateness.with_hour_drop_flag(audited_enriched)
+    kept = ~F.col("dropped_from_hour")
+    click = R.is_click(F.col("event_type"))
+    dwell = F.col("dwell_time_ms").cast("bigint")
+    any_kept = F.col("kept_events") > 0
+    users = (
+        flagged.groupBy(F.col("user_id").alias("entity_id"), F.col("hour_end").alias("computed_at"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(click).alias("clicks"),
+            F.sum(dwell).alias("dwell"),
+            F.count_if(kept).alias("kept_events"),
+            F.count_if(kept & click).alias("kept_clicks"),
+            F.sum(F.when(kept, dwell)).alias("kept_dwell"),
+        )
+        .select(
+            "entity_id",
+            "computed_at",
+            F.inline(
+                F.array(
+                    _both(
+                        R.CLICK_RATE,
+                        R.ratio_or_zero(F.col("clicks"), F.col("events")),
+                        F.when(any_kept, R.ratio_or_zero(F.col("kept_clicks"), F.col("kept_events"))),
+                    ),
+                    _both(
+                        R.AVG_DWELL_TIME,
+                        R.ratio_or_zero(F.col("dwell"), F.col("events")),
+                        F.when(any_kept, R.ratio_or_zero(F.col("kept_dwell"), F.col("kept_events"))),
+                    ),
+                )
+            ),
+        )
+        .withColumn("category", no_category)
     )
-    content = engagement.select(
-        F.col("content_id").alias("entity_id"),
-        F.lit(R.ENGAGEMENT_RATE).alias("feature_name"),
-        F.col("window_end").alias("computed_at"),
-        F.lit(None).cast("string").alias("category"),
-        F.col("engagement_rate").alias("value"),
+    kept_pair = ~F.col("pair_dropped")
+    view, liked = R.is_view(F.col("event_type")), R.is_like_or_share(F.col("event_type"))
+    content = (
+        lateness.audited_pairs(audited_enriched)
+        .groupBy(F.col("content_id").alias("entity_id"), F.col("window.end").alias("computed_at"))
+        .agg(
+            F.count_if(view).alias("views"),
+            F.count_if(liked).alias("liked"),
+            F.count_if(kept_pair).alias("kept_events"),
+            F.count_if(kept_pair & view).alias("kept_views"),
+            F.count_if(kept_pair & liked).alias("kept_liked"),
+        )
+        .select(
+            "entity_id",
+            "computed_at",
+            F.lit(R.ENGAGEMENT_RATE).alias("feature_name"),
+            R.ratio_or_zero(F.col("liked"), F.col("views")).alias("batch_value"),
+            F.when(any_kept, R.ratio_or_zero(F.col("kept_liked"), F.col("kept_views"))).alias("stream_value"),
+            no_category,
+        )
     )
-    aff = affinity.select(
-        F.col("user_id").alias("entity_id"),
-        F.lit(R.CATEGORY_AFFINITY).alias("feature_name"),
-        F.col("window_end").alias("computed_at"),
-        "category",
-        F.col("event_count").cast("double").alias("value"),
+    affinity = (
+        flagged.groupBy(F.col("user_id").alias("entity_id"), F.col("hour_end").alias("computed_at"), "category")
+        .agg(F.count(F.lit(1)).alias("events"), F.count_if(kept).alias("kept_events"))
+        .select(
+            "entity_id",
+            "computed_at",
+            F.lit(R.CATEGORY_AFFINITY).alias("feature_name"),
+            F.col("events").cast("double").alias("batch_value"),
+            F.when(any_kept, F.col("kept_events").cast("double")).alias("stream_value"),
+            "category",
+        )
     )
-    return users.unionByName(content).unionByName(aff)
+    return users.unionByName(content).unionByName(affinity)
 
 
-def feature_skew(batch_values: DataFrame, stream_values: DataFrame) -> DataFrame:
-    """Per feature window (and category), where batch and stream values differ.
+def _differs() -> F.Column:
+    return F.col("stream_value").isNull() | (F.col("batch_value") != F.col("stream_value"))
 
-    Both sides are tagged and unioned, then grouped on the comparison key: one
-    shuffle with partial aggregation instead of a full outer join of two large
-    inputs.  NULL categories group together, as a null-safe key should.
-    """
-    tagged = batch_values.select(*SKEW_KEY, F.col("value").alias("b"), F.lit(None).cast("double").alias("s")).unionByName(
-        stream_values.select(*SKEW_KEY, F.lit(None).cast("double").alias("b"), F.col("value").alias("s"))
-    )
-    paired = tagged.groupBy(*SKEW_KEY).agg(
-        F.max("b").alias("batch_value"), F.max("s").alias("stream_value")
-    )
-    b = F.col("batch_value")
-    s = F.col("stream_value")
-    differs = b.isNull() | s.isNull() | (b != s)
-    return paired.where(differs).select(
+
+def feature_skew(paired: DataFrame) -> DataFrame:
+    """Feature windows (and categories) whose batch and stream values differ."""
+    return paired.where(_differs()).select(
         *SKEW_KEY,
         "batch_value",
         "stream_value",
-        (F.coalesce(b, F.lit(0.0)) - F.coalesce(s, F.lit(0.0))).alias("diff"),
+        (F.col("batch_value") - F.coalesce(F.col("stream_value"), F.lit(0.0))).alias("diff"),
     )
 
 
@@ -92,17 +136,49 @@ def late_correction(feature_log: DataFrame, affected: DataFrame) -> DataFrame:
     )
 
 
-def drift_by_hour(batch_values: DataFrame, skew: DataFrame) -> DataFrame:
+def drift_by_hour(paired: DataFrame) -> DataFrame:
     """Per feature and UTC hour of window end: windows compared, windows whose
     streaming value differs from batch, and that share."""
-    hour = F.date_trunc("hour", F.col("computed_at"))
-    compared = batch_values.groupBy("feature_name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("compared"))
-    differing = skew.groupBy("feature_name", hour.alias("hour")).agg(F.count(F.lit(1)).alias("differing"))
-    joined = compared.join(differing, ["feature_name", "hour"], "left")
-    return joined.select(
-        "feature_name",
-        "hour",
-        "compared",
-        F.coalesce(F.col("differing"), F.lit(0)).alias("differing"),
-        (F.coalesce(F.col("differing"), F.lit(0)) / F.col("compared")).alias("share"),
+    counts = paired.groupBy("feature_name", F.date_trunc("hour", F.col("computed_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(_differs()).alias("differing")
+    )
+    return counts.withColumn("share", F.col("differing") / F.col("compared"))
+
+
+VALUE_TOLERANCE = 1e-9
+
+
+def _sorted_entries(counts: F.Column) -> F.Column:
+    return F.array_sort(F.map_entries(counts))
+
+
+def published_disagreements(records: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Windows whose published feature value is missing, unexpected or different.
+
+    ``records`` are decoded feature records, of which the last to arrive counts per
+    window; ``recomputed`` is a feature log.  Doubles may differ by a relative 1e-9;
+    maps are equal when their entries are, in any order.
+    """
+    known = F.col("computed_at").isNotNull() & F.col("feature_name").isin(*R.FEATURE_NAMES)
+    values = F.struct("value_double", "value_map")
+    published = records.where(known).groupBy(*WINDOW_KEY).agg(
+        F.max_by(values, F.struct("arrived_at", "seq")).alias("p")
+    )
+    both = published.join(recomputed.select(*WINDOW_KEY, values.alias("r")), WINDOW_KEY, "full")
+    p, r = F.col("p.value_double"), F.col("r.value_double")
+    close = F.abs(p - r) <= F.lit(VALUE_TOLERANCE) * F.greatest(F.abs(p), F.abs(r))
+    same_double = F.coalesce(p.eqNullSafe(r) | close, F.lit(False))
+    same_map = _sorted_entries(F.col("p.value_map")).eqNullSafe(_sorted_entries(F.col("r.value_map")))
+    status = (
+        F.when(F.col("p").isNull(), "missing")
+        .when(F.col("r").isNull(), "unexpected")
+        .when(~(same_double & same_map), "different")
+    )
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *WINDOW_KEY,
+        "status",
+        p.alias("published_double"),
+        F.col("p.value_map").alias("published_map"),
+        r.alias("recomputed_double"),
+        F.col("r.value_map").alias("recomputed_map"),
     )

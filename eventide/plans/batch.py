@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide import session
 from eventide.functions import rules as R
 from eventide.operators import enrich, export, features, health, ingest, lateness, quality, store
+from eventide.plans import incremental
 from eventide.sources import logs
 
 
@@ -273,33 +274,21 @@ def metrics_log_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export.encode_metric_messages(metrics_timeline(spark, base_dir))
 
 
-def _batch_and_stream_values(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Comparable feature values of the batch job and of the streaming job.
+def _paired_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature values over all events and over those that a stream keeps.
 
-    Events are enriched once and checkpointed; the audit runs on the
-    enriched events (it keeps every column), so both sides share one decode
-    and one enrichment join.
+    The audit keeps every column of the enriched events, so one decode, one
+    enrichment join and one audit serve both sides.
     """
-    events = _events(spark, base_dir)
-    enriched = enrich.enrich_events_keeping(events, _history(spark, base_dir), _changelog_rows(spark, base_dir))
-    enriched = enriched.checkpoint(eager=True)
-    audited = _audited(spark, base_dir, enriched)
-    batch_values = quality.comparable_values(
-        features.user_hourly_features(enriched),
-        features.content_engagement(enriched),
-        features.category_affinity(enriched),
-    )
-    stream_values = quality.comparable_values(
-        lateness.user_features_after_drops(audited),
-        lateness.content_engagement_after_drops(audited),
-        lateness.category_affinity_after_drops(audited),
+    enriched = enrich.enrich_events_keeping(
+        _events(spark, base_dir), _history(spark, base_dir), _changelog_rows(spark, base_dir)
     )
-    return batch_values, stream_values
+    return quality.paired_values(_audited(spark, base_dir, enriched))
 
 
 def feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feature window, how the dropped late events change each value."""
-    return quality.feature_skew(*_batch_and_stream_values(spark, base_dir))
+    return quality.feature_skew(_paired_values(spark, base_dir))
 
 
 def event_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,18 +298,31 @@ def event_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_drift_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feature and hour, the share of windows whose streaming value differs from batch."""
-    batch_values, stream_values = _batch_and_stream_values(spark, base_dir)
-    return quality.drift_by_hour(batch_values, quality.feature_skew(batch_values, stream_values))
+    return quality.drift_by_hour(_paired_values(spark, base_dir))
 
 
-def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows of the windows that dropped late events, recomputed in batch."""
-    events = _events(spark, base_dir, shared=True)
-    audited = _audited(spark, base_dir, events)
+def corrected_windows(spark: SparkSession, base_dir: str, audited: DataFrame) -> DataFrame:
+    """Batch feature rows of the windows that dropped events of the given audit.
+
+    Only the events inside such a window are enriched and aggregated again.
+    """
     affected = quality.affected_windows(
         lateness.dropped_hourly_events(audited), lateness.dropped_sliding_pairs(audited)
+    ).checkpoint(eager=True)
+    rows = incremental.recompute(
+        audited, _history(spark, base_dir), _changelog_rows(spark, base_dir), affected
     )
-    return quality.late_correction(_feature_log_of(spark, base_dir, events), affected)
+    return quality.late_correction(rows, affected)
+
+
+def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows of the windows that dropped late events, recomputed in batch."""
+    return corrected_windows(spark, base_dir, _audited(spark, base_dir))
+
+
+def published_feature_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows whose published feature value is missing, unexpected or differs from the event log's."""
+    return quality.published_disagreements(_records(spark, base_dir), feature_log(spark, base_dir))
 
 
 # ---------------------------------------------------------------- exports
@@ -361,11 +363,19 @@ def feature_store_arrival_order(spark: SparkSession, base_dir: str) -> DataFrame
 
 def entity_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer lookup requests with each requested entity's latest features."""
-    return store.lookup(
-        logs.read_lookup_requests(spark, base_dir),
-        _store(spark, base_dir),
-        logs.count_rows(spark, base_dir, "lookup_requests"),
-    )
+    requests = logs.read_lookup_requests(spark, base_dir)
+    bound = logs.count_rows(spark, base_dir, "lookup_requests")
+    wanted = store.records_of_requested(requests, _records(spark, base_dir), bound)
+    return store.lookup(requests, store.latest_store(wanted), bound)
+
+
+def lookup_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each lookup request was served from the records that had arrived by then."""
+    requests = logs.read_lookup_requests(spark, base_dir)
+    bound = logs.count_rows(spark, base_dir, "lookup_requests")
+    wanted = store.records_of_requested(requests, _records(spark, base_dir), bound)
+    session.checkpoint_dir(spark)
+    return store.lookup_as_of(requests, wanted.checkpoint(eager=True))
 
 
 def store_listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,23 +435,27 @@ def watermark_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of store and engine health figures, as the dashboard shows them.
 
+    Each log is decoded once, the feature log into one row per entity and feature.
     Each figure is a one-row aggregate; the rows are stacked with the other
     figures' columns left empty and folded into one row by a global
     aggregate, so no join is needed.
     """
-    records = _records(spark, base_dir)
-    latest = store.latest_store(records)
-    fresh = health.freshness(records, logs.read_feature_registry(spark, base_dir))
+    session.checkpoint_dir(spark)
+    keys = _records(spark, base_dir).groupBy(*store.STORE_KEY).agg(
+        F.count(F.lit(1)).alias("updates"), F.max("arrived_at").alias("arrived_at")
+    ).checkpoint(eager=True)
+    metrics = latest_metrics(spark, base_dir).checkpoint(eager=True)
+    fresh = health.freshness(keys, logs.read_feature_registry(spark, base_dir))
 
     def freshness_of(name: str) -> F.Column:
         return F.max(F.when(F.col("feature_name") == name, F.col("age_label")))
 
     parts = [
-        store.active_entities(latest).select(F.col("entities").alias("active_entities")),
-        records.agg(F.count(F.lit(1)).alias("feature_updates")),
-        store.feature_types(latest).select("feature_types", F.col("names").alias("feature_names")),
-        latest_metrics(spark, base_dir).select("late_events_dropped"),
-        watermark_lag(spark, base_dir).select("lag_label"),
+        store.active_entities(keys).select(F.col("entities").alias("active_entities")),
+        keys.agg(F.coalesce(F.sum("updates"), F.lit(0)).alias("feature_updates")),
+        store.feature_types(keys).select("feature_types", F.col("names").alias("feature_names")),
+        metrics.select("late_events_dropped"),
+        health.watermark_lag(metrics).select("lag_label"),
         fresh.agg(
             freshness_of("click_rate").alias("click_rate_freshness"),
             freshness_of("engagement_rate").alias("engagement_rate_freshness"),

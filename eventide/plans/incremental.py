@@ -1,19 +1,20 @@
 """Keep the batch feature table current as new events land.
 
-Each run takes the messages that landed after the last processed ``seq``,
-finds the feature windows their valid events touch (a user's hour, a content
-item's three sliding windows), recomputes exactly those windows from the
-events landed so far that fall in them (late ones included) and merges them into the feature
-table by (entity, feature, window end).  Untouched windows are copied
-unchanged.  The table is written as a new version folder and a small state
-table records the version and the last processed ``seq``, so a stopped job
-resumes where it left off and a window never appears twice.
+Each run takes the messages that landed after the last processed ``seq``, adds
+their valid events to a table partitioned by event hour and finds the feature
+windows they touch (a user's hour, a content item's three sliding windows).  It
+recomputes exactly those windows, late events included, reading only the event
+hours around the new events, and rewrites only the hours of the feature table that
+hold such a window.  A state row per run names the folders that hold each hour and
+the last processed ``seq``, so a stopped job resumes where it left off and a window
+never appears twice.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,32 +23,70 @@ from eventide.functions import rules as R
 from eventide.operators import enrich, features, ingest
 
 KEY = ["entity_id", "feature_name", "computed_at"]
+STATE_SCHEMA = (
+    "version int, last_seq bigint, events string, event_hours array<string>, features string, feature_hours array<string>"
+)
+EVENTS_SCHEMA = (
+    "seq bigint, arrived_at timestamp, event_time timestamp, user_id string, content_id string, "
+    "event_type string, dwell_time_ms int"
+)
+FEATURES_SCHEMA = (
+    "entity_id string, feature_name string, computed_at timestamp, value_double double, value_map map<string,bigint>"
+)
+
+
+def _state(spark: SparkSession, root: str) -> DataFrame:
+    """One row per finished run; empty before the first."""
+    try:
+        return spark.read.schema(STATE_SCHEMA).parquet(f"{root.rstrip('/')}/_state")
+    except AnalysisException:
+        return spark.createDataFrame([], STATE_SCHEMA)
 
 
 def last_state(spark: SparkSession, root: str) -> tuple[int, int | None]:
     """(current version, last processed seq); (0, None) before the first run."""
-    try:
-        state = spark.read.parquet(_state_path(root))
-    except Exception:
-        return 0, None
-    row = state.orderBy(F.col("version").desc()).limit(1).collect()
-    if not row:
-        return 0, None
-    return int(row[0]["version"]), row[0]["last_seq"]
+    row = _state(spark, root).agg(F.max("version"), F.max("last_seq")).collect()[0]
+    return row[0] or 0, row[1]
+
+
+def _hour(time: F.Column) -> F.Column:
+    return F.date_format(time, "yyyy-MM-dd-HH")
+
 
+def _write_by_hour(rows: DataFrame, time_column: str, folder: str) -> list[str]:
+    """Write rows in one folder per hour and return the hours."""
+    by_hour = rows.withColumn("hour", _hour(F.col(time_column))).hint("rebalance", "hour")
+    by_hour.write.partitionBy("hour").parquet(folder)
+    written = rows.sparkSession.read.schema("hour string").parquet(folder)
+    return sorted(row[0] for row in written.distinct().collect())
 
-def _state_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_state"
 
+def _read_hours(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def _current_folder(spark: SparkSession, root: str) -> str:
-    state = spark.read.parquet(_state_path(root))
-    return state.orderBy(F.col("version").desc()).limit(1).collect()[0]["folder"]
 
+def landed_events(spark: SparkSession, root: str, hours: list[str]) -> DataFrame:
+    """Valid events of the given event hours, from every run."""
+    runs = _state(spark, root).select("events", F.explode("event_hours").alias("hour"))
+    found = runs.where(F.col("hour").isin(hours)).collect()
+    return _read_hours(spark, EVENTS_SCHEMA, [f"{r['events']}/hour={r['hour']}" for r in found])
 
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current feature table."""
-    return spark.read.parquet(_current_folder(spark, root)).select(*features.FEATURE_LOG_COLUMNS)
+
+def read_table(spark: SparkSession, root: str, hours: list[str] | None = None) -> DataFrame:
+    """The current feature table, or its windows that end in the given hours."""
+    runs = _state(spark, root).select("version", "features", F.explode("feature_hours").alias("hour"))
+    newest = runs.groupBy("hour").agg(F.max_by("features", "version").alias("features"))
+    if hours is not None:
+        newest = newest.where(F.col("hour").isin(hours))
+    return _read_hours(spark, FEATURES_SCHEMA, [f"{r['features']}/hour={r['hour']}" for r in newest.collect()])
+
+
+def hours_around(events: DataFrame) -> list[str]:
+    """Event hours that share a feature window with one of the given events."""
+    reach = F.expr(f"INTERVAL {R.CONTENT_WINDOW_SECONDS} SECONDS")
+    time = F.col("event_time")
+    near = events.select(F.explode(F.array(_hour(time - reach), _hour(time), _hour(time + reach))))
+    return [row[0] for row in near.distinct().collect()]
 
 
 def touched_keys(new_events: DataFrame) -> DataFrame:
@@ -68,7 +107,7 @@ def touched_keys(new_events: DataFrame) -> DataFrame:
     return user_keys.select(*KEY).unionByName(content.select(*KEY))
 
 
-def recompute(events: DataFrame, metadata: DataFrame, metadata_rows: int, keys: DataFrame) -> DataFrame:
+def recompute(events: DataFrame, history: DataFrame, history_rows: int, keys: DataFrame) -> DataFrame:
     """Feature rows of the given windows, from all the given events.
 
     Only events inside a touched window take part: user events are narrowed
@@ -76,9 +115,9 @@ def recompute(events: DataFrame, metadata: DataFrame, metadata_rows: int, keys:
     sliding-window expansion on (content, window end), so a very active user
     or item recomputes only the windows that changed, not its whole history.
     """
-    user_windows = keys.where(F.col("feature_name") != R.ENGAGEMENT_RATE).select(
+    user_windows = keys.where(F.col("feature_name") == R.CLICK_RATE).select(
         F.col("entity_id").alias("user_id"), F.col("computed_at").alias("_hour_end")
-    ).distinct()
+    )
     content_windows = keys.where(F.col("feature_name") == R.ENGAGEMENT_RATE).select(
         F.col("entity_id").alias("content_id"), F.col("computed_at").alias("_window_end")
     )
@@ -93,14 +132,12 @@ def recompute(events: DataFrame, metadata: DataFrame, metadata_rows: int, keys:
         .join(content_windows, ["content_id", "_window_end"], "left_semi")
         .drop("_window_end")
     )
-    history = enrich.metadata_history(metadata, metadata_rows)
-    enriched = enrich.enrich_events(user_events, history, metadata_rows)
-    rows = features.feature_log(
+    enriched = enrich.enrich_events(user_events, history, history_rows)
+    return features.feature_log(
         features.user_hourly_features(user_events),
         features.engagement_from_pairs(pairs),
         features.category_affinity(enriched),
     )
-    return rows.join(keys, KEY, "left_semi")
 
 
 def apply_new_messages(
@@ -112,27 +149,30 @@ def apply_new_messages(
     Returns the new version number (unchanged when nothing new landed).
     """
     session.prepare(spark)
+    session.checkpoint_dir(spark)
     version, last_seq = last_state(spark, root)
     new_raw = event_log if last_seq is None else event_log.where(F.col("seq") > F.lit(last_seq))
     top = new_raw.agg(F.max("seq")).collect()[0][0]
     if top is None:
         return version
-    all_events = ingest.decode_events(event_log.where(F.col("seq") <= F.lit(top)))
-    new_events = ingest.decode_events(new_raw.where(F.col("seq") <= F.lit(top)))
-    metadata = ingest.decode_metadata(changelog)
-    keys = touched_keys(new_events)
-    fresh = recompute(all_events, metadata, changelog.count(), keys)
-    if version == 0:
-        merged = fresh
-    else:
-        current = read_table(spark, root)
-        merged = current.join(keys, KEY, "left_anti").unionByName(fresh)
     nxt = version + 1
-    # A folder per attempt: a run that dies before recording its state leaves
-    # an unused folder, and the rerun writes a new one.
-    folder = f"{root.rstrip('/')}/version={nxt}-{uuid.uuid4().hex[:12]}"
-    merged.select(*features.FEATURE_LOG_COLUMNS).write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(nxt, int(top), folder)], "version int, last_seq bigint, folder string").write.mode(
-        "append"
-    ).parquet(_state_path(root))
+    # Folders per attempt: a run that dies before recording its state leaves
+    # unused folders, and the rerun writes new ones.
+    attempt = f"{nxt}-{uuid.uuid4().hex[:12]}"
+    events_folder, features_folder = (f"{root.rstrip('/')}/{table}/{attempt}" for table in ("events", "features"))
+    decoded = ingest.decode_events(new_raw.where(F.col("seq") <= F.lit(top)))
+    event_hours = _write_by_hour(decoded, "event_time", events_folder)
+    new_events = _read_hours(spark, EVENTS_SCHEMA, [f"{events_folder}/hour={hour}" for hour in event_hours])
+
+    keys = touched_keys(new_events).checkpoint(eager=True)
+    changelog_rows = changelog.count()
+    history = enrich.metadata_history(ingest.decode_metadata(changelog), changelog_rows).checkpoint(eager=True)
+    around = landed_events(spark, root, hours_around(new_events)).unionByName(new_events)
+    fresh = recompute(around, history, changelog_rows, keys)
+    touched_hours = [row[0] for row in keys.select(_hour(F.col("computed_at"))).distinct().collect()]
+    untouched = read_table(spark, root, touched_hours).join(keys, KEY, "left_anti")
+    feature_hours = _write_by_hour(untouched.unionByName(fresh), "computed_at", features_folder)
+
+    run = (nxt, int(top), events_folder, event_hours, features_folder, feature_hours)
+    spark.createDataFrame([run], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_state")
     return nxt

@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.operators import enrich, ingest, lateness, quality, store
+from eventide.operators import enrich, ingest, lateness, store
 from eventide.plans import batch
 from eventide.sources import logs, sinks
 
@@ -77,12 +77,11 @@ def correct_late_windows(
     ``corrected_at`` is the time of this correction.  It counts as the arrival of
     the corrected rows, so that they replace the values stored before.
     """
-    events = batch._events(spark, base_dir, shared=True)
-    audited = lateness.audit_late_events(events)
-    dropped = lateness.dropped_hourly_events(audited)
-    sinks.append_by_day(dropped, dropped_path, "event_time")
-    affected = quality.affected_windows(dropped, lateness.dropped_sliding_pairs(audited))
-    corrected = quality.late_correction(batch._feature_log_of(spark, base_dir, events), affected)
+    audited = lateness.audit_late_events(
+        batch.ingest_events(spark, base_dir), rows_hint=logs.count_rows(spark, base_dir, "interaction_log")
+    )
+    sinks.append_by_day(lateness.dropped_hourly_events(audited), dropped_path, "event_time")
+    corrected = batch.corrected_windows(spark, base_dir, audited)
     rows = corrected.select(
         "entity_id",
         "feature_name",
