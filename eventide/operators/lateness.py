@@ -171,6 +171,17 @@ def metrics_timeline(audited: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_COLUMNS = ["hour_start", "events", "late_events", "late_share"]
+
+
+def hourly_lateness(audited: DataFrame) -> DataFrame:
+    """Events, late events and their share per UTC hour of arrival."""
+    counts = audited.groupBy(F.date_trunc("hour", F.col("arrived_at")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("is_late")).alias("late_events")
+    )
+    return counts.withColumn("late_share", F.col("late_events") / F.col("events"))
+
+
 # Lateness bands (seconds behind the watermark) for the lateness profile.
 LATENESS_BANDS = [0, 10, 60, 300, 3600]
 

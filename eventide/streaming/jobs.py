@@ -20,6 +20,10 @@ Queries, each with its own checkpoint below one output root:
   window -> 30 s event-time watermark -> windowed aggregates in append mode,
   each closed window written once.  Because drops follow the per-event
   watermark of the audit, the features do not depend on micro-batch sizes.
+* ``lateness_alerts``: the published events -> late share per arrival hour, written
+  whole after every micro-batch.
+* ``publish_*``: closed windows and metric records -> JSON messages, in a folder of
+  messages or on a broker topic.
 * ``feature_store``: feature-log messages -> ``max_by`` per (entity,
   feature) in update mode -> each batch's changed keys appended to a change
   log; the store is the newest change per key.
@@ -42,7 +46,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide import session
 from eventide.functions import rules as R
-from eventide.operators import enrich, features, ingest, lateness, store
+from eventide.operators import enrich, export, features, ingest, lateness, store
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,19 @@ class Layout:
     def metrics(self) -> str:
         return self.path("metrics_log")
 
+    @property
+    def feature_messages(self) -> str:
+        """Published feature messages, by feature group and batch id."""
+        return self.path("feature_messages")
+
+    @property
+    def metric_messages(self) -> str:
+        return self.path("metric_messages")
+
+    @property
+    def hourly_lateness(self) -> str:
+        return self.path("hourly_lateness")
+
     @property
     def store_changes(self) -> str:
         return self.path("feature_store_changes")
@@ -100,7 +117,7 @@ def _file_system(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _ensure_folder(spark: SparkSession, folder: str) -> str:
+def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that a later query fills, so that readers can start before it."""
     files, path = _file_system(spark, folder)
     files.mkdirs(path)
@@ -204,7 +221,7 @@ def landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
     )
     return (
         spark.readStream.schema(schema)
-        .parquet(_ensure_folder(spark, layout.events))
+        .parquet(ensure_folder(spark, layout.events))
         .where(F.col("status") == "valid")
         .select(*EVENT_COLUMNS)
     )
@@ -239,6 +256,11 @@ ENRICHED_SCHEMA = (
 )
 
 
+def audited_events(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Audited, enriched events as a stream."""
+    return spark.readStream.schema(ENRICHED_SCHEMA).parquet(ensure_folder(spark, layout.enriched))
+
+
 def published_events(spark: SparkSession, layout: Layout) -> DataFrame:
     """Audited, enriched events as a stream, with the 30 s event-time watermark.
 
@@ -246,8 +268,7 @@ def published_events(spark: SparkSession, layout: Layout) -> DataFrame:
     advances the watermark, also one that a feature leaves out.
     """
     return (
-        spark.readStream.schema(ENRICHED_SCHEMA)
-        .parquet(_ensure_folder(spark, layout.enriched))
+        audited_events(spark, layout)
         .withWatermark("event_time", R.WATERMARK_DELAY)
         .observe("published_events", F.count(F.lit(1)).alias("events"))
     )
@@ -366,6 +387,40 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
     return _start(writer, trigger).start()
 
 
+# Share of late events in an arrival hour above which the hour raises an alert.
+LATE_SHARE_THRESHOLD = 0.07
+
+
+def start_lateness_alerts(
+    spark: SparkSession, layout: Layout, trigger: dict, threshold: float = LATE_SHARE_THRESHOLD
+) -> StreamingQuery:
+    """After each micro-batch, the arrival hours with too large a share of late events.
+
+    The state is one row per arrival hour.  Every batch writes all hours with a flag,
+    so an hour whose share falls back loses its alert.
+    """
+    session.prepare(spark)
+    hours = lateness.hourly_lateness(audited_events(spark, layout))
+    flagged = hours.withColumn("is_alert", F.col("late_share") > F.lit(threshold))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        _write_once(batch.coalesce(1), _batch_folder(layout.hourly_lateness, batch_id), layout)
+
+    writer = (
+        flagged.writeStream.outputMode("complete")
+        .foreachBatch(run)
+        .option("checkpointLocation", layout.checkpoint("lateness_alerts"))
+    )
+    return _start(writer, trigger).start()
+
+
+def read_lateness_alerts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The alerts after the last micro-batch."""
+    hours = spark.read.parquet(layout.hourly_lateness)
+    last = hours.agg(F.max("batch_id")).collect()[0][0]
+    return hours.where((F.col("batch_id") == F.lit(last)) & F.col("is_alert")).select(*lateness.HOURLY_COLUMNS)
+
+
 # ------------------------------------------------------------------ feature store
 
 
@@ -450,7 +505,46 @@ def final_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ broker publishing
+# ------------------------------------------------------------------ publishing messages
+
+SINK_SCHEMAS = {
+    "user": (
+        "user_id string, window_start timestamp, window_end timestamp, event_count bigint, click_count bigint, "
+        "click_rate double, avg_dwell_time double"
+    ),
+    "engagement": (
+        "content_id string, window_start timestamp, window_end timestamp, event_count bigint, view_count bigint, "
+        "like_share_count bigint, engagement_rate double"
+    ),
+    "affinity": "user_id string, window_start timestamp, window_end timestamp, category string, event_count bigint",
+}
+METRICS_SCHEMA = (
+    "wall_clock_time bigint, late_events_dropped bigint, current_watermark bigint, closing boolean, batch_id bigint"
+)
+MESSAGES_SCHEMA = "seq bigint, arrived_at timestamp, msg_key string, payload string, feature_group string, batch_id bigint"
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A broker topic that takes published messages (needs the Spark Kafka connector)."""
+
+    servers: str
+    name: str
+
+
+def _send(messages: DataFrame, folder: str, layout: Layout, topic: Topic | None) -> None:
+    """Send ordered messages to the topic or, without one, to a folder of their own."""
+    if topic is not None:
+        export.write_kafka_messages(messages, topic.servers, topic.name)
+        return
+    key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None).cast("string")
+    rows = messages.select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.current_timestamp().alias("arrived_at"),
+        key.alias("msg_key"),
+        F.col("msg_value").alias("payload"),
+    )
+    _write_once(rows, folder, layout)
 
 
 def _long_rows(group: str, rows: DataFrame) -> DataFrame:
@@ -464,26 +558,24 @@ def _long_rows(group: str, rows: DataFrame) -> DataFrame:
 
 
 def start_feature_publisher(
-    spark: SparkSession, layout: Layout, group: str, servers: str, topic: str, trigger: dict
+    spark: SparkSession, layout: Layout, group: str, trigger: dict, topic: Topic | None = None
 ) -> StreamingQuery:
     """Publish one feature group's closed windows as keyed JSON messages.
 
     ``group`` is ``user``, ``engagement`` or ``affinity``.  Reads the group's
-    exactly-once file sink as a stream and writes each micro-batch to a
-    compacted broker topic (needs the Spark Kafka connector), ordered by
-    window end within each key.  The broker write is at-least-once; the key
-    makes a replayed batch overwrite, not add.
+    exactly-once file sink as a stream and writes each micro-batch, ordered by window
+    end within each key, to a compacted topic or to the folder of feature messages.
+    A topic takes messages at least once; the key makes a replayed batch overwrite,
+    not add.
     """
-    from eventide.operators import export
-
     session.prepare(spark)
-    schema = spark.read.parquet(layout.feature_sink(group)).schema
-    rows = spark.readStream.schema(schema).parquet(layout.feature_sink(group))
+    rows = spark.readStream.schema(SINK_SCHEMAS[group]).parquet(ensure_folder(spark, layout.feature_sink(group)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         messages = export.encode_feature_messages(_long_rows(group, batch))
         ordered_messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", "computed_at")
-        export.write_kafka_messages(ordered_messages, servers, topic)
+        folder = _batch_folder(f"{layout.feature_messages}/feature_group={group}", batch_id)
+        _send(ordered_messages, folder, layout, topic)
 
     writer = rows.writeStream.foreachBatch(publish).option(
         "checkpointLocation", layout.checkpoint(f"publish_{group}")
@@ -491,6 +583,26 @@ def start_feature_publisher(
     return _start(writer, trigger).start()
 
 
+def start_metric_publisher(
+    spark: SparkSession, layout: Layout, trigger: dict, topic: Topic | None = None
+) -> StreamingQuery:
+    """Publish the audit's metric records as JSON messages, in the order they were taken."""
+    session.prepare(spark)
+    rows = spark.readStream.schema(METRICS_SCHEMA).parquet(ensure_folder(spark, layout.metrics))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        messages = export.encode_metric_messages(batch.orderBy("batch_id", "closing", "wall_clock_time"))
+        _send(messages, _batch_folder(layout.metric_messages, batch_id), layout, topic)
+
+    writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", layout.checkpoint("publish_metrics"))
+    return _start(writer, trigger).start()
+
+
+def published_feature_messages(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The folder of feature messages as a stream that the feature store takes."""
+    return spark.readStream.schema(MESSAGES_SCHEMA).parquet(ensure_folder(spark, layout.feature_messages))
+
+
 # ------------------------------------------------------------------ the whole job
 
 
@@ -508,18 +620,51 @@ def run_feature_job(
     with a processing-time trigger they run side by side and are returned.
     """
     trigger = trigger or {"availableNow": True}
-    steps = [
-        lambda: start_metadata_ingest(spark, raw_changelog, layout, trigger),
-        lambda: start_event_ingest(spark, raw_events, layout, trigger),
-        lambda: start_late_audit(spark, layout, trigger),
-        lambda: start_user_features(spark, layout, trigger),
-        lambda: start_content_engagement(spark, layout, trigger),
-        lambda: start_category_affinity(spark, layout, trigger),
+    return _run_steps(
+        [
+            lambda: start_metadata_ingest(spark, raw_changelog, layout, trigger),
+            lambda: start_event_ingest(spark, raw_events, layout, trigger),
+            lambda: start_late_audit(spark, layout, trigger),
+            lambda: start_user_features(spark, layout, trigger),
+            lambda: start_content_engagement(spark, layout, trigger),
+            lambda: start_category_affinity(spark, layout, trigger),
+        ],
+        trigger,
+    )
+
+
+def run_serving_job(
+    spark: SparkSession,
+    raw_events: DataFrame,
+    raw_changelog: DataFrame,
+    layout: Layout,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """The feature job, its publishers and the feature store that reads what they publish.
+
+    Triggers work as in :func:`run_feature_job`.
+    """
+    trigger = trigger or {"availableNow": True}
+    engine = run_feature_job(spark, raw_events, raw_changelog, layout, trigger)
+    publishers = [
+        lambda group=group: start_feature_publisher(spark, layout, group, trigger) for group in SINK_SCHEMAS
     ]
+    return engine + _run_steps(
+        [
+            *publishers,
+            lambda: start_metric_publisher(spark, layout, trigger),
+            lambda: start_feature_store(spark, published_feature_messages(spark, layout), layout, trigger),
+        ],
+        trigger,
+    )
+
+
+def _run_steps(steps: list, trigger: dict) -> list[StreamingQuery]:
+    """Start queries in order, each after the one before has drained if the trigger ends."""
     queries = []
     for step in steps:
-        q = step()
+        query = step()
         if trigger.get("availableNow"):
-            q.awaitTermination()
-        queries.append(q)
+            query.awaitTermination()
+        queries.append(query)
     return queries
