@@ -10,7 +10,7 @@ watermarked streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
@@ -40,22 +40,27 @@ AFFINITY_COLUMNS = ["user_id", "window_start", "window_end", "category", "event_
 FEATURE_LOG_COLUMNS = ["entity_id", "feature_name", "computed_at", "value_double", "value_map"]
 
 
-def user_hourly_counts(events: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+def _named(extra: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in extra.items()]
+
+
+def user_hourly_counts(events: DataFrame, window: str = R.USER_WINDOW, **extra: Column) -> DataFrame:
     """Per (user, window): event count, click count and the dwell sum.
 
     The dwell sum is a ``bigint`` so results never depend on partitioning;
     a null dwell adds nothing but the event still counts.  ``window`` is a
-    tumbling window length (one hour by default).
+    tumbling window length (one hour by default); ``extra`` adds aggregates by name.
     """
     w = F.window(F.col("event_time"), window)
     return events.groupBy("user_id", w.alias("window")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(R.is_click(F.col("event_type"))).alias("click_count"),
         F.coalesce(F.sum(F.col("dwell_time_ms").cast("bigint")), F.lit(0)).alias("dwell_sum"),
+        *_named(extra),
     )
 
 
-def user_features_from_counts(counts: DataFrame) -> DataFrame:
+def user_features_from_counts(counts: DataFrame, *extra: str) -> DataFrame:
     return counts.select(
         "user_id",
         F.col("window.start").alias("window_start"),
@@ -64,16 +69,17 @@ def user_features_from_counts(counts: DataFrame) -> DataFrame:
         "click_count",
         R.ratio_or_zero(F.col("click_count"), F.col("event_count")).alias("click_rate"),
         R.ratio_or_zero(F.col("dwell_sum"), F.col("event_count")).alias("avg_dwell_time"),
+        *extra,
     )
 
 
-def user_hourly_features(events: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+def user_hourly_features(events: DataFrame, window: str = R.USER_WINDOW, **extra: Column) -> DataFrame:
     """Click rate and average dwell per user and UTC hour (or ``window``).
 
     ``avg_dwell_time`` is the dwell sum over *all* events of the window, so
     dwell 500 and null give 250, not the 500 a plain ``avg`` would.
     """
-    return user_features_from_counts(user_hourly_counts(events, window))
+    return user_features_from_counts(user_hourly_counts(events, window, **extra), *extra)
 
 
 def sliding_pairs(
@@ -89,7 +95,7 @@ def sliding_pairs(
     )
 
 
-def engagement_from_pairs(pairs: DataFrame) -> DataFrame:
+def engagement_from_pairs(pairs: DataFrame, **extra: Column) -> DataFrame:
     """Aggregate (event, window) pairs into engagement rows."""
     et = F.col("event_type")
     agg = (
@@ -98,6 +104,7 @@ def engagement_from_pairs(pairs: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("event_count"),
             F.count_if(R.is_view(et)).alias("view_count"),
             F.count_if(R.is_like_or_share(et)).alias("like_share_count"),
+            *_named(extra),
         )
     )
     return agg.select(
@@ -108,6 +115,7 @@ def engagement_from_pairs(pairs: DataFrame) -> DataFrame:
         "view_count",
         "like_share_count",
         R.ratio_or_zero(F.col("like_share_count"), F.col("view_count")).alias("engagement_rate"),
+        *extra,
     )
 
 
@@ -123,11 +131,11 @@ def content_engagement(
     return engagement_from_pairs(sliding_pairs(events, window, slide))
 
 
-def category_affinity(enriched: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+def category_affinity(enriched: DataFrame, window: str = R.USER_WINDOW, **extra: Column) -> DataFrame:
     """Raw event count per user, UTC hour (or ``window``) and category (not normalised)."""
     w = F.window(F.col("event_time"), window)
     agg = enriched.groupBy("user_id", w.alias("window"), "category").agg(
-        F.count(F.lit(1)).alias("event_count")
+        F.count(F.lit(1)).alias("event_count"), *_named(extra)
     )
     return agg.select(
         "user_id",
@@ -135,6 +143,7 @@ def category_affinity(enriched: DataFrame, window: str = R.USER_WINDOW) -> DataF
         F.col("window.end").alias("window_end"),
         "category",
         "event_count",
+        *extra,
     )
 
 

@@ -12,7 +12,7 @@ arrival order, so results do not depend on micro-batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
@@ -76,6 +76,18 @@ def kept_in_hour(audited: DataFrame) -> DataFrame:
     return with_hour_drop_flag(audited).where(~F.col("dropped_from_hour"))
 
 
+def accepted_after_close(rows: DataFrame, window_end: Column, allowed_seconds: int) -> DataFrame:
+    """Rows that a window still takes when it stays open to late events for a while.
+
+    ``window_end`` is the end of each row's window.  Adds ``after_close``: the window
+    had closed when the event arrived.
+    """
+    last_end = window_end + F.expr(f"INTERVAL {allowed_seconds} SECONDS")
+    return rows.where(~R.closed_by(last_end, F.col("watermark"))).withColumn(
+        "after_close", R.closed_by(window_end, F.col("watermark"))
+    )
+
+
 def audited_pairs(audited: DataFrame) -> DataFrame:
     """(event, sliding window) pairs with a flag for pairs the window dropped."""
     pairs = features.sliding_pairs(audited)

@@ -20,6 +20,8 @@ Queries, each with its own checkpoint below one output root:
   window -> 30 s event-time watermark -> windowed aggregates in append mode,
   each closed window written once.  Because drops follow the per-event
   watermark of the audit, the features do not depend on micro-batch sizes.
+* ``revise_*``: the published events -> the same aggregates, open for an allowed lateness
+  longer, in update mode -> closed windows that took in late events, revised.
 * ``lateness_alerts``: the published events -> late share per arrival hour, written
   whole after every micro-batch.
 * ``publish_*``: closed windows and metric records -> JSON messages, in a folder of
@@ -77,6 +79,10 @@ class Layout:
     def feature_sink(self, group: str) -> str:
         return self.path("feature_log", group)
 
+    def revisions(self, group: str) -> str:
+        """Revised rows of closed windows, one folder per batch id."""
+        return self.path("feature_revisions", group)
+
     @property
     def audit(self) -> str:
         return self.path("late_audit")
@@ -107,6 +113,15 @@ class Layout:
         return self.path("feature_store_changes")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Session settings of every job; windows and keys are kept off the heap."""
+    session.prepare(spark)
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def _start(writer, trigger: dict):
     return writer.trigger(**trigger)
 
@@ -195,7 +210,7 @@ def start_event_ingest(
     spark: SparkSession, raw_events: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Land validated events and quarantine the rest, each message once."""
-    session.prepare(spark)
+    _prepare(spark)
     return _land(raw_events, ingest.event_outcomes, layout.events, layout, "event_ingest", trigger, ("status",))
 
 
@@ -203,7 +218,7 @@ def start_metadata_ingest(
     spark: SparkSession, raw_changelog: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Append valid metadata records to the history, each message once."""
-    session.prepare(spark)
+    _prepare(spark)
     return _land(
         raw_changelog, ingest.decode_metadata_fields, layout.metadata_history, layout, "metadata_ingest", trigger
     )
@@ -261,22 +276,22 @@ def audited_events(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.readStream.schema(ENRICHED_SCHEMA).parquet(ensure_folder(spark, layout.enriched))
 
 
-def published_events(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Audited, enriched events as a stream, with the 30 s event-time watermark.
+def published_events(spark: SparkSession, layout: Layout, delay: str = R.WATERMARK_DELAY) -> DataFrame:
+    """Audited, enriched events as a stream, with an event-time watermark 30 s behind.
 
     The count behind the watermark keeps later filters behind it too: every event
     advances the watermark, also one that a feature leaves out.
     """
     return (
         audited_events(spark, layout)
-        .withWatermark("event_time", R.WATERMARK_DELAY)
+        .withWatermark("event_time", delay)
         .observe("published_events", F.count(F.lit(1)).alias("events"))
     )
 
 
 def start_user_features(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Click rate and average dwell per user and hour, each closed window once."""
-    session.prepare(spark)
+    _prepare(spark)
     kept = lateness.kept_in_hour(published_events(spark, layout))
     rows = features.user_hourly_features(kept).select(*features.USER_FEATURE_COLUMNS)
     writer = (
@@ -289,7 +304,7 @@ def start_user_features(spark: SparkSession, layout: Layout, trigger: dict) -> S
 
 def start_content_engagement(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Engagement per content item and sliding window, each closed window once."""
-    session.prepare(spark)
+    _prepare(spark)
     pairs = lateness.audited_pairs(published_events(spark, layout)).where(~F.col("pair_dropped"))
     rows = features.engagement_from_pairs(pairs).select(*features.ENGAGEMENT_COLUMNS)
     writer = (
@@ -302,7 +317,7 @@ def start_content_engagement(spark: SparkSession, layout: Layout, trigger: dict)
 
 def start_category_affinity(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Hourly category counts per user from the published enriched events."""
-    session.prepare(spark)
+    _prepare(spark)
     kept = lateness.kept_in_hour(published_events(spark, layout))
     rows = features.category_affinity(kept).select(*features.AFFINITY_COLUMNS)
     writer = (
@@ -313,6 +328,78 @@ def start_category_affinity(spark: SparkSession, layout: Layout, trigger: dict)
     return _start(writer, trigger).start(layout.feature_sink("affinity"))
 
 
+# ------------------------------------------------------------------ revisions of closed windows
+
+ALLOWED_LATENESS_SECONDS = 3600
+SINK_KEYS = {
+    "user": ["user_id", "window_end"],
+    "engagement": ["content_id", "window_end"],
+    "affinity": ["user_id", "window_end", "category"],
+}
+
+
+def _revisable_rows(events: DataFrame, group: str, allowed_seconds: int) -> DataFrame:
+    """A feature group's aggregate over all accepted events, with how many came after the close."""
+    late = F.count_if("after_close")
+    if group == "engagement":
+        pairs = features.sliding_pairs(events)
+        accepted = lateness.accepted_after_close(pairs, F.col("window.end"), allowed_seconds)
+        return features.engagement_from_pairs(accepted, late_events=late)
+    hours = lateness.with_hour_drop_flag(events)
+    accepted = lateness.accepted_after_close(hours, F.col("hour_end"), allowed_seconds)
+    aggregate = features.user_hourly_features if group == "user" else features.category_affinity
+    return aggregate(accepted, late_events=late)
+
+
+def start_revisions(
+    spark: SparkSession,
+    layout: Layout,
+    group: str,
+    trigger: dict,
+    allowed_seconds: int = ALLOWED_LATENESS_SECONDS,
+) -> StreamingQuery:
+    """Revise one feature group's closed windows when late events still count.
+
+    ``group`` is ``user``, ``engagement`` or ``affinity``.  A window's state is kept for
+    ``allowed_seconds`` after it closes.  Each micro-batch writes the whole new row of
+    every closed window that it added events to.
+    """
+    _prepare(spark)
+    delay = f"{R.WATERMARK_OFFSET_MS // 1000 + allowed_seconds} seconds"
+    rows = _revisable_rows(published_events(spark, layout, delay), group, allowed_seconds)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        revised = batch.where("late_events > 0").drop("late_events")
+        _write_once(revised, _batch_folder(layout.revisions(group), batch_id), layout)
+
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(run)
+        .option("checkpointLocation", layout.checkpoint(f"revise_{group}"))
+    )
+    return _start(writer, trigger).start()
+
+
+def read_revised(spark: SparkSession, layout: Layout, group: str) -> DataFrame:
+    """One feature group's closed windows, each as last revised."""
+    schema = SINK_SCHEMAS[group]
+    closed = spark.read.schema(schema).parquet(layout.feature_sink(group)).withColumn("batch_id", F.lit(-1))
+    revised = spark.read.schema(f"{schema}, batch_id bigint").parquet(layout.revisions(group))
+    columns = [name for name in closed.columns if name != "batch_id"]
+    return (
+        closed.unionByName(revised)
+        .groupBy(*SINK_KEYS[group])
+        .agg(F.max_by(F.struct(*columns), "batch_id").alias("last"))
+        .select("last.*")
+    )
+
+
+def read_revised_feature_log(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The feature log with every closed window as last revised."""
+    groups = [read_revised(spark, layout, group) for group in SINK_KEYS]
+    return features.feature_log(*groups).select(*features.FEATURE_LOG_COLUMNS)
+
+
 # ------------------------------------------------------------------ late audit and metrics
 
 
@@ -378,7 +465,7 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
     (last event per 2 s of arrival, then a closing record with the
     post-batch watermark) go to the metrics log.
     """
-    session.prepare(spark)
+    _prepare(spark)
     writer = (
         landed_events(spark, layout)
         .writeStream.foreachBatch(_audit_batch(layout))
@@ -399,7 +486,7 @@ def start_lateness_alerts(
     The state is one row per arrival hour.  Every batch writes all hours with a flag,
     so an hour whose share falls back loses its alert.
     """
-    session.prepare(spark)
+    _prepare(spark)
     hours = lateness.hourly_lateness(audited_events(spark, layout))
     flagged = hours.withColumn("is_alert", F.col("late_share") > F.lit(threshold))
 
@@ -440,7 +527,7 @@ def start_feature_store(
     mode: the state store holds the current winner of every key, and each
     micro-batch appends only the keys it changed to the change log.
     """
-    session.prepare(spark)
+    _prepare(spark)
     # Copies of a record are equal, so they can't change which one wins.
     decoded = ingest.feature_record_fields(raw_records.select("seq", "arrived_at", "payload"))
     current = store.latest_store(decoded)
@@ -568,7 +655,7 @@ def start_feature_publisher(
     A topic takes messages at least once; the key makes a replayed batch overwrite,
     not add.
     """
-    session.prepare(spark)
+    _prepare(spark)
     rows = spark.readStream.schema(SINK_SCHEMAS[group]).parquet(ensure_folder(spark, layout.feature_sink(group)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -587,7 +674,7 @@ def start_metric_publisher(
     spark: SparkSession, layout: Layout, trigger: dict, topic: Topic | None = None
 ) -> StreamingQuery:
     """Publish the audit's metric records as JSON messages, in the order they were taken."""
-    session.prepare(spark)
+    _prepare(spark)
     rows = spark.readStream.schema(METRICS_SCHEMA).parquet(ensure_folder(spark, layout.metrics))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -633,6 +720,29 @@ def run_feature_job(
     )
 
 
+def run_revising_job(
+    spark: SparkSession,
+    raw_events: DataFrame,
+    raw_changelog: DataFrame,
+    layout: Layout,
+    trigger: dict | None = None,
+    allowed_seconds: int = ALLOWED_LATENESS_SECONDS,
+) -> list[StreamingQuery]:
+    """The feature job with closed windows revised for late events.
+
+    Triggers work as in :func:`run_feature_job`.
+    """
+    trigger = trigger or {"availableNow": True}
+    engine = run_feature_job(spark, raw_events, raw_changelog, layout, trigger)
+    return engine + _run_steps(
+        [
+            lambda group=group: start_revisions(spark, layout, group, trigger, allowed_seconds)
+            for group in SINK_KEYS
+        ],
+        trigger,
+    )
+
+
 def run_serving_job(
     spark: SparkSession,
     raw_events: DataFrame,
