@@ -142,7 +142,8 @@ def matches(text: Column, rule: Rule) -> Column:
     """Spans of the rule's matches as an array of (start, end, kind), in code points.
 
     Splitting at the expression gives the text between matches, so the running
-    length of gaps and matches gives every match its place.
+    length of gaps and matches gives every match its place.  Spans are gathered in
+    stretches of about the square root of their number, as each addition copies its array.
     """
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
@@ -151,29 +152,32 @@ def matches(text: Column, rule: Rule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("tested"),
     )
     empty = F.lit([]).cast("array<struct<start:int,end:int,kind:string>>")
-    return F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda seen, piece: F.struct(
-            (seen["at"] + piece["gap"] + F.coalesce(piece["length"], F.lit(0))).alias("at"),
-            F.when(
-                piece["tested"] >= rule.min_length,
-                F.concat(
-                    seen["spans"],
-                    F.array(
-                        F.struct(
-                            (seen["at"] + piece["gap"]).alias("start"),
-                            (seen["at"] + piece["gap"] + piece["length"]).alias("end"),
-                            F.lit(rule.kind).alias("kind"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(seen["spans"])
-            .alias("spans"),
-        ),
-        lambda seen: seen["spans"],
-    )
+
+    def state(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    def add(seen: Column, piece: Column) -> Column:
+        start = seen["at"] + piece["gap"]
+        end = start + F.coalesce(piece["length"], F.lit(0))
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        counts = piece["tested"] >= rule.min_length
+        return state(end, F.when(counts, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]))
+
+    def add_stretch(seen: Column, stretch: Column) -> Column:
+        return F.aggregate(
+            stretch,
+            state(seen["at"], empty),
+            add,
+            lambda found: state(found["at"], F.concat(seen["spans"], found["spans"])),
+        )
+
+    def spans(pieces: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        stretches = F.transform(F.sequence(F.lit(1), F.size(pieces), length), lambda i: F.slice(pieces, i, length))
+        return F.aggregate(stretches, state(F.lit(0), empty), add_stretch, lambda seen: seen["spans"])
+
+    # Inside a lambda the pieces are a value, not an expression to repeat.
+    return F.transform(F.array(pieces), spans)[0]
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_RULES) -> DataFrame:

@@ -185,6 +185,13 @@ def test_secrets_match_a_plain_search(documents):
     assert secret_scan.find_secrets(table.limit(0)).count() == 0
 
 
+def test_a_text_with_very_many_secrets(documents):
+    """All credentials here are invented."""
+    text = " ".join(f"token={i:016x} é" for i in range(150_000))
+    found = secret_scan.find_secrets(documents([(1, text)]), secret_scan.BASE_RULES)
+    assert found.select(secret_scan.spans_text(secret_scan.BASE_RULES)).first()[0] == plain_spans(text)
+
+
 def test_trigram_queries_hold_only_mandatory_text():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [{"aki", "kia"}]
     assert secret_scan.trigram_query("[0-9a-f]{16,}") == []
