@@ -235,6 +235,15 @@ def test_backoff_scores_match_plain_counts(documents):
     assert language_model.score_documents(documents([(1, None)]).limit(0)).count() == 0
 
 
+def test_rare_words_count_for_themselves(documents):
+    # Over a million words, so that each word seen once is less than a millionth of them.
+    texts = [" ".join(["the same words"] * 20_000)] * 20 + [" ".join(f"made{i}up" for i in range(100)), "the same words"]
+    total = 1_200_103
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(documents(list(enumerate(texts)))).collect()}
+    assert got[20] == pytest.approx(math.log10(0.4 / total))
+    assert got[21] > -1
+
+
 def test_quality_on_held_out_labels(spark, sf_medium, odd):
     documents = spark.read.parquet(os.path.join(sf_medium, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf_medium, "labels.parquet"))
