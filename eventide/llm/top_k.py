@@ -55,8 +55,8 @@ def best_in_shard(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
     scores, found = np.full((len(queries), k), lowest), np.full((len(queries), k), -1, np.int64)
     for start in range(0, len(vectors), STEP):
         some = slice(start, start + STEP)
-        # Rounding errors stay far below this slack.
-        needed = scores[:, -1] * (1 - 1e-9 * np.sign(scores[:, -1])) - 1e-3
+        # Rounding errors stay far below this slack, also when a few vectors are very long.
+        needed = scores[:, -1] * (1 - 1e-9 * np.sign(scores[:, -1])) - 1e-3 - 1e-12 * query_length * length[start]
         open_queries = np.flatnonzero(query_length * length[start] >= needed)
         if not len(open_queries):
             break
@@ -69,7 +69,8 @@ def best_in_shard(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
         own = query_ids[hit, None] == ids[column]
         all_scores = np.hstack([scores[hit], np.where(own, lowest, product)])
         all_ids = np.hstack([found[hit], np.where(own, -1, ids[column])])
-        best = np.lexsort((all_ids, -all_scores.astype(exact)), axis=1)[:, :k]
+        # ~x reverses the order of all integers; -x would leave the smallest one first.
+        best = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]
         scores[hit], found[hit] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
     return scores, found
 

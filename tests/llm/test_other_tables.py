@@ -50,6 +50,17 @@ def test_top_k_matches_all_products(spark):
     assert top_k.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_beside_a_very_large_vector():
+    draw = np.random.default_rng(6)
+    vectors = draw.integers(-3000, 3000, (3000, 64))
+    vectors[7, 3] = 2**38
+    ids = np.arange(len(vectors))
+    scores, found = top_k.best_in_shard(vectors, ids, vectors[:20], ids[:20], 10)
+    for query in range(20):
+        best = sorted((-int(vectors[query] @ v), i) for i, v in enumerate(vectors) if i != query)[:10]
+        assert list(zip((-scores[query]).tolist(), found[query].tolist(), strict=True)) == best
+
+
 def test_roles_come_back_without_some_markers(spark):
     names = {"user": "User: ", "assistant": "[AI] ", "system": "System: "}
     def talk(number, bare):
