@@ -80,3 +80,15 @@ def test_roles_come_back_without_some_markers(spark):
     turns = transcripts.parse_transcripts(lines, model).where("conv_id = 100 and turn = 0").collect()
     assert turns[0]["rendered"] == "<|im_start|>user\nHow do I do this?<|im_end|>\n"
     assert transcripts.parse_transcripts(lines.limit(0), model).count() == 0
+
+
+def test_long_turns_and_quoted_markers(spark, monkeypatch):
+    # Made-up chat turns; an answer quotes lines that look like markers.
+    answer = ["[AI] Look:", "Answer: 42", "A) Paris", *["x = 1"] * 37]
+    talk = [("user", i == 0, t) for i, t in enumerate(["User: Why?", "Tell me."])] + [("assistant", i == 0, t) for i, t in enumerate(answer)]
+    rows = [(1, n, *line) for n, line in enumerate(talk * 4)]
+    lines = spark.createDataFrame(rows + [(None, *r[1:]) for r in rows], "conv_id long, line_no long, role string, begins boolean, text string")
+    model = transcripts.train(lines.where("conv_id = 1"))
+    whole = sorted(map(tuple, transcripts.parse_lines(lines, model).collect()), key=str)
+    monkeypatch.setattr(transcripts, "STRETCH_LINES", 7)
+    assert sorted(map(tuple, transcripts.parse_lines(lines, model).collect()), key=str) == whole
