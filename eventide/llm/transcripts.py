@@ -180,7 +180,8 @@ def parse_lines(lines: DataFrame, model: RoleModel) -> DataFrame:
 
     ``lines`` has ``conv_id``, ``line_no`` counting up from 0, and ``text``; a
     null text is an empty line.  Lines without a number have no place in a
-    transcript and are left out; lines that share one follow each other.
+    transcript and are left out; lines that share one follow each other.  Only a
+    line that begins a turn loses its marker, and only one that names the turn's role.
     """
     session.ship_package(lines.sparkSession)
     session.checkpoint_dir(lines.sparkSession)
@@ -203,17 +204,19 @@ def parse_lines(lines: DataFrame, model: RoleModel) -> DataFrame:
         turn = np.where(opened < 0, known["open_turn"] or 0, number[opened])
         role = pa.array(np.array(ROLES)[states // 2])
         return pa.table(
-            [stretch["conv_id"], stretch["line_no"], pa.array(turn), role, stretch["text"]],
-            names=["conv_id", "line_no", "turn", "role", "text"],
+            [stretch["conv_id"], stretch["line_no"], pa.array(turn), role, stretch["text"], pa.array(begins)],
+            names=["conv_id", "line_no", "turn", "role", "text", "begins"],
         )
 
     kind = lines.schema["conv_id"].dataType.simpleString()
     decoded = (
         rows.groupBy("conv_id", "stretch")
         .cogroup(stretch_borders(rows, model).groupBy("conv_id", "stretch"))
-        .applyInArrow(decode, f"conv_id {kind}, line_no long, turn long, role string, text string")
+        .applyInArrow(decode, f"conv_id {kind}, line_no long, turn long, role string, text string, begins boolean")
     )
-    bare = F.regexp_replace("text", marker("|".join(SPEAKERS.values())), "")
+    bare = F.col("text")
+    for role in ROLES:
+        bare = F.when(F.col("begins") & (F.col("role") == role), F.regexp_replace("text", marker(SPEAKERS[role]), "")).otherwise(bare)
     return decoded.select("conv_id", "line_no", "turn", "role", bare.alias("text"))
 
 

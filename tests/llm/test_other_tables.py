@@ -92,3 +92,8 @@ def test_long_turns_and_quoted_markers(spark, monkeypatch):
     whole = sorted(map(tuple, transcripts.parse_lines(lines, model).collect()), key=str)
     monkeypatch.setattr(transcripts, "STRETCH_LINES", 7)
     assert sorted(map(tuple, transcripts.parse_lines(lines, model).collect()), key=str) == whole
+    turns = {r["turn"]: (r["role"], r["text"]) for r in transcripts.parse_transcripts(lines.where("conv_id = 1"), model).collect()}
+    expected = {}
+    for start in range(0, len(rows), len(talk)):
+        expected |= {start: ("user", "Why?\nTell me."), start + 2: ("assistant", "\n".join(["Look:", *answer[1:]]))}
+    assert turns == expected
