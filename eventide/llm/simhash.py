@@ -217,6 +217,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = small.unionByName(lowest.withColumnRenamed("low", "root")).distinct().checkpoint()
 
 
+def group_roots(hashed: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Every distinct fingerprint with its group's root and ``first``, an aggregate over its rows."""
+    distinct = hashed.groupBy("fingerprint").agg(first.alias("first")).checkpoint()
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """doc_id, fingerprint and component_id (the group's smallest doc_id) of every document.
 
@@ -227,26 +236,32 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int, max_bits: in
     session.ship_package(spark)
     session.checkpoint_dir(spark)
     hashed = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = group_roots(hashed, F.min("doc_id"), max_bits)
+    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = rooted.join(groups, "root").select("fingerprint", "component_id").checkpoint()
     return hashed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, all columns unchanged.
+    """One document of each near-duplicate group, all columns unchanged.
 
-    Of rows repeated under that doc_id, and of a group without any doc_id, one row stays.
+    It is the one with the smallest doc_id; a document without an id stays only if
+    its whole group has none.  Ids may repeat: a row is told by its id and text.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
+    session.ship_package(documents.sparkSession)
+    session.checkpoint_dir(documents.sparkSession)
+    text_hash = F.xxhash64("text")
+    hashed = documents.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    kept = (
+        group_roots(hashed, first, max_bits)
+        .groupBy("root")
+        .agg(F.min("first").alias("first"))
+        .select("root", F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    )
+    rows = documents.select("doc_id", text_hash.alias("text_hash"), F.struct("*").alias("document"))
     return (
-        rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")))
-        .dropDuplicates(["kept_id"])
+        rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")))
+        .dropDuplicates(["root"])
         .select("document.*")
     )

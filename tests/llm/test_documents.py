@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -132,9 +133,17 @@ def test_near_duplicates_of_odd_rows(odd):
     kept = simhash.one_per_group(odd, 3, 3)
     assert kept.columns == odd.columns
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 4, 5]
+    assert [r["text"] for r in kept.where("doc_id is null").collect()] == ["one"]
     assert simhash.near_duplicate_groups(odd.limit(0), 3, 3).count() == 0
 
 
+def test_each_group_keeps_a_row_whatever_its_ids(documents):
+    texts = ["one", "Two  words", "three of them", "now four words here"]
+    rows = [(None, t) for t in texts[:2] * 2] + [(3, t) for t in texts[2:] * 2] + [(None, texts[2]), (9, texts[3])]
+    kept = simhash.one_per_group(documents(rows), 3, 3).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, texts[1]), (0, texts[0]), (3, texts[3]), (3, texts[2])]
+
+
 def test_passages_match_a_plain_search(spark, documents):
     items = [(1, prose(25)), (2, prose(12)), (3, "Short, ITEM!"), (4, None), (5, ""), (6, " ".join(["ha"] * 30))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
