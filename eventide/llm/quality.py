@@ -21,6 +21,8 @@ from eventide.llm.sampling import hash_sample
 
 # The score at which a document is still kept.
 KEEP_FROM = 0.3
+# Steps of the score histogram from which the threshold is chosen.
+HISTOGRAM_STEPS = 10_000
 
 _KINDS = np.full(256, 4)
 _KINDS[list(b"abcdefghijklmnopqrstuvwxyz") + list(range(128, 256))] = 0
@@ -58,6 +60,11 @@ def feature_column(text: Column) -> Column:
     return F.pandas_udf(features, "array<double>")(text)
 
 
+def raw_score(values: Column, weights: tuple[float, ...]) -> Column:
+    products = F.zip_with(values, F.lit(list(weights)), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights per feature and the raw score at the chosen quantile."""
@@ -67,10 +74,8 @@ class QualityModel:
 
     def score(self, values: Column) -> Column:
         """Score from 0 to 1; exactly ``KEEP_FROM`` at the threshold."""
-        products = F.zip_with(values, F.lit(list(self.weights)), lambda x, w: x * w)
-        raw = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
         shift = math.log(KEEP_FROM / (1 - KEEP_FROM)) - self.threshold
-        return 1 / (1 + F.exp(-(raw + F.lit(shift))))
+        return 1 / (1 + F.exp(-(raw_score(values, self.weights) + F.lit(shift))))
 
 
 def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
@@ -89,25 +94,31 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, penalty:
     return weights / spread
 
 
-def quantile_threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The quantile of all scores that errs least, both labels weighing the same."""
-    levels = np.unique(np.quantile(np.concatenate([good, bad]), np.linspace(0, 1, 2001)))
-    missed = np.searchsorted(np.sort(good), levels, "left") / len(good)
-    passed = 1 - np.searchsorted(np.sort(bad), levels, "left") / len(bad)
-    errors = missed + passed
-    best = levels[errors <= errors.min() + 1e-12]
+def quantile_threshold(scored: DataFrame, low: float, high: float) -> float:
+    """The quantile of all scores that errs least, both labels weighing the same.
+
+    ``scored`` has ``quality`` and ``raw``.  Scores are counted in equal steps from
+    ``low`` to ``high``; those outside count with the first or last step.
+    """
+    width = (high - low) / HISTOGRAM_STEPS or 1.0
+    step = F.least(F.greatest(F.floor((F.col("raw") - low) / width), F.lit(0)), F.lit(HISTOGRAM_STEPS)).cast("int")
+    counts = np.zeros((2, HISTOGRAM_STEPS + 1))
+    for row in scored.groupBy("quality", step.alias("step")).count().collect():
+        counts[row["quality"], row["step"]] = row["count"]
+    # Shares of either label below each step.
+    bad, good = np.cumsum(counts, axis=1) - counts
+    errors = good / counts[1].sum() + 1 - bad / counts[0].sum()
+    best = np.flatnonzero(errors <= errors.min() + 1e-12)
     # Between the last rejected and the first kept score there is room; stay in the middle.
-    below = np.concatenate([good, bad])
-    below = below[below < best[0]]
-    return float((best[-1] + (below.max() if len(below) else best[0])) / 2)
+    return float(low + width * (best[0] + best[-1]) / 2)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> QualityModel:
-    """Fit on at most ``sample_size`` labelled documents of either label.
+    """Fit on at most ``sample_size`` labelled documents of either label; choose the threshold on all of them.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  The sample is
-    the same on every run; only its features reach the driver.  Without both
-    labels there is nothing to rank and every document is kept.
+    the same on every run; only its features and a score histogram reach the
+    driver.  Without both labels there is nothing to rank and every document is kept.
     """
     session.ship_package(documents.sparkSession)
     usable = labels.where("doc_id is not null").select(F.col("doc_id").alias("labelled_id"), "quality")
@@ -124,7 +135,13 @@ def train(documents: DataFrame, labels: DataFrame, sample_size: int = 10_000) ->
     if not len(good) or not len(bad):
         return QualityModel((0.0,) * len(text_features("")), -1.0)
     weights = fit_pairs(good, bad)
-    return QualityModel(tuple(weights.tolist()), quantile_threshold(good @ weights, bad @ weights))
+    weights, sampled = tuple(weights.tolist()), np.concatenate([good, bad]) @ weights
+    scored = (
+        documents.select("doc_id", raw_score(feature_column(F.col("text")), weights).alias("raw"))
+        .join(usable.where(F.col("quality").isin(0, 1)), F.col("doc_id") == F.col("labelled_id"))
+        .select("quality", "raw")
+    )
+    return QualityModel(weights, quantile_threshold(scored, float(sampled.min()), float(sampled.max())))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:

@@ -264,3 +264,13 @@ def test_quality_on_held_out_labels(spark, sf_medium, odd):
     assert quality.keep_good(odd, model).columns == odd.columns
     unlabelled = quality.train(odd, labels.limit(0))
     assert quality.keep_good(odd, unlabelled).count() == len(ODD)
+
+
+def test_quality_threshold_is_chosen_on_all_labels(spark, documents):
+    # Made-up texts whose labels overlap in length.
+    texts = [prose(PICK.randint(20, 80) if i % 2 else PICK.randint(1, 50)) for i in range(2000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)], "doc_id long, quality int")
+    model = quality.train(documents(list(enumerate(texts))), labels, sample_size=15)
+    raw = np.array([np.dot(quality.text_features(t), model.weights) for t in texts])
+    errors = lambda level: (raw[1::2] < level).mean() + (raw[::2] >= level).mean()
+    assert errors(model.threshold) <= min(errors(level) for level in raw if raw.min() < level) + 0.005
