@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.llm import (
+    alignment,
+    byte_bpe,
     decontamination,
     language_model,
     mixing,
@@ -39,8 +41,8 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return session.prepare(spark).read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,3 +119,25 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is under a bigram model of all documents."""
     return language_model.score_documents(table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens by two tokenizers: the groups they share and how usual their links are."""
+    aligned = alignment.align_documents(
+        table(spark, base_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
+    )
+    groups = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    scored = alignment.link_scores(spark, aligned.withColumn("groups_sha256", groups).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded by a byte-level vocabulary for many languages and decoded again, as digests."""
+    codec = byte_bpe.ByteBPE(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ids = F.col("token_ids")
+    return codec.encode_documents(table(spark, base_dir, "documents")).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+    )

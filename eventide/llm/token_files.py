@@ -8,10 +8,9 @@ integers, which ORC run-length encodes; row indexes and a Bloom filter on
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -19,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from eventide import session
+from eventide.llm import pieces
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -31,85 +32,34 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
-# Encoded pieces of text that a worker remembers, and the longest of them.
+# Encoded pieces of text that a worker remembers.
 REMEMBERED_PIECES = 400_000
-REMEMBERED_LENGTH = 64
-# Bytes of text that are cut and encoded at a time.
-PART_BYTES = 4_000_000
 
-# White space of any kind, a space, and again white space or the end.
-_WIDE_GAP = r"[\p{Z}\p{C}] (?:[\p{Z}\p{C}]|$)"
 
-# Punctuation after a letter begins a new token, unless it is an apostrophe.
-_WORD_END = r"(\p{L})([.,;:!?)*#%&$]+)"
-
-
-class Encoder:
-    """Encodes texts with a byte-level tokenizer that never merges across a word's leading space.
-
-    Such a tokenizer begins a new token at every space, but for spaces inside
-    wider gaps, and where a word ends.  Texts are cut there and only distinct
-    pieces are encoded; the few texts with wider gaps are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def ids_of(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece as 32-bit integers, from memory where seen before."""
-        new = [piece for piece in pieces if piece not in self.known]
-        fresh = {}
-        for some in batched(new, 10_000):
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            fresh.update((piece, array("i", one.ids).tobytes()) for piece, one in zip(some, encoded, strict=True))
-        found = [fresh.get(piece) or self.known.get(piece, b"") for piece in pieces]
-        if len(self.known) + len(fresh) > REMEMBERED_PIECES:
-            # Start anew with the pieces at hand, which hold the frequent ones.
-            self.known, fresh = {}, dict(zip(pieces, found, strict=True))
-        self.known.update((piece, ids) for piece, ids in fresh.items() if len(piece) <= REMEMBERED_LENGTH)
-        return found
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        """The ids of each text, closed by ``end_id``."""
-        texts = pc.fill_null(texts, "")
-        private = map(chr, range(0xE000, 0xF900))
-        mark, end = islice((m for m in private if not pc.any(pc.match_substring(texts, m)).as_py()), 2)
-        spaced = pc.replace_substring(texts, " ", mark + " ")
-        worded = pc.replace_substring_regex(spaced, _WORD_END, rf"\1{mark}\2")
-        cut = pc.if_else(pc.match_substring_regex(texts, _WIDE_GAP), texts, worded)
-        pieces = pc.split_pattern(pc.binary_join_element_wise(cut, end, mark), mark)
-        coded = pieces.flatten().dictionary_encode()
-        ids = self.ids_of(coded.dictionary.to_pylist())
-        if ids:
-            ids[pc.index(coded.dictionary, end).as_py()] = array("i", [end_id]).tobytes()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        by_piece = pa.ListArray.from_arrays(
-            pa.array(np.r_[0, lengths.cumsum()], pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))
-        )
-        places = coded.indices
-        ends = np.r_[0, lengths[places.to_numpy()].cumsum()]
-        offsets = ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), by_piece.take(places).flatten())
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> pieces.Memory:
+    """Ids of pieces by a byte-level tokenizer, which begins a new token wherever texts are cut."""
+    tokenizer = Tokenizer.from_str(definition)
 
+    def encode(new: list[str]) -> pa.Array:
+        encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(new, 10_000))
+        return pieces.id_lists([one.ids for some in encoded for one in some])
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+    return pieces.Memory(encode, REMEMBERED_PIECES)
 
 
-def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``PART_BYTES`` of text, of one row at least."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff(sizes.cumsum() // PART_BYTES)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
-        yield batch.slice(start, end - start)
+def _closed(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    """Each list with ``end_id`` after its last id."""
+    ends = ids.offsets.to_numpy().astype(np.int64)
+    values = np.insert(ids.flatten().to_numpy(), ends[1:], end_id)
+    return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(values))
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """doc_id and token_ids of every document, each closed by ``end_id``.
+    """token_ids of every document, closed by ``end_id``, beside its other columns.
 
-    A null text counts as empty: its only id is ``end_id``.
+    A null or empty text has ``end_id`` alone.  Repeated rows are encoded each for itself, and an
+    empty table gives an empty one.
     """
     spark = documents.sparkSession
     session.ship_package(spark)
@@ -118,23 +68,28 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 0)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for part in (part for batch in batches for part in _in_parts(batch)):
-            tokens = encoder.encode(part.column("text"), end_id)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["doc_id", "token_ids"])
+        for part in (part for batch in batches for part in pieces.in_parts(batch)):
+            words = pieces.cut(pc.fill_null(part.column("text"), ""), at_punctuation=True)
+            tokens = _closed(words.join(encoder(words.distinct)), end_id)
+            yield part.drop_columns("text").append_column("token_ids", tokens)
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
+    schema = T.StructType([f for f in documents.schema if f.name != "text"]).add("token_ids", "array<int>")
+    return documents.mapInArrow(encode, schema)
 
 
 def write_token_table(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
-    """Encode all documents and write them below ``path`` in ascending doc_id order, null first."""
-    in_order = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    """Encode all documents and write them below ``path`` in ascending doc_id order, null first.
+
+    Rows that share an id lie in the order of ``text_hash``, which is stored with them.
+    """
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    in_order = hashed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text_hash")
     encode_documents(in_order, tokenizer_file, end_id).write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id and token_ids; filters on doc_id skip files, stripes and row groups."""
-    return spark.read.schema("doc_id long, token_ids array<int>").orc(path)
+    """doc_id, text_hash and token_ids; filters on doc_id skip files, stripes and row groups."""
+    return spark.read.schema("doc_id long, text_hash long, token_ids array<int>").orc(path)
 
 
 def token_checksum(token_ids: pd.Series) -> pd.Series:
@@ -153,6 +108,7 @@ def token_positions(table: DataFrame) -> DataFrame:
     session.checkpoint_dir(table.sparkSession)
     rows = table.select(
         "doc_id",
+        "text_hash",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.pandas_udf(token_checksum, "long")(F.col("token_ids")).alias("ids_crc32"),
         F.input_file_name().alias("file"),
@@ -161,6 +117,6 @@ def token_positions(table: DataFrame) -> DataFrame:
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy(F.col("last").asc_nulls_first(), F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("file_start"))
-    before = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("file_start") + F.coalesce(F.sum("n_tokens").over(before), F.lit(0))
     return rows.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
