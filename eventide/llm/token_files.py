@@ -73,7 +73,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 0)
             tokens = _closed(words.join(encoder(words.distinct)), end_id)
             yield part.drop_columns("text").append_column("token_ids", tokens)
 
-    schema = T.StructType([f for f in documents.schema if f.name != "text"]).add("token_ids", "array<int>")
+    schema = T.StructType([f for f in documents.schema if f.name != "text"]).add("token_ids", T.ArrayType(T.IntegerType()))
     return documents.mapInArrow(encode, schema)
 
 
