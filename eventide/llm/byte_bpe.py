@@ -8,7 +8,7 @@ character and score by negative rank, so that sentencepiece makes the same merge
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched
 
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from eventide import session
@@ -114,17 +115,29 @@ class ByteBPE:
         Repeated rows are encoded each for itself, an empty table gives an empty one, and other
         columns don't take part.
         """
+        return self._run(documents, "token_ids array<int>", lambda codec, ids: [ids])
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """doc_id, the ids of every row as little-endian 32-bit integers, and the bytes they decode to.
+
+        Rows are treated as by :meth:`encode_documents`.
+        """
+        return self._run(
+            documents, "packed_ids binary, decoded binary", lambda codec, ids: [packed(ids), pieces.spelled(ids, codec.tokens)]
+        )
+
+    def _run(self, documents: DataFrame, columns: str, results: Callable[[Codec, pa.ListArray], list[pa.Array]]) -> DataFrame:
         model, pattern = self.model, self.split_pattern
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codec = _codec(model.value, pattern)
             for part in (part for batch in batches for part in pieces.in_parts(batch)):
                 words = pieces.cut(pc.fill_null(part.column("text"), ""), at_punctuation=True)
                 ids = words.join(codec.ids_of(words.distinct))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "token_ids"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *results(codec, ids)], schema.names)
 
-        kind = documents.schema["doc_id"].dataType.simpleString()
-        return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
+        schema = T.StructType([documents.schema["doc_id"], *T.StructType.fromDDL(columns)])
+        return documents.select("doc_id", "text").mapInArrow(run, schema)
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that a column of token ids stands for."""
@@ -136,13 +149,8 @@ class ByteBPE:
         return F.arrow_udf(decode, "binary")(token_ids)
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """Token ids as little-endian 32-bit integers, one after another."""
-
-    def pack(ids: pa.Array) -> pa.Array:
-        values = ids.flatten().to_numpy(zero_copy_only=False).astype("<i4")
-        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        ends = pa.array(4 * np.r_[0, np.cumsum(sizes)], pa.int32())
-        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, ends.buffers()[1], pa.py_buffer(values)])
-
-    return F.arrow_udf(pack, "binary")(token_ids)
+def packed(ids: pa.ListArray) -> pa.Array:
+    """Lists of token ids as little-endian 32-bit integers, one after another."""
+    values = ids.flatten().to_numpy().astype("<i4")
+    ends = pa.array(4 * np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy())], pa.int32())
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, ends.buffers()[1], pa.py_buffer(values)])

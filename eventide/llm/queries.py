@@ -134,10 +134,9 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded by a byte-level vocabulary for many languages and decoded again, as digests."""
     codec = byte_bpe.ByteBPE(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = F.col("token_ids")
-    return codec.encode_documents(table(spark, base_dir, "documents")).select(
+    return codec.round_trip(table(spark, base_dir, "documents")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

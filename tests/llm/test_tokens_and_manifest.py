@@ -63,12 +63,13 @@ def test_byte_bpe_matches_its_own_library_and_decodes_to_the_text(documents, spa
     codec = byte_bpe.ByteBPE(spark, path)
     table = documents([*enumerate(texts), (None, "one")])
     ids = F.col("token_ids")
-    encoded = codec.encode_documents(table).select("doc_id", ids, codec.decode(ids), byte_bpe.packed_ids(ids)).collect()
+    encoded = codec.encode_documents(table).select("doc_id", ids, codec.decode(ids)).collect()
+    again = codec.round_trip(table).select("packed_ids", "decoded").collect()
     assert len(encoded) == len(texts) + 1
-    for number, found, decoded, packed in encoded:
+    for (number, found, decoded), (packed, unpacked) in zip(encoded, again, strict=True):
         text = "one" if number is None else texts[number] or ""
         assert found == plain.encode_ordinary(text)
-        assert decoded == text.encode()
+        assert decoded == unpacked == text.encode()
         assert packed == np.array(found, "<u4").tobytes()
     assert codec.encode_documents(table.limit(0)).count() == 0
 
