@@ -47,7 +47,7 @@ def text_features(text: str | None) -> list[float]:
         math.sqrt(counts[4] / n_words),
         # Distinct words grow roughly as a power of the length, so compare on that scale.
         math.log1p(len(set(words))) / math.log1p(n_words),
-        min(total / n_words, 40.0) / 10.0,
+        math.log1p(total / n_words),
         len(set(lines)) / len(lines),
     ]
 
@@ -94,23 +94,24 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, penalty:
     return weights / spread
 
 
-def quantile_threshold(scored: DataFrame, low: float, high: float) -> float:
+def quantile_threshold(scored: DataFrame) -> float:
     """The quantile of all scores that errs least, both labels weighing the same.
 
-    ``scored`` has ``quality`` and ``raw``.  Scores are counted in equal steps from
-    ``low`` to ``high``; those outside count with the first or last step.
+    ``scored`` has ``quality`` and ``raw``, with both labels present.  Scores are counted in
+    equal steps from the lowest to the highest.
     """
+    low, high = scored.agg(F.min("raw"), F.max("raw")).head()
     width = (high - low) / HISTOGRAM_STEPS or 1.0
-    step = F.least(F.greatest(F.floor((F.col("raw") - low) / width), F.lit(0)), F.lit(HISTOGRAM_STEPS)).cast("int")
     counts = np.zeros((2, HISTOGRAM_STEPS + 1))
-    for row in scored.groupBy("quality", step.alias("step")).count().collect():
+    for row in scored.groupBy("quality", F.floor((F.col("raw") - low) / width).cast("int").alias("step")).count().collect():
         counts[row["quality"], row["step"]] = row["count"]
     # Shares of either label below each step.
     bad, good = np.cumsum(counts, axis=1) - counts
     errors = good / counts[1].sum() + 1 - bad / counts[0].sum()
     best = np.flatnonzero(errors <= errors.min() + 1e-12)
-    # Between the last rejected and the first kept score there is room; stay in the middle.
-    return float(low + width * (best[0] + best[-1]) / 2)
+    # No score lies within an unbroken run of best steps; stay in the middle of the widest.
+    widest = max(np.split(best, np.flatnonzero(np.diff(best) > 1) + 1), key=len)
+    return float(low + width * (widest[0] + widest[-1]) / 2)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> QualityModel:
@@ -134,14 +135,14 @@ def train(documents: DataFrame, labels: DataFrame, sample_size: int = 10_000) ->
     bad = np.array([r["features"] for r in rows if r["quality"] == 0])
     if not len(good) or not len(bad):
         return QualityModel((0.0,) * len(text_features("")), -1.0)
-    weights = fit_pairs(good, bad)
-    weights, sampled = tuple(weights.tolist()), np.concatenate([good, bad]) @ weights
+    weights = tuple(fit_pairs(good, bad).tolist())
+    session.checkpoint_dir(documents.sparkSession)
     scored = (
         documents.select("doc_id", raw_score(feature_column(F.col("text")), weights).alias("raw"))
         .join(usable.where(F.col("quality").isin(0, 1)), F.col("doc_id") == F.col("labelled_id"))
         .select("quality", "raw")
     )
-    return QualityModel(weights, quantile_threshold(scored, float(sampled.min()), float(sampled.max())))
+    return QualityModel(weights, quantile_threshold(scored.checkpoint()))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:

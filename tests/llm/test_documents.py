@@ -22,8 +22,8 @@ PICK = random.Random(11)
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re") for b in ("n", "st", "ra", "vo", "é")]
 
 
-def prose(n):
-    return " ".join(PICK.choice(WORDS) for _ in range(n))
+def prose(n, pick=PICK):
+    return " ".join(pick.choice(WORDS) for _ in range(n))
 
 
 LONG = prose(30_000)
@@ -266,11 +266,21 @@ def test_quality_on_held_out_labels(spark, sf_medium, odd):
     assert quality.keep_good(odd, unlabelled).count() == len(ODD)
 
 
-def test_quality_threshold_is_chosen_on_all_labels(spark, documents):
+@pytest.mark.parametrize("seed", range(3))
+def test_quality_threshold_is_chosen_on_all_labels(spark, documents, seed):
     # Made-up texts whose labels overlap in length.
-    texts = [prose(PICK.randint(20, 80) if i % 2 else PICK.randint(1, 50)) for i in range(2000)]
+    pick = random.Random(seed)
+    texts = [prose(pick.randint(20, 80) if i % 2 else pick.randint(1, 50), pick) for i in range(2000)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(2000)], "doc_id long, quality int")
     model = quality.train(documents(list(enumerate(texts))), labels, sample_size=15)
     raw = np.array([np.dot(quality.text_features(t), model.weights) for t in texts])
     errors = lambda level: (raw[1::2] < level).mean() + (raw[::2] >= level).mean()
     assert errors(model.threshold) <= min(errors(level) for level in raw if raw.min() < level) + 0.005
+
+
+def test_quality_threshold_keeps_to_one_run_of_best_steps(spark):
+    # Two levels err equally little; between them lies a worse one.
+    rows = [(0, 0.0)] * 3 + [(1, 4.0), (0, 6.0)] + [(1, 10.0)] * 3
+    scored = spark.createDataFrame(rows, "quality int, raw double")
+    level = quality.quantile_threshold(scored)
+    assert 0 < level <= 4 or 6 < level <= 10
