@@ -9,12 +9,12 @@ Queries, each with its own checkpoint below one output root:
 * ``metadata_ingest``: the content changelog from its earliest record ->
   valid records appended to the metadata history, each once.
   The dimension carries no watermark, so it never holds back event time.
-* ``late_audit``: landed valid events -> per micro-batch, the running
-  watermark and late count continued from the previous batch's saved state,
-  and the category in force at arrival (the metadata history is reread for
-  every micro-batch, so content that appears while the stream runs is
-  picked up) -> the audited, enriched events, a state row and metric
-  records, published once per batch id.
+* ``late_audit``: landed valid events and the progress of the changelog -> events
+  wait until the changelog has been read up to their arrival -> per micro-batch, the
+  running watermark and late count continued from the previous batch's saved state,
+  and the category in force at arrival -> the audited, enriched events, a state row
+  and metric records, published once per batch id.  So it makes no difference which
+  input lands first.
 * ``user_features`` / ``content_engagement`` / ``category_affinity``: the
   published events, minus those the per-event watermark drops from a closed
   window -> 30 s event-time watermark -> windowed aggregates in append mode,
@@ -40,6 +40,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide import session
 from eventide.functions import rules as R
 from eventide.operators import enrich, export, features, ingest, lateness, store
+from eventide.operators.ingest import EVENT_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,14 @@ class Layout:
         return self.path("feature_revisions", group)
 
     @property
-    def audit(self) -> str:
-        return self.path("late_audit")
+    def waiting(self) -> str:
+        """Events that arrived later than the changelog has been read, by batch id."""
+        return self.path("waiting_events")
+
+    @property
+    def changelog_progress(self) -> str:
+        """Moments up to which all changelog messages have landed."""
+        return self.path("changelog_progress")
 
     @property
     def audit_state(self) -> str:
@@ -224,10 +232,31 @@ def start_metadata_ingest(
     )
 
 
+def mark_changelog_landed(spark: SparkSession, layout: Layout, until: datetime | None = None) -> None:
+    """State that every changelog message that arrived up to ``until`` (default: now) has landed.
+
+    Events wait for the changelog to be read up to their arrival.  A changelog message shows
+    this for all events before it; this mark does when no message follows.
+    """
+    mark = spark.createDataFrame([(until or datetime.now(timezone.utc),)], "arrived_at timestamp")
+    mark.coalesce(1).write.mode("append").parquet(layout.changelog_progress)
+
+
+def changelog_progress(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Arrivals of read changelog messages, and marks that all up to a moment have landed, as a stream."""
+    def arrivals(folder: str, folder_columns: str = "") -> DataFrame:
+        schema = "arrived_at timestamp" + folder_columns
+        return spark.readStream.schema(schema).parquet(ensure_folder(spark, folder))
+
+    read = arrivals(layout.metadata_history, ", batch_id bigint, arrival_hour string")
+    marked = arrivals(layout.changelog_progress)
+    # Another message of the same instant may still follow.
+    before = F.col("arrived_at") - F.expr("INTERVAL 1 MICROSECOND")
+    return read.select(before.alias("arrived_at")).unionByName(marked)
+
+
 def landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
     """The valid landed events as a stream."""
-    from eventide.operators.ingest import EVENT_COLUMNS
-
     schema = (
         "seq bigint, arrived_at timestamp, payload string, user_id string, content_id string, "
         "event_type string, dwell_time_ms int, event_time timestamp, reason string, "
@@ -243,8 +272,6 @@ def landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
-    from eventide.operators.ingest import EVENT_COLUMNS
-
     return spark.read.parquet(layout.events).where(F.col("status") == "valid").select(*EVENT_COLUMNS)
 
 
@@ -403,16 +430,47 @@ def read_revised_feature_log(spark: SparkSession, layout: Layout) -> DataFrame:
 # ------------------------------------------------------------------ late audit and metrics
 
 
-def _previous_state(spark: SparkSession, layout: Layout, batch_id: int) -> tuple[int | None, int]:
-    """Running maximum (µs) and late count after the last batch before ``batch_id``."""
-    state = _table_or_none(spark, layout.audit_state)
-    if state is None:
-        return None, 0
-    prior = state.where(F.col("batch_id") < batch_id)
-    last = prior.orderBy(F.col("batch_id").desc()).select("max_event_us", "late_count").limit(1).collect()
-    if not last:
-        return None, 0
-    return last[0]["max_event_us"], int(last[0]["late_count"])
+STATE_SCHEMA = "max_event_us bigint, late_count bigint, changelog_until timestamp, batch_id bigint"
+EVENTS_SCHEMA = (
+    "seq bigint, arrived_at timestamp, event_time timestamp, user_id string, content_id string, "
+    "event_type string, dwell_time_ms int"
+)
+
+
+@dataclass(frozen=True)
+class _AuditState:
+    """What the audit carries from batch to batch."""
+
+    max_event_us: int | None = None
+    late_count: int = 0
+    changelog_until: datetime | None = None
+    batch_id: int | None = None
+
+
+def _previous_state(spark: SparkSession, layout: Layout, batch_id: int) -> _AuditState:
+    """The state after the last batch before ``batch_id``."""
+    for earlier in range(batch_id - 1, -1, -1):
+        folder = _batch_folder(layout.audit_state, earlier)
+        if _committed(spark, folder):
+            row = spark.read.schema(STATE_SCHEMA).parquet(folder).head()
+            return _AuditState(row["max_event_us"], row["late_count"], row["changelog_until"], earlier)
+    return _AuditState()
+
+
+def _latest(*values):
+    return max((value for value in values if value is not None), default=None)
+
+
+def _release(batch: DataFrame, batch_id: int, state: _AuditState, until: datetime | None, layout: Layout) -> DataFrame:
+    """New and waiting events up to ``until``; later ones go on waiting."""
+    spark = batch.sparkSession
+    events = batch.where(F.col("seq").isNotNull()).select(*EVENT_COLUMNS)
+    if state.batch_id is not None:
+        waiting = spark.read.schema(EVENTS_SCHEMA).parquet(_batch_folder(layout.waiting, state.batch_id))
+        events = events.unionByName(waiting)
+    ready = F.col("arrived_at") <= F.lit(until)
+    _write_once(events.where(~F.coalesce(ready, F.lit(False))), _batch_folder(layout.waiting, batch_id), layout)
+    return events.where(ready)
 
 
 def _audit_batch(layout: Layout):
@@ -421,36 +479,31 @@ def _audit_batch(layout: Layout):
         state_target = _batch_folder(layout.audit_state, batch_id)
         if _committed(spark, state_target):
             return
-        max_us, late = _previous_state(spark, layout, batch_id)
-        audited = lateness.audit_late_events(batch, initial_max_us=max_us, initial_late=late)
-        _write_once(audited.select(*lateness.AUDIT_COLUMNS), _batch_folder(layout.audit, batch_id), layout)
-        metadata = _table_or_none(spark, layout.metadata_history)
-        if metadata is None:
-            metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
-        bound = metadata.count()
-        enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
-        _write_once(enriched, _batch_folder(layout.enriched, batch_id), layout)
+        state = _previous_state(spark, layout, batch_id)
+        until = _latest(state.changelog_until, batch.agg(F.max("changelog_at")).head()[0])
+        ready = _release(batch, batch_id, state, until, layout)
+        audited = lateness.audit_late_events(ready, initial_max_us=state.max_event_us, initial_late=state.late_count)
         summary = audited.agg(
-            F.max(F.unix_micros("event_time")).alias("batch_max_us"),
-            F.max("late_count").alias("batch_late"),
+            F.max(F.unix_micros("event_time")).alias("max_us"),
+            F.max("late_count").alias("late"),
             F.unix_millis(F.max("arrived_at")).alias("last_arrival_ms"),
-        ).collect()[0]
-        known = [v for v in (max_us, summary["batch_max_us"]) if v is not None]
-        new_max = max(known) if known else None
-        new_late = int(summary["batch_late"]) if summary["batch_late"] is not None else late
-        timeline = lateness.metrics_timeline(audited).withColumn("closing", F.lit(False))
-        if new_max is not None and summary["last_arrival_ms"] is not None:
+        ).head()
+        new_max, new_late = _latest(state.max_event_us, summary["max_us"]), _latest(state.late_count, summary["late"])
+        if summary["last_arrival_ms"] is not None:
+            metadata = _table_or_none(spark, layout.metadata_history)
+            if metadata is None:
+                metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
+            bound = metadata.count()
+            enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
+            _write_once(enriched, _batch_folder(layout.enriched, batch_id), layout)
             closing = spark.createDataFrame(
-                [(int(summary["last_arrival_ms"]), new_late, int(new_max // 1000 - R.WATERMARK_OFFSET_MS), True)],
+                [(summary["last_arrival_ms"], new_late, new_max // 1000 - R.WATERMARK_OFFSET_MS, True)],
                 "wall_clock_time bigint, late_events_dropped bigint, current_watermark bigint, closing boolean",
             )
-            timeline = timeline.unionByName(closing)
-        _write_once(timeline, _batch_folder(layout.metrics, batch_id), layout)
-        _write_once(
-            spark.createDataFrame([(new_max, new_late)], "max_event_us bigint, late_count bigint"),
-            state_target,
-            layout,
-        )
+            timeline = lateness.metrics_timeline(audited).withColumn("closing", F.lit(False))
+            _write_once(timeline.unionByName(closing), _batch_folder(layout.metrics, batch_id), layout)
+        after = spark.createDataFrame([(new_max, new_late, until, batch_id)], STATE_SCHEMA).drop("batch_id")
+        _write_once(after, state_target, layout)
 
     return run
 
@@ -458,6 +511,7 @@ def _audit_batch(layout: Layout):
 def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Running watermark and late count carried across micro-batches and restarts.
 
+    Events are taken once the changelog has been read up to their arrival.
     Each batch continues from the state row saved by the previous batch id,
     so the audit equals the stored-log audit whatever the batch sizes.  The
     batch's events are published with their watermark and the category in
@@ -466,8 +520,10 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
     post-batch watermark) go to the metrics log.
     """
     _prepare(spark)
+    progress = changelog_progress(spark, layout).withColumnRenamed("arrived_at", "changelog_at")
     writer = (
         landed_events(spark, layout)
+        .unionByName(progress, allowMissingColumns=True)
         .writeStream.foreachBatch(_audit_batch(layout))
         .option("checkpointLocation", layout.checkpoint("late_audit"))
     )
@@ -574,7 +630,7 @@ def read_category_affinity(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_audit(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.audit).select(*lateness.AUDIT_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(layout.enriched).select(*lateness.AUDIT_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -699,14 +755,21 @@ def run_feature_job(
     raw_changelog: DataFrame,
     layout: Layout,
     trigger: dict | None = None,
+    changelog_until: datetime | None = None,
 ) -> list[StreamingQuery]:
     """Start every query of the engine.
 
     With an ``availableNow`` trigger (replay or catch-up) the queries run one
     after another in dependency order and this returns when all are drained;
     with a processing-time trigger they run side by side and are returned.
+
+    ``changelog_until`` states that all changelog messages up to then have landed (see
+    :func:`mark_changelog_landed`).  A replay takes its start for it unless told otherwise.
     """
     trigger = trigger or {"availableNow": True}
+    _prepare(spark)
+    if changelog_until or trigger.get("availableNow"):
+        mark_changelog_landed(spark, layout, changelog_until)
     return _run_steps(
         [
             lambda: start_metadata_ingest(spark, raw_changelog, layout, trigger),
@@ -727,13 +790,14 @@ def run_revising_job(
     layout: Layout,
     trigger: dict | None = None,
     allowed_seconds: int = ALLOWED_LATENESS_SECONDS,
+    changelog_until: datetime | None = None,
 ) -> list[StreamingQuery]:
     """The feature job with closed windows revised for late events.
 
-    Triggers work as in :func:`run_feature_job`.
+    Triggers and ``changelog_until`` work as in :func:`run_feature_job`.
     """
     trigger = trigger or {"availableNow": True}
-    engine = run_feature_job(spark, raw_events, raw_changelog, layout, trigger)
+    engine = run_feature_job(spark, raw_events, raw_changelog, layout, trigger, changelog_until)
     return engine + _run_steps(
         [
             lambda group=group: start_revisions(spark, layout, group, trigger, allowed_seconds)
@@ -749,13 +813,14 @@ def run_serving_job(
     raw_changelog: DataFrame,
     layout: Layout,
     trigger: dict | None = None,
+    changelog_until: datetime | None = None,
 ) -> list[StreamingQuery]:
     """The feature job, its publishers and the feature store that reads what they publish.
 
-    Triggers work as in :func:`run_feature_job`.
+    Triggers and ``changelog_until`` work as in :func:`run_feature_job`.
     """
     trigger = trigger or {"availableNow": True}
-    engine = run_feature_job(spark, raw_events, raw_changelog, layout, trigger)
+    engine = run_feature_job(spark, raw_events, raw_changelog, layout, trigger, changelog_until)
     publishers = [
         lambda group=group: start_feature_publisher(spark, layout, group, trigger) for group in SINK_SCHEMAS
     ]
