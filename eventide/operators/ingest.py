@@ -58,8 +58,8 @@ def observed(decoded: DataFrame, what: str) -> DataFrame:
     return decoded.observe(name, F.count(F.lit(1)).alias("messages"))
 
 
-def _event_parts(log: DataFrame) -> DataFrame:
-    """All decoded fields plus the first reject reason (NULL when valid).
+def _event_parts(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All decoded fields plus the first reject reason (NULL when valid), beside the columns to ``keep``.
 
     The steps are separate projections so that the payload is parsed once
     and each field is extracted once per row; the optimizer does not merge
@@ -67,6 +67,7 @@ def _event_parts(log: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     parsed = log.select(
+        *keep,
         "seq",
         "arrived_at",
         "payload",
@@ -74,6 +75,7 @@ def _event_parts(log: DataFrame) -> DataFrame:
     )
     v = F.col("_v")
     fields = parsed.select(
+        *keep,
         "seq",
         "arrived_at",
         "payload",
@@ -104,6 +106,7 @@ def _event_parts(log: DataFrame) -> DataFrame:
         .when(~J.is_absent_or_null(dwell_kind) & F.col("dwell_time_ms").isNull(), F.lit("bad_dwell"))
     )
     return typed.select(
+        *keep,
         "seq",
         "arrived_at",
         "payload",
@@ -117,13 +120,13 @@ def _event_parts(log: DataFrame) -> DataFrame:
     )
 
 
-def event_outcomes(log: DataFrame) -> DataFrame:
-    """Every message decoded, with ``reason`` NULL for valid events.
+def event_outcomes(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message decoded, with ``reason`` NULL for valid events, beside the log's columns to ``keep``.
 
     No copy removal: for streams that remove copies before decoding.  Valid
     rows carry no payload; rejected rows keep it for the quarantine.
     """
-    parts = _event_parts(log).drop("_dwell_kind")
+    parts = _event_parts(log, keep).drop("_dwell_kind")
     return parts.withColumn(
         "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))

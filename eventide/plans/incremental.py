@@ -1,12 +1,12 @@
 """Keep the batch feature table current as new events land.
 
-Each run takes the messages that landed after the last processed ``seq``, adds
-their valid events to a table partitioned by event hour and finds the feature
+Each run takes the messages that landed beyond the last processed offset of their
+partition, adds their valid events to a table partitioned by event hour and finds the feature
 windows they touch (a user's hour, a content item's three sliding windows).  It
 recomputes exactly those windows, late events included, reading only the event
 hours around the new events, and rewrites only the hours of the feature table that
 hold such a window.  A state row per run names the folders that hold each hour and
-the last processed ``seq``, so a stopped job resumes where it left off and a window
+the last processed offsets, so a stopped job resumes where it left off and a window
 never appears twice.
 """
 
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from eventide import session
 from eventide.functions import rules as R
 from eventide.operators import enrich, features, ingest
+from eventide.sources import offsets
 
 KEY = ["entity_id", "feature_name", "computed_at"]
 STATE_SCHEMA = (
-    "version int, last_seq bigint, events string, event_hours array<string>, features string, feature_hours array<string>"
+    "version int, offsets map<int,bigint>, events string, event_hours array<string>, features string, feature_hours array<string>"
 )
 EVENTS_SCHEMA = (
     "seq bigint, arrived_at timestamp, event_time timestamp, user_id string, content_id string, "
@@ -43,10 +44,10 @@ def _state(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], STATE_SCHEMA)
 
 
-def last_state(spark: SparkSession, root: str) -> tuple[int, int | None]:
-    """(current version, last processed seq); (0, None) before the first run."""
-    row = _state(spark, root).agg(F.max("version"), F.max("last_seq")).collect()[0]
-    return row[0] or 0, row[1]
+def last_state(spark: SparkSession, root: str) -> tuple[int, dict[int, int]]:
+    """(current version, last processed offset per partition); (0, {}) before the first run."""
+    row = _state(spark, root).agg(F.max("version"), F.max_by("offsets", "version")).collect()[0]
+    return row[0] or 0, row[1] or {}
 
 
 def _hour(time: F.Column) -> F.Column:
@@ -143,24 +144,24 @@ def recompute(events: DataFrame, history: DataFrame, history_rows: int, keys: Da
 def apply_new_messages(
     spark: SparkSession, root: str, event_log: DataFrame, changelog: DataFrame
 ) -> int:
-    """Fold every message of ``event_log`` after the last processed seq into the table.
+    """Fold every message of ``event_log`` beyond the last processed offsets into the table.
 
     ``event_log`` and ``changelog`` are the raw logs as landed so far.
     Returns the new version number (unchanged when nothing new landed).
     """
     session.prepare(spark)
     session.checkpoint_dir(spark)
-    version, last_seq = last_state(spark, root)
-    new_raw = event_log if last_seq is None else event_log.where(F.col("seq") > F.lit(last_seq))
-    top = new_raw.agg(F.max("seq")).collect()[0][0]
-    if top is None:
+    version, before = last_state(spark, root)
+    new_raw = offsets.beyond(event_log, before)
+    reached = offsets.last_offsets(new_raw)
+    if not reached:
         return version
     nxt = version + 1
     # Folders per attempt: a run that dies before recording its state leaves
     # unused folders, and the rerun writes new ones.
     attempt = f"{nxt}-{uuid.uuid4().hex[:12]}"
     events_folder, features_folder = (f"{root.rstrip('/')}/{table}/{attempt}" for table in ("events", "features"))
-    decoded = ingest.decode_events(new_raw.where(F.col("seq") <= F.lit(top)))
+    decoded = ingest.decode_events(offsets.up_to(new_raw, reached))
     event_hours = _write_by_hour(decoded, "event_time", events_folder)
     new_events = _read_hours(spark, EVENTS_SCHEMA, [f"{events_folder}/hour={hour}" for hour in event_hours])
 
@@ -173,6 +174,6 @@ def apply_new_messages(
     untouched = read_table(spark, root, touched_hours).join(keys, KEY, "left_anti")
     feature_hours = _write_by_hour(untouched.unionByName(fresh), "computed_at", features_folder)
 
-    run = (nxt, int(top), events_folder, event_hours, features_folder, feature_hours)
+    run = (nxt, before | reached, events_folder, event_hours, features_folder, feature_hours)
     spark.createDataFrame([run], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_state")
     return nxt
