@@ -25,6 +25,7 @@ from eventide import session
 from eventide.operators import enrich, ingest, lateness, store
 from eventide.plans import batch
 from eventide.sources import logs, sinks
+from eventide.sources.buckets import BucketedTable
 
 
 def land_events(spark: SparkSession, base_dir: str, events_path: str, quarantine_path: str) -> None:
@@ -48,25 +49,27 @@ def append_metadata_history(spark: SparkSession, base_dir: str, path: str) -> No
     sinks.append_by_day(metadata, path, "arrived_at")
 
 
+def dimension_table(root: str) -> BucketedTable:
+    """The content dimension: the last record to arrive of each content id."""
+    schema = (
+        "content_id string, seq bigint, arrived_at timestamp, category string, creator_id string, "
+        "publish_timestamp timestamp"
+    )
+    return BucketedTable(root, schema, ("content_id",), enrich.metadata_latest)
+
+
 def merge_dimension(spark: SparkSession, base_dir: str, dimension_root: str) -> int:
     """Merge the changelog into the content dimension; returns the new version."""
     session.prepare(spark)
     incoming = ingest.decode_metadata(logs.read_content_changelog(spark, base_dir))
-    if sinks.current_version(spark, dimension_root):
-        current = sinks.read_version(spark, dimension_root).select(*incoming.columns)
-        incoming = current.unionByName(incoming)
-    return sinks.write_version(spark, enrich.metadata_latest(incoming), dimension_root)
+    return dimension_table(dimension_root).merge(incoming)
 
 
 def merge_feature_store(spark: SparkSession, base_dir: str, store_root: str) -> int:
     """Merge the feature log messages into the store; returns the new version."""
     session.prepare(spark)
     records = ingest.decode_feature_records(logs.read_feature_records(spark, base_dir))
-    if sinks.current_version(spark, store_root):
-        merged = store.upsert_latest(sinks.read_version(spark, store_root), records)
-    else:
-        merged = store.latest_store(records)
-    return sinks.write_version(spark, merged.select(*store.STORE_COLUMNS), store_root)
+    return store.store_table(store_root).merge(records)
 
 
 def correct_late_windows(
@@ -91,6 +94,4 @@ def correct_late_windows(
         F.lit(corrected_at).cast("timestamp").alias("arrived_at"),
         F.lit(None).cast("bigint").alias("seq"),
     )
-    current = sinks.read_version(spark, store_root) if sinks.current_version(spark, store_root) else None
-    merged = store.upsert_latest(current, rows) if current is not None else store.latest_store(rows)
-    return sinks.write_version(spark, merged.select(*store.STORE_COLUMNS), store_root)
+    return store.store_table(store_root).merge(rows)

@@ -1,61 +1,15 @@
 """Writers for the engine's tables.
 
-Tables are Parquet folders.  Append-only logs are partitioned by a UTC date
-column so that readers prune by time; merged tables (the content dimension,
-the feature store) are written as numbered versions next to a small pointer
-table, because a folder cannot be overwritten while the same job reads it.
+Append-only logs are Parquet folders partitioned by a UTC date column, so that readers
+prune by time.  Tables that are merged in place are in :mod:`eventide.sources.buckets`.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def append_by_day(df: DataFrame, path: str, time_col: str) -> None:
     """Append rows to a log table partitioned by the UTC day of ``time_col``."""
     df.withColumn("day", F.to_date(F.col(time_col))).write.mode("append").partitionBy("day").parquet(path)
-
-
-def _versions(root: str) -> str:
-    return f"{root.rstrip('/')}/_versions"
-
-
-def _latest_pointer(spark: SparkSession, root: str):
-    try:
-        rows = spark.read.parquet(_versions(root)).orderBy(F.col("version").desc()).limit(1).collect()
-    except Exception:
-        return None
-    return rows[0] if rows else None
-
-
-def current_version(spark: SparkSession, root: str) -> int:
-    """Number of the current version of a merged table, 0 when none exists."""
-    latest = _latest_pointer(spark, root)
-    return int(latest["version"]) if latest else 0
-
-
-def read_version(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a merged table."""
-    latest = _latest_pointer(spark, root)
-    if latest is None:
-        raise FileNotFoundError(f"no version of {root} has been written")
-    return spark.read.parquet(latest["folder"])
-
-
-def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of a merged table and point to it.
-
-    Each attempt writes a folder of its own; only the pointer row makes it
-    current, so a job that dies between the two leaves an unused folder and
-    a rerun simply writes a new one.
-    """
-    nxt = current_version(spark, root) + 1
-    folder = f"{root.rstrip('/')}/version={nxt}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(nxt, folder)], "version int, folder string").write.mode("append").parquet(
-        _versions(root)
-    )
-    return nxt

@@ -26,9 +26,8 @@ Queries, each with its own checkpoint below one output root:
   whole after every micro-batch.
 * ``publish_*``: closed windows and metric records -> JSON messages, in a folder of
   messages or on a broker topic.
-* ``feature_store``: feature-log messages -> ``max_by`` per (entity,
-  feature) in update mode -> each batch's changed keys appended to a change
-  log; the store is the newest change per key.
+* ``feature_store``: feature-log messages -> each micro-batch merged into the store
+  table, of which only the touched buckets are rewritten.
 
 Every sink writes a micro-batch at most once (file sinks by their commit log,
 foreachBatch outputs by one committed folder per batch id and output), so a
@@ -51,6 +50,7 @@ from eventide import session
 from eventide.functions import rules as R
 from eventide.operators import enrich, export, features, ingest, lateness, store
 from eventide.operators.ingest import EVENT_COLUMNS
+from eventide.sources import files
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,9 @@ class Layout:
         return self.path("hourly_lateness")
 
     @property
-    def store_changes(self) -> str:
-        return self.path("feature_store_changes")
+    def store(self) -> str:
+        """The latest-value store, merged in place."""
+        return self.path("feature_store")
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -134,24 +135,13 @@ def _start(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
-def _file_system(spark: SparkSession, folder: str):
-    """The Hadoop file system of a folder, and the folder as its path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that a later query fills, so that readers can start before it."""
-    files, path = _file_system(spark, folder)
-    files.mkdirs(path)
+    system, path = files.file_system(spark, folder)
+    system.mkdirs(path)
     return folder
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    files, path = _file_system(spark, folder)
-    return files.exists(path)
-
-
 def _write_once(df: DataFrame, folder: str, layout: Layout, partition_by: tuple[str, ...] = ()) -> None:
     """Publish one micro-batch output, unless an earlier attempt already did.
 
@@ -160,13 +150,13 @@ def _write_once(df: DataFrame, folder: str, layout: Layout, partition_by: tuple[
     nothing behind in it.
     """
     spark = df.sparkSession
-    if _committed(spark, folder):
+    if files.exists(spark, folder):
         return
     aside = layout.path("_unpublished", uuid.uuid4().hex)
     df.write.partitionBy(*partition_by).parquet(aside)
-    files, path = _file_system(spark, folder)
-    files.mkdirs(path.getParent())
-    if not files.rename(_file_system(spark, aside)[1], path):
+    system, path = files.file_system(spark, folder)
+    system.mkdirs(path.getParent())
+    if not system.rename(files.file_system(spark, aside)[1], path):
         raise OSError(f"could not publish {folder}")
 
 
@@ -451,7 +441,7 @@ def _previous_state(spark: SparkSession, layout: Layout, batch_id: int) -> _Audi
     """The state after the last batch before ``batch_id``."""
     for earlier in range(batch_id - 1, -1, -1):
         folder = _batch_folder(layout.audit_state, earlier)
-        if _committed(spark, folder):
+        if files.exists(spark, folder):
             row = spark.read.schema(STATE_SCHEMA).parquet(folder).head()
             return _AuditState(row["max_event_us"], row["late_count"], row["changelog_until"], earlier)
     return _AuditState()
@@ -477,7 +467,7 @@ def _audit_batch(layout: Layout):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state_target = _batch_folder(layout.audit_state, batch_id)
-        if _committed(spark, state_target):
+        if files.exists(spark, state_target):
             return
         state = _previous_state(spark, layout, batch_id)
         until = _latest(state.changelog_until, batch.agg(F.max("changelog_at")).head()[0])
@@ -567,43 +557,29 @@ def read_lateness_alerts(spark: SparkSession, layout: Layout) -> DataFrame:
 # ------------------------------------------------------------------ feature store
 
 
-def _store_batch(layout: Layout):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, _batch_folder(layout.store_changes, batch_id), layout)
-
-    return run
-
-
 def start_feature_store(
     spark: SparkSession, raw_records: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Keep the latest-value store current as feature records stream in.
 
-    The newest-window rule is a ``max_by`` per (entity, feature) in update
-    mode: the state store holds the current winner of every key, and each
-    micro-batch appends only the keys it changed to the change log.
+    Each micro-batch is merged into the store table under the newest-window rule and
+    rewrites only the buckets whose entities it names.  The table itself is the state.
     """
     _prepare(spark)
-    # Copies of a record are equal, so they can't change which one wins.
-    decoded = ingest.feature_record_fields(raw_records.select("seq", "arrived_at", "payload"))
-    current = store.latest_store(decoded)
-    writer = (
-        current.writeStream.outputMode("update")
-        .foreachBatch(_store_batch(layout))
-        .option("checkpointLocation", layout.checkpoint("feature_store"))
-    )
+    table = store.store_table(layout.store)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Copies of a record are equal, so they can't change which one wins.
+        records = ingest.feature_record_fields(batch.select("seq", "arrived_at", "payload"))
+        table.merge(store.newest_records(records), version=batch_id + 1)
+
+    writer = raw_records.writeStream.foreachBatch(merge).option("checkpointLocation", layout.checkpoint("feature_store"))
     return _start(writer, trigger).start()
 
 
 def read_store(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The current store: the newest change of every key."""
-    changes = spark.read.parquet(layout.store_changes)
-    newest = F.struct("value_double", "value_map", "computed_at", "arrived_at")
-    return (
-        changes.groupBy(*store.STORE_KEY)
-        .agg(F.max_by(newest, F.col("batch_id")).alias("w"))
-        .select(*store.STORE_KEY, "w.value_double", "w.value_map", "w.computed_at", "w.arrived_at")
-    )
+    """The current store."""
+    return store.store_table(layout.store).read(spark).select(*store.STORE_COLUMNS)
 
 
 # ------------------------------------------------------------------ readers
