@@ -9,12 +9,12 @@ that lands later never revises an earlier event, and metadata wins a tie on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
 from eventide.operators import ordered
-from eventide.operators.joins import broadcast_if_bounded
+from eventide.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 
 HISTORY_COLUMNS = ["seq", "content_id", "category", "creator_id", "valid_from", "valid_to"]
 
@@ -106,37 +106,57 @@ def _intervals_with_lead_in(history: DataFrame) -> DataFrame:
     return versions.unionByName(lead_in)
 
 
-def enrich_with_outcome(
-    events: DataFrame, history: DataFrame, history_row_bound: int
-) -> DataFrame:
-    """Events with the category in force at arrival and the enrichment outcome.
+def _outcome_columns(found: Column) -> dict[str, Column]:
+    """Category and outcome from the interval found for an event, if any."""
+    without = F.when(F.col("content_id").isNull(), F.lit(NO_CONTENT_ID)).otherwise(F.lit(NO_METADATA))
+    return {
+        "category": F.coalesce(found["category"], F.lit(R.UNKNOWN_CATEGORY)),
+        "outcome": F.coalesce(found["outcome"], without),
+    }
 
-    All columns of ``events`` are kept, so audit columns ride along.
-    Events without a content id skip the join (they would all hash to one
-    partition).  Each remaining event matches at most one interval.  The
-    interval side is broadcast only when ``history_row_bound`` proves it small;
-    otherwise the equi-join on content id is shuffled and adaptive execution
-    splits the partitions of popular content items.
-    """
-    intervals = broadcast_if_bounded(_intervals_with_lead_in(history), 2 * history_row_bound)
-    with_id = events.where(F.col("content_id").isNotNull()).alias("e")
-    i = intervals.alias("i")
+
+def join_intervals(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Events joined to the interval in force at their arrival; each matches one at most."""
+    i = intervals.select("content_id", "valid_from", "valid_to", F.struct("category", "outcome").alias("_found")).alias("i")
     cond = (
         (F.col("e.content_id") == F.col("i.content_id"))
         & (F.col("i.valid_from").isNull() | (F.col("i.valid_from") <= F.col("e.arrived_at")))
         & (F.col("i.valid_to").isNull() | (F.col("e.arrived_at") < F.col("i.valid_to")))
     )
-    joined = with_id.join(i, cond, "left").select(
-        F.col("e.*"),
-        F.coalesce(F.col("i.category"), F.lit(R.UNKNOWN_CATEGORY)).alias("category"),
-        F.coalesce(F.col("i.outcome"), F.lit(NO_METADATA)).alias("outcome"),
+    joined = events.alias("e").join(i, cond, "left").select("e.*", "i._found")
+    return joined.withColumns(_outcome_columns(F.col("_found"))).drop("_found")
+
+
+def merge_intervals(events: DataFrame, intervals: DataFrame, rows_hint: int | None = None) -> DataFrame:
+    """The rows of :func:`join_intervals`, found in one sequence of versions and events.
+
+    The work is one sort, however many versions and events a content item has.
+    """
+    # A version counts from its arrival on; of those that arrive together only the one in force has a span.
+    in_force = intervals.where("valid_from is null or valid_to is null or valid_from < valid_to")
+    versions = in_force.select(
+        "content_id", F.col("valid_from").alias("_at"), F.lit(0).alias("_turn"), F.struct("category", "outcome").alias("_found")
     )
-    without_id = events.where(F.col("content_id").isNull()).select(
-        *events.columns,
-        F.lit(R.UNKNOWN_CATEGORY).alias("category"),
-        F.lit(NO_CONTENT_ID).alias("outcome"),
+    asking = events.withColumns({"_at": F.col("arrived_at"), "_turn": F.lit(1)})
+    merged = ordered.latest_in_key(
+        asking.unionByName(versions, allowMissingColumns=True), "content_id", ["_at", "_turn"], "_found", rows_hint
     )
-    return joined.unionByName(without_id)
+    return merged.where("_turn = 1").withColumns(_outcome_columns(F.col("_found"))).drop("_at", "_turn", "_found")
+
+
+def enrich_with_outcome(
+    events: DataFrame, history: DataFrame, history_row_bound: int
+) -> DataFrame:
+    """Events with the category in force at arrival and the enrichment outcome.
+
+    All columns of ``events`` are kept, so audit columns ride along.  The metadata
+    intervals are broadcast when ``history_row_bound`` proves them few; beyond that,
+    they are merged with the events.
+    """
+    intervals = _intervals_with_lead_in(history)
+    if 2 * history_row_bound <= DEFAULT_BROADCAST_MAX_ROWS:
+        return join_intervals(events, F.broadcast(intervals))
+    return merge_intervals(events, intervals)
 
 
 def enrich_events_keeping(events: DataFrame, history: DataFrame, history_row_bound: int) -> DataFrame:

@@ -95,19 +95,18 @@ def sliding_pairs(
     )
 
 
-def engagement_from_pairs(pairs: DataFrame, **extra: Column) -> DataFrame:
-    """Aggregate (event, window) pairs into engagement rows."""
+def _engagement_counts(**extra: Column) -> list[Column]:
     et = F.col("event_type")
-    agg = (
-        pairs.groupBy("content_id", "window")
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.count_if(R.is_view(et)).alias("view_count"),
-            F.count_if(R.is_like_or_share(et)).alias("like_share_count"),
-            *_named(extra),
-        )
-    )
-    return agg.select(
+    return [
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(R.is_view(et)).alias("view_count"),
+        F.count_if(R.is_like_or_share(et)).alias("like_share_count"),
+        *_named(extra),
+    ]
+
+
+def _engagement_rows(counts: DataFrame, *extra: str) -> DataFrame:
+    return counts.select(
         "content_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -119,16 +118,41 @@ def engagement_from_pairs(pairs: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
-def content_engagement(
-    events: DataFrame, window: str = R.CONTENT_WINDOW, slide: str = R.CONTENT_SLIDE
-) -> DataFrame:
+def engagement_from_pairs(pairs: DataFrame, **extra: Column) -> DataFrame:
+    """Aggregate (event, window) pairs into engagement rows."""
+    return _engagement_rows(pairs.groupBy("content_id", "window").agg(*_engagement_counts(**extra)), *extra)
+
+
+def engagement_from_panes(events: DataFrame, closed_windows: Column | None = None) -> DataFrame:
+    """Engagement rows of events, counted once per pane before sliding windows are formed.
+
+    A pane is as long as the windows' slide, so every window is made of whole panes.  Only pane
+    counts are repeated for the windows they lie in, never events.  An event leaves out the first
+    ``closed_windows`` of its windows.
+    """
+    closed_windows = F.lit(0) if closed_windows is None else closed_windows
+    slide_us = R.CONTENT_SLIDE_SECONDS * 1_000_000
+    windows = R.CONTENT_WINDOW_SECONDS // R.CONTENT_SLIDE_SECONDS
+    panes = (
+        events.where(F.col("content_id").isNotNull() & (closed_windows < windows))
+        .groupBy("content_id", F.floor(F.unix_micros("event_time") / slide_us).alias("pane"), closed_windows.alias("closed"))
+        .agg(*_engagement_counts())
+    )
+    end = F.explode(F.sequence(F.col("pane") + F.col("closed") + 1, F.col("pane") + windows)).alias("end")
+    sums = ["event_count", "view_count", "like_share_count"]
+    counts = panes.select("content_id", end, *sums).groupBy("content_id", "end").agg(*[F.sum(c).alias(c) for c in sums])
+    bounds = {name: F.timestamp_micros((F.col("end") - back) * slide_us) for name, back in (("start", windows), ("end", 0))}
+    return _engagement_rows(counts.withColumn("window", F.struct(*_named(bounds))))
+
+
+def content_engagement(events: DataFrame) -> DataFrame:
     """Likes and shares over views per content item and sliding window.
 
     A window without views gives 0.0, even with likes, and the rate may
     exceed 1; a window with only clicks still has a row.  Events without a
     content id are skipped.
     """
-    return engagement_from_pairs(sliding_pairs(events, window, slide))
+    return engagement_from_panes(events)
 
 
 def category_affinity(enriched: DataFrame, window: str = R.USER_WINDOW, **extra: Column) -> DataFrame:

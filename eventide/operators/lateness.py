@@ -113,8 +113,9 @@ def user_features_after_drops(audited: DataFrame) -> DataFrame:
 
 def content_engagement_after_drops(audited: DataFrame) -> DataFrame:
     """Content engagement as a streaming job yields it."""
-    kept = audited_pairs(audited).where(~F.col("pair_dropped"))
-    return features.engagement_from_pairs(kept).select(*features.ENGAGEMENT_COLUMNS)
+    # Windows close in the order of their ends, so an event misses the first ones.
+    closed = _dropped_windows_of_event(F.col("event_time"), F.col("watermark"))
+    return features.engagement_from_panes(audited, closed).select(*features.ENGAGEMENT_COLUMNS)
 
 
 def category_affinity_after_drops(audited_enriched: DataFrame) -> DataFrame:

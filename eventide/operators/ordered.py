@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -319,3 +320,50 @@ def next_in_key(
     )
     out = with_boundary.mapInArrow(_next_value_scan(key_col, value_col, out_col), schema)
     return out.drop(RANGE, "_next_range_first_key", "_next_range_first_value")
+
+
+def _latest_value_scan(key_col: str, value_col: str):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: tuple[pa.Array, pa.Array] | None = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if carried is None:
+                carried = batch.column("_carry_key").slice(0, 1), batch.column("_carry_value").slice(0, 1)
+            # The carried row stands before the batch, as if it were its first.
+            keys = pa.concat_arrays([carried[0], batch.column(key_col)])
+            values = pa.concat_arrays([carried[1], batch.column(value_col)])
+            rows = np.arange(len(keys))
+            known = np.maximum.accumulate(np.where(values.is_valid().to_numpy(zero_copy_only=False), rows, 0))
+            codes = pc.fill_null(keys.dictionary_encode().indices, -1).to_numpy()
+            key_start = np.maximum.accumulate(np.where(np.r_[True, codes[1:] != codes[:-1]], rows, 0))
+            in_key = (known >= key_start) & (codes >= 0)
+            latest = values.take(pa.array(known, mask=~in_key)).slice(1)
+            carried = keys.slice(known[-1], 1), values.slice(known[-1], 1)
+            place = batch.schema.get_field_index(value_col)
+            yield batch.set_column(place, batch.schema.field(value_col), latest)
+
+    return scan
+
+
+def latest_in_key(
+    df: DataFrame, key_col: str, order_cols: Sequence[str], value_col: str, rows_hint: int | None = None
+) -> DataFrame:
+    """``value_col`` of the last row at or before each row that has one and shares its key.
+
+    This merges what changes with what asks for it: both lie in one sequence of key and order, and
+    each range carries its last value on to the next.  So a key with very many rows of either kind is
+    spread over tasks, and rows without a key are too; these get no value.
+    """
+    keys = [key_col, *order_cols]
+    ranged = arrival_ranges(df, keys, rows_hint=rows_hint)
+    has_value = F.col(value_col).isNotNull()
+    held = F.struct(F.col(key_col).alias("k"), F.col(value_col).alias("v"))
+    # Rows without a value have no place in the order here, so they never win.
+    lasts = ranged.groupBy(RANGE).agg(F.max_by(held, F.when(has_value, F.struct(*keys))).alias("_last"))
+    before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last("_last", ignorenulls=True).over(before)
+    carry = lasts.select(RANGE, carried.alias("_c")).select(RANGE, F.col("_c.k").alias("_carry_key"), F.col("_c.v").alias("_carry_value"))
+    with_carry = ranged.join(F.broadcast(carry), RANGE).sortWithinPartitions(*keys)
+    merged = with_carry.mapInArrow(_latest_value_scan(key_col, value_col), with_carry.schema)
+    return merged.drop(RANGE, "_carry_key", "_carry_value")

@@ -89,3 +89,25 @@ def test_history_paths_agree(spark, sf_small):
     small = enrich.metadata_history(metadata, 10).toPandas()
     large = enrich.metadata_history(metadata, None).toPandas()
     assert sorted(_normalise(small)) == sorted(_normalise(large))
+
+
+def test_merged_enrichment_equals_the_join(spark):
+    """One item has most of the events and versions; some arrive together, some name nothing known."""
+    from eventide.operators import enrich
+
+    pick = random.Random(8)
+    moment = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=pick.randint(0, 300))
+    item = lambda: pick.choice(["hot"] * 6 + ["a", "b", "never", None])
+    events = [(seq, moment(), item()) for seq in range(3000)]
+    versions = [(seq, item() or "c", pick.choice(["News", "", None]), None, moment()) for seq in range(400)]
+    versions = [v for v in versions if v[1] != "never"]
+    metadata = spark.createDataFrame(versions, "seq long, content_id string, category string, creator_id string, arrived_at timestamp")
+    intervals = enrich._intervals_with_lead_in(enrich.metadata_history(metadata).checkpoint())
+    table = spark.createDataFrame(events, "seq long, arrived_at timestamp, content_id string").repartition(5)
+    joined, merged = (
+        sorted((r["seq"], r["category"], r["outcome"]) for r in rows.collect())
+        for rows in (enrich.join_intervals(table, intervals), enrich.merge_intervals(table, intervals))
+    )
+    assert len(joined) == len(events)
+    assert merged == joined
+    assert {outcome for *_, outcome in joined} >= {"matched", "null_category", "no_content_id", "no_metadata"}

@@ -33,6 +33,14 @@ def test_aggregates_are_partial_then_final(spark, sf_small, capsys):
     assert "partial_count" in plan and "partial_sum" in plan
 
 
+def test_events_are_counted_before_windows_repeat_them(spark, sf_small, capsys):
+    plan = _plan(capsys, batch.content_engagement(spark, sf_small))
+    assert "Expand" not in plan
+    # The plan lists steps from the scan on.
+    steps = plan[plan.index("(1)") :]
+    assert 0 < steps.index("partial_count") < steps.index("Generate")
+
+
 def test_small_dimension_is_broadcast(spark, sf_small, capsys):
     plan = _plan(capsys, batch.enriched_events(spark, sf_small))
     assert "BroadcastHashJoin" in plan
