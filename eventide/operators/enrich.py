@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
 from eventide.operators import ordered
-from eventide.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
+from eventide.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 HISTORY_COLUMNS = ["seq", "content_id", "category", "creator_id", "valid_from", "valid_to"]
 
@@ -172,3 +172,16 @@ def enrich_events(events: DataFrame, history: DataFrame, history_row_bound: int)
 def enrichment_coverage(enriched_with_outcome: DataFrame) -> DataFrame:
     """Events per enrichment outcome."""
     return enriched_with_outcome.groupBy("outcome").agg(F.count(F.lit(1)).alias("events"))
+
+
+def relabelled_by_later_metadata(enriched_with_outcome: DataFrame, history: DataFrame, history_row_bound: int) -> DataFrame:
+    """Events that arrived before any metadata of their content take the category of its first version.
+
+    All others keep theirs.  ``relabelled`` tells whose category changed.
+    """
+    first = history.groupBy("content_id").agg(F.min_by("category", F.struct("valid_from", "seq")).alias("_first"))
+    joined = enriched_with_outcome.join(broadcast_if_bounded(first, history_row_bound), "content_id", "left")
+    changed = (F.col("outcome") == BEFORE_METADATA) & (F.col("_first") != R.UNKNOWN_CATEGORY)
+    return joined.withColumn("relabelled", F.coalesce(changed, F.lit(False))).withColumn(
+        "category", F.when(F.col("relabelled"), F.col("_first")).otherwise(F.col("category"))
+    ).drop("_first")

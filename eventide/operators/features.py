@@ -185,6 +185,17 @@ def affinity_maps(affinity: DataFrame) -> DataFrame:
     ).select("user_id", F.col("window_end").alias("computed_at"), "affinity")
 
 
+def corrected_affinity(relabelled: DataFrame) -> DataFrame:
+    """Affinity maps of the user hours that hold relabelled events, and how many each holds."""
+    counts = category_affinity(relabelled, relabelled_events=F.count_if("relabelled"))
+    entry = F.struct("category", "event_count")
+    hours = counts.groupBy("user_id", F.col("window_end").alias("computed_at")).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("affinity"),
+        F.sum("relabelled_events").alias("relabelled_events"),
+    )
+    return hours.where("relabelled_events > 0")
+
+
 def feature_rows_from_user_features(user_features: DataFrame) -> DataFrame:
     """Two feature-log rows per user window: click rate and average dwell."""
     long = user_features.select(

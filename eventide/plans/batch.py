@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.functions import rules as R
-from eventide.operators import enrich, export, features, health, ingest, lateness, quality, store
+from eventide.operators import enrich, export, features, health, ingest, lateness, quality, store, vectors
 from eventide.plans import incremental
 from eventide.sources import logs
 
@@ -320,6 +320,20 @@ def late_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrected_windows(spark, base_dir, _audited(spark, base_dir))
 
 
+def late_metadata_correction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category affinity of the user hours whose events arrived before their content's metadata, corrected."""
+    bound = _changelog_rows(spark, base_dir)
+    history = _history(spark, base_dir)
+    enriched = enrich.enrich_with_outcome(_events(spark, base_dir), history, bound)
+    return features.corrected_affinity(enrich.relabelled_by_later_metadata(enriched, history, bound))
+
+
+def event_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every event, the feature values that were being served when it arrived."""
+    session.checkpoint_dir(spark)
+    return vectors.event_feature_vectors(_audited_enriched(spark, base_dir).checkpoint(eager=True))
+
+
 def published_feature_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Windows whose published feature value is missing, unexpected or differs from the event log's."""
     return quality.published_disagreements(_records(spark, base_dir), feature_log(spark, base_dir))

@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
+from eventide.functions import rules as R
 from eventide.operators import enrich, ingest, lateness, store
 from eventide.plans import batch
 from eventide.sources import logs, sinks
@@ -95,3 +96,20 @@ def correct_late_windows(
         F.lit(None).cast("bigint").alias("seq"),
     )
     return store.store_table(store_root).merge(rows)
+
+
+def correct_late_metadata(spark: SparkSession, base_dir: str, store_root: str, corrected_at: datetime) -> int:
+    """Upsert the category affinity that metadata arriving after its events has changed.
+
+    ``corrected_at`` counts as the arrival of the corrected maps.
+    """
+    rows = batch.late_metadata_correction(spark, base_dir).select(
+        F.col("user_id").alias("entity_id"),
+        F.lit(R.CATEGORY_AFFINITY).alias("feature_name"),
+        F.lit(None).cast("double").alias("value_double"),
+        F.col("affinity").alias("value_map"),
+        "computed_at",
+        F.lit(corrected_at).cast("timestamp").alias("arrived_at"),
+        F.lit(None).cast("bigint").alias("seq"),
+    )
+    return store.store_table(store_root).merge(store.newest_records(rows))
