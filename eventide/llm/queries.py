@@ -48,7 +48,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of each document."""
     documents = table(spark, base_dir, "documents")
-    return mixing.mix_sources(documents, mixing.repeating_weights(*SOURCE_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
+    mixed = mixing.mix_sources(documents, mixing.repeating_weights(*SOURCE_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

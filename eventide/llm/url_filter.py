@@ -37,7 +37,6 @@ ORDINARY_SITES = (
     "farmers-market window-makers adult-education bookshop bakery furniture architecture astronomy "
     "biology geography language-course dictionary translation letters poetry science-forum the-herald "
     "northern-times evening-post research-notes engineering electronics recipes kitchen-tales "
-    "thinking the-thing nothing within another weather-north either gathering teaching thorn-hill "
     "wildlife birdwatching river-trust ocean-data climate-report economy finance-review statistics"
 ).split()
 

@@ -228,15 +228,17 @@ def test_token_table_round_trip(spark, documents):
         place += len(ids)
 
 
-def test_backoff_scores_match_plain_counts(documents):
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_backoff_scores_match_plain_counts(documents, min_count):
     texts = [None, "", " \t", "one", "One two", LONG] + [prose(PICK.randint(1, 30)) for _ in range(50)]
     words = [(t or "").lower().split() for t in texts]
     single, pairs = Counter(w for x in words for w in x), Counter(p for x in words for p in zip([None, *x], x))
     total = sum(single.values())
-    got = {r["doc_id"]: r for r in language_model.score_documents(documents(list(enumerate(texts)))).collect()}
+    scored = language_model.score_documents(documents(list(enumerate(texts))), min_count)
+    got = {r["doc_id"]: r for r in scored.collect()}
     for number, some in enumerate(words):
         logs = [
-            math.log10(pairs[p] / (single[p[0]] if p[0] else len(texts)) if pairs[p] > 1 else 0.4 * single[p[1]] / total)
+            math.log10(pairs[p] / (single[p[0]] if p[0] else len(texts)) if pairs[p] >= min_count else 0.4 * single[p[1]] / total)
             for p in zip([None, *some], some)
         ]
         assert got[number]["n_words"] == len(some)
@@ -284,3 +286,15 @@ def test_quality_threshold_keeps_to_one_run_of_best_steps(spark):
     scored = spark.createDataFrame(rows, "quality int, raw double")
     level = quality.quantile_threshold(scored)
     assert 0 < level <= 4 or 6 < level <= 10
+
+
+def test_starts_follow_the_file_where_ids_repeat(spark, documents):
+    texts = ["a", "b c d", "e f", "g h i j k", ""]
+    folder = session.scratch_dir(spark, "token-test") + "/orc"
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_table(documents([(5, text) for text in texts]).coalesce(1), folder, path)
+    table = token_files.read_token_table(spark, folder).coalesce(1)
+    sizes = [len(row["token_ids"]) for row in table.collect()]
+    rows = sorted(token_files.token_positions(table).collect(), key=lambda row: row["start"])
+    assert [row["n_tokens"] for row in rows] == sizes
+    assert [row["start"] for row in rows] == [sum(sizes[:i]) for i in range(len(sizes))]
