@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before
 kept.  The stages but the last return documents with their columns unchanged.
+
+No stage needs ids, texts, sources or extra columns to be there or to be unique: a null text
+counts as empty and is judged like one, of rows that repeat a text one stays, a null source is a
+source of its own, and a row without an id takes part like any other.  An empty table stays empty.
 """
 
 from __future__ import annotations
