@@ -118,7 +118,7 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How likely each document is under a bigram model of all documents."""
+    """How likely each document is under a trigram model of all documents."""
     return language_model.score_documents(table(spark, base_dir, "documents"))
 
 

@@ -228,21 +228,29 @@ def test_token_table_round_trip(spark, documents):
         place += len(ids)
 
 
-@pytest.mark.parametrize("min_count", [1, 2])
-def test_backoff_scores_match_plain_counts(documents, min_count):
-    texts = [None, "", " \t", "one", "One two", LONG] + [prose(PICK.randint(1, 30)) for _ in range(50)]
-    words = [(t or "").lower().split() for t in texts]
-    single, pairs = Counter(w for x in words for w in x), Counter(p for x in words for p in zip([None, *x], x))
-    total = sum(single.values())
-    scored = language_model.score_documents(documents(list(enumerate(texts))), min_count)
-    got = {r["doc_id"]: r for r in scored.collect()}
-    for number, some in enumerate(words):
-        logs = [
-            math.log10(pairs[p] / (single[p[0]] if p[0] else len(texts)) if pairs[p] >= min_count else 0.4 * single[p[1]] / total)
-            for p in zip([None, *some], some)
-        ]
-        assert got[number]["n_words"] == len(some)
-        assert got[number]["score"] == (pytest.approx(sum(logs) / len(logs)) if logs else None)
+@pytest.mark.parametrize("order, min_count", [(1, 1), (2, 2), (3, 1), (3, 2)])
+def test_backoff_scores_match_plain_counts(documents, order, min_count):
+    pick = random.Random(order)
+    texts = [None, "", " \t", "one", "One two", LONG, LONG] + [prose(pick.randint(1, 30), pick) for _ in range(50)]
+    split = [(t or "").lower().split() for t in texts]
+    # Every n-gram up to the order that ends in a word, with None before the first.
+    padded = [[None] * (order - 1) + some for some in split]
+    ends = [[tuple(p[: i + 1]) for i in range(order - 1, len(p))] for p in padded]
+    counts = Counter(end[-n:] for some in ends for end in some for n in range(1, order + 1))
+    total = sum(map(len, split))
+
+    def likelihood(ngram):
+        if len(ngram) == 1:
+            return counts[ngram] / total
+        before = len(texts) if set(ngram[:-1]) == {None} else counts[ngram[:-1]]
+        return counts[ngram] / before if counts[ngram] >= min_count else 0.4 * likelihood(ngram[1:])
+
+    scored = language_model.score_documents(documents(list(enumerate(texts))), order, min_count).collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        logs = [math.log10(likelihood(end[-order:])) for end in ends[row["doc_id"]]]
+        assert row["n_words"] == len(logs)
+        assert row["score"] == (pytest.approx(sum(logs) / len(logs)) if logs else None)
     assert language_model.score_documents(documents([(1, None)]).limit(0)).count() == 0
 
 
@@ -251,7 +259,7 @@ def test_rare_words_count_for_themselves(documents):
     texts = [" ".join(["the same words"] * 20_000)] * 20 + [" ".join(f"made{i}up" for i in range(100)), "the same words"]
     total = 1_200_103
     got = {r["doc_id"]: r["score"] for r in language_model.score_documents(documents(list(enumerate(texts)))).collect()}
-    assert got[20] == pytest.approx(math.log10(0.4 / total))
+    assert got[20] == pytest.approx(math.log10(0.4 * 0.4 / total))
     assert got[21] > -1
 
 
