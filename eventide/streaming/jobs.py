@@ -4,8 +4,8 @@ Queries, each with its own checkpoint below one output root:
 
 * ``event_ingest``: raw event messages -> copies removed, also those of messages
   landed before, however late -> decoded and validated -> one table
-  partitioned by ``status`` (``valid`` events and the ``rejected`` quarantine
-  with reasons) and arrival hour.
+  partitioned by arrival hour and ``status`` (``valid`` events and the ``rejected``
+  quarantine with reasons).
 * ``metadata_ingest``: the content changelog from its earliest record ->
   valid records appended to the metadata history, each once.
   The dimension carries no watermark, so it never holds back event time.
@@ -178,19 +178,46 @@ def _arrival_hour() -> Column:
     return F.date_format("arrived_at", "yyyy-MM-dd-HH")
 
 
+def _hour_index(table: str, hour: str) -> str:
+    """A folder of empty files, named by the batches that landed messages of an arrival hour."""
+    return f"{table}_by_hour/{hour}"
+
+
+def _index_hours(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Note which arrival hours a published batch holds; done again, it changes nothing."""
+    for name in files.names(spark, _batch_folder(table, batch_id)):
+        if name.startswith("arrival_hour="):
+            marker = f"{_hour_index(table, name.split('=')[1])}/{batch_id}"
+            if not files.exists(spark, marker):
+                files.create_marker(spark, marker)
+
+
+def landed_before(spark: SparkSession, table: str, hours: list[str], batch_id: int) -> DataFrame:
+    """``seq`` and ``arrived_at`` of the given arrival hours' messages from earlier batches.
+
+    Only the folders of these hours are listed, so a batch costs the same however old the table is.
+    """
+    folders = [
+        f"{_batch_folder(table, int(name))}/arrival_hour={hour}"
+        for hour in hours
+        for name in files.names(spark, _hour_index(table, hour))
+        if name.isdigit() and int(name) < batch_id
+    ]
+    schema = "seq bigint, arrived_at timestamp"
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select("seq", "arrived_at")
+
+
 def _new_messages(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """The batch's messages, each once, without those that earlier batches landed.
 
     Copies of a message share ``seq`` and ``arrived_at``, so only the arrival
     hours that the batch touches are read, however far behind they are.
     """
-    unique = batch.dropDuplicates(["seq", "arrived_at"])
-    landed = _table_or_none(batch.sparkSession, table)
-    if landed is None:
-        return unique
     hours = [row[0] for row in batch.select(_arrival_hour()).distinct().collect()]
-    before = landed.where(F.col("arrival_hour").isin(hours) & (F.col("batch_id") < batch_id))
-    return unique.join(before.select("seq", "arrived_at"), ["seq", "arrived_at"], "left_anti")
+    before = landed_before(batch.sparkSession, table, hours, batch_id)
+    return batch.dropDuplicates(["seq", "arrived_at"]).join(before, ["seq", "arrived_at"], "left_anti")
 
 
 def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger: dict, partition_by=()):
@@ -198,7 +225,8 @@ def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger
 
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = decode(_new_messages(batch, batch_id, table)).withColumn("arrival_hour", _arrival_hour())
-        _write_once(rows, _batch_folder(table, batch_id), layout, (*partition_by, "arrival_hour"))
+        _write_once(rows, _batch_folder(table, batch_id), layout, ("arrival_hour", *partition_by))
+        _index_hours(batch.sparkSession, table, batch_id)
 
     writer = raw.writeStream.foreachBatch(run).option("checkpointLocation", layout.checkpoint(name))
     return _start(writer, trigger).start()
@@ -251,7 +279,7 @@ def landed_events(spark: SparkSession, layout: Layout) -> DataFrame:
         "seq bigint, arrived_at timestamp, payload string, user_id string, content_id string, "
         "event_type string, dwell_time_ms int, event_time timestamp, reason string, "
         # Folder columns come last, in the order of the folders.
-        "batch_id bigint, status string, arrival_hour string"
+        "batch_id bigint, arrival_hour string, status string"
     )
     return (
         spark.readStream.schema(schema)
