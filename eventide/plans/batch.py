@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.functions import rules as R
-from eventide.operators import enrich, export, features, health, ingest, lateness, quality, store, vectors
+from eventide.operators import activity, enrich, export, features, health, ingest, lateness, quality, store, vectors
 from eventide.plans import incremental
 from eventide.sources import logs
 
@@ -407,6 +407,11 @@ def approx_active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.approx_active_entities(_records(spark, base_dir))
 
 
+def rolling_active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival hour, about how many entities got features in it and in the 24 hours that end with it."""
+    return activity.rolling_entities(activity.entity_sketches(_records(spark, base_dir)))
+
+
 def feature_update_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid feature records read from the log, overwrites included."""
     return _records(spark, base_dir).agg(F.count(F.lit(1)).alias("updates"))

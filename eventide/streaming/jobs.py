@@ -28,6 +28,8 @@ Queries, each with its own checkpoint below one output root:
   messages or on a broker topic.
 * ``feature_store``: feature-log messages -> each micro-batch merged into the store
   table, of which only the touched buckets are rewritten.
+* ``entity_activity``: feature-log messages -> a sketch of the distinct entities per
+  arrival hour, from which active entities are counted over any range of hours.
 
 Every sink writes a micro-batch at most once (file sinks by their commit log,
 foreachBatch outputs by one committed folder per batch id and output), so a
@@ -48,7 +50,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide import session
 from eventide.functions import rules as R
-from eventide.operators import enrich, export, features, ingest, lateness, store
+from eventide.operators import activity, enrich, export, features, ingest, lateness, store
 from eventide.operators.ingest import EVENT_COLUMNS
 from eventide.sources import files
 
@@ -121,6 +123,11 @@ class Layout:
         """The latest-value store, merged in place."""
         return self.path("feature_store")
 
+    @property
+    def entity_activity(self) -> str:
+        """Sketches of the entities that got features, by arrival hour."""
+        return self.path("entity_activity")
+
 
 def _prepare(spark: SparkSession) -> None:
     """Session settings of every job; windows and keys are kept off the heap."""
@@ -610,6 +617,26 @@ def read_store(spark: SparkSession, layout: Layout) -> DataFrame:
     return store.store_table(layout.store).read(spark).select(*store.STORE_COLUMNS)
 
 
+def start_entity_activity(
+    spark: SparkSession, raw_records: DataFrame, layout: Layout, trigger: dict
+) -> StreamingQuery:
+    """Keep count of the entities that get features, reading each record once."""
+    _prepare(spark)
+    table = activity.sketch_table(layout.entity_activity)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        records = ingest.feature_record_fields(batch.select("seq", "arrived_at", "payload"))
+        table.merge(activity.entity_sketches(records), version=batch_id + 1)
+
+    writer = raw_records.writeStream.foreachBatch(merge).option("checkpointLocation", layout.checkpoint("entity_activity"))
+    return _start(writer, trigger).start()
+
+
+def read_entity_activity(spark: SparkSession, layout: Layout) -> DataFrame:
+    """One sketch of the active entities per arrival hour, for :mod:`eventide.operators.activity`."""
+    return activity.sketch_table(layout.entity_activity).read(spark)
+
+
 # ------------------------------------------------------------------ readers
 
 
