@@ -83,6 +83,10 @@ class Layout:
     def feature_sink(self, group: str) -> str:
         return self.path("feature_log", group)
 
+    def feature_history(self, group: str) -> str:
+        """Windows that had closed before the engine took over from batch jobs."""
+        return self.path("feature_history", group)
+
     def revisions(self, group: str) -> str:
         """Revised rows of closed windows, one folder per batch id."""
         return self.path("feature_revisions", group)
@@ -129,7 +133,7 @@ class Layout:
         return self.path("entity_activity")
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
     """Session settings of every job; windows and keys are kept off the heap."""
     session.prepare(spark)
     spark.conf.set(
@@ -149,7 +153,7 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def _write_once(df: DataFrame, folder: str, layout: Layout, partition_by: tuple[str, ...] = ()) -> None:
+def write_once(df: DataFrame, folder: str, layout: Layout, partition_by: tuple[str, ...] = ()) -> None:
     """Publish one micro-batch output, unless an earlier attempt already did.
 
     The output is written aside and moved into place as a whole: a stream that
@@ -174,14 +178,18 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _batch_folder(base: str, batch_id: int) -> str:
+# Stands for the batch before the first: what batch jobs hand over to the engine.
+HISTORY_BATCH = -1
+
+
+def batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
 # ------------------------------------------------------------------ ingest
 
 
-def _arrival_hour() -> Column:
+def arrival_hour() -> Column:
     return F.date_format("arrived_at", "yyyy-MM-dd-HH")
 
 
@@ -192,7 +200,7 @@ def _hour_index(table: str, hour: str) -> str:
 
 def _index_hours(spark: SparkSession, table: str, batch_id: int) -> None:
     """Note which arrival hours a published batch holds; done again, it changes nothing."""
-    for name in files.names(spark, _batch_folder(table, batch_id)):
+    for name in files.names(spark, batch_folder(table, batch_id)):
         if name.startswith("arrival_hour="):
             marker = f"{_hour_index(table, name.split('=')[1])}/{batch_id}"
             if not files.exists(spark, marker):
@@ -205,7 +213,7 @@ def landed_before(spark: SparkSession, table: str, hours: list[str], batch_id: i
     Only the folders of these hours are listed, so a batch costs the same however old the table is.
     """
     folders = [
-        f"{_batch_folder(table, int(name))}/arrival_hour={hour}"
+        f"{batch_folder(table, int(name))}/arrival_hour={hour}"
         for hour in hours
         for name in files.names(spark, _hour_index(table, hour))
         if name.isdigit() and int(name) < batch_id
@@ -222,17 +230,23 @@ def _new_messages(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     Copies of a message share ``seq`` and ``arrived_at``, so only the arrival
     hours that the batch touches are read, however far behind they are.
     """
-    hours = [row[0] for row in batch.select(_arrival_hour()).distinct().collect()]
+    hours = [row[0] for row in batch.select(arrival_hour()).distinct().collect()]
     before = landed_before(batch.sparkSession, table, hours, batch_id)
     return batch.dropDuplicates(["seq", "arrived_at"]).join(before, ["seq", "arrived_at"], "left_anti")
 
 
 def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger: dict, partition_by=()):
-    """Decode each micro-batch's new messages and publish them in ``table``."""
+    """Decode each micro-batch's new messages and publish them in ``table``.
+
+    Messages that arrived before a handover from batch history are part of that history.
+    """
+    history_until = _previous_state(raw.sparkSession, layout, 0).changelog_until
+    if history_until is not None:
+        raw = raw.where(F.col("arrived_at") > F.lit(history_until))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = decode(_new_messages(batch, batch_id, table)).withColumn("arrival_hour", _arrival_hour())
-        _write_once(rows, _batch_folder(table, batch_id), layout, ("arrival_hour", *partition_by))
+        rows = decode(_new_messages(batch, batch_id, table)).withColumn("arrival_hour", arrival_hour())
+        write_once(rows, batch_folder(table, batch_id), layout, ("arrival_hour", *partition_by))
         _index_hours(batch.sparkSession, table, batch_id)
 
     writer = raw.writeStream.foreachBatch(run).option("checkpointLocation", layout.checkpoint(name))
@@ -243,7 +257,7 @@ def start_event_ingest(
     spark: SparkSession, raw_events: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Land validated events and quarantine the rest, each message once."""
-    _prepare(spark)
+    prepare(spark)
     return _land(raw_events, ingest.event_outcomes, layout.events, layout, "event_ingest", trigger, ("status",))
 
 
@@ -251,7 +265,7 @@ def start_metadata_ingest(
     spark: SparkSession, raw_changelog: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Append valid metadata records to the history, each message once."""
-    _prepare(spark)
+    prepare(spark)
     return _land(
         raw_changelog, ingest.decode_metadata_fields, layout.metadata_history, layout, "metadata_ingest", trigger
     )
@@ -343,7 +357,7 @@ def published_events(spark: SparkSession, layout: Layout, delay: str = R.WATERMA
 
 def start_user_features(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Click rate and average dwell per user and hour, each closed window once."""
-    _prepare(spark)
+    prepare(spark)
     kept = lateness.kept_in_hour(published_events(spark, layout))
     rows = features.user_hourly_features(kept).select(*features.USER_FEATURE_COLUMNS)
     writer = (
@@ -356,7 +370,7 @@ def start_user_features(spark: SparkSession, layout: Layout, trigger: dict) -> S
 
 def start_content_engagement(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Engagement per content item and sliding window, each closed window once."""
-    _prepare(spark)
+    prepare(spark)
     pairs = lateness.audited_pairs(published_events(spark, layout)).where(~F.col("pair_dropped"))
     rows = features.engagement_from_pairs(pairs).select(*features.ENGAGEMENT_COLUMNS)
     writer = (
@@ -369,7 +383,7 @@ def start_content_engagement(spark: SparkSession, layout: Layout, trigger: dict)
 
 def start_category_affinity(spark: SparkSession, layout: Layout, trigger: dict) -> StreamingQuery:
     """Hourly category counts per user from the published enriched events."""
-    _prepare(spark)
+    prepare(spark)
     kept = lateness.kept_in_hour(published_events(spark, layout))
     rows = features.category_affinity(kept).select(*features.AFFINITY_COLUMNS)
     writer = (
@@ -416,13 +430,15 @@ def start_revisions(
     ``allowed_seconds`` after it closes.  Each micro-batch writes the whole new row of
     every closed window that it added events to.
     """
-    _prepare(spark)
+    prepare(spark)
     delay = f"{R.WATERMARK_OFFSET_MS // 1000 + allowed_seconds} seconds"
     rows = _revisable_rows(published_events(spark, layout, delay), group, allowed_seconds)
+    # Windows that batch history closed stay as they are.
+    closed_by_history = R.closed_by(F.col("window_end"), watermark_after(_previous_state(spark, layout, 0).max_event_us))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        revised = batch.where("late_events > 0").drop("late_events")
-        _write_once(revised, _batch_folder(layout.revisions(group), batch_id), layout)
+        revised = batch.where((F.col("late_events") > 0) & ~closed_by_history).drop("late_events")
+        write_once(revised, batch_folder(layout.revisions(group), batch_id), layout)
 
     writer = (
         rows.writeStream.outputMode("update")
@@ -434,9 +450,8 @@ def start_revisions(
 
 def read_revised(spark: SparkSession, layout: Layout, group: str) -> DataFrame:
     """One feature group's closed windows, each as last revised."""
-    schema = SINK_SCHEMAS[group]
-    closed = spark.read.schema(schema).parquet(layout.feature_sink(group)).withColumn("batch_id", F.lit(-1))
-    revised = spark.read.schema(f"{schema}, batch_id bigint").parquet(layout.revisions(group))
+    closed = read_closed_windows(spark, layout, group).withColumn("batch_id", F.lit(-1))
+    revised = spark.read.schema(f"{SINK_SCHEMAS[group]}, batch_id bigint").parquet(layout.revisions(group))
     columns = [name for name in closed.columns if name != "batch_id"]
     return (
         closed.unionByName(revised)
@@ -474,14 +489,21 @@ class _AuditState:
 
 def _previous_state(spark: SparkSession, layout: Layout, batch_id: int) -> _AuditState:
     """The state after the last batch before ``batch_id``."""
-    for earlier in range(batch_id - 1, -1, -1):
-        folder = _batch_folder(layout.audit_state, earlier)
+    for earlier in range(batch_id - 1, HISTORY_BATCH - 1, -1):
+        folder = batch_folder(layout.audit_state, earlier)
         if files.exists(spark, folder):
             row = spark.read.schema(STATE_SCHEMA).parquet(folder).head()
             return _AuditState(row["max_event_us"], row["late_count"], row["changelog_until"], earlier)
     return _AuditState()
 
 
+def watermark_after(max_event_us: int | None) -> Column:
+    """The watermark once the given event time is the greatest seen; none before the first event."""
+    if max_event_us is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(max_event_us - R.WATERMARK_OFFSET_MS * 1000))
+
+
 def _latest(*values):
     return max((value for value in values if value is not None), default=None)
 
@@ -491,44 +513,59 @@ def _release(batch: DataFrame, batch_id: int, state: _AuditState, until: datetim
     spark = batch.sparkSession
     events = batch.where(F.col("seq").isNotNull()).select(*EVENT_COLUMNS)
     if state.batch_id is not None:
-        waiting = spark.read.schema(EVENTS_SCHEMA).parquet(_batch_folder(layout.waiting, state.batch_id))
+        waiting = spark.read.schema(EVENTS_SCHEMA).parquet(batch_folder(layout.waiting, state.batch_id))
         events = events.unionByName(waiting)
     ready = F.col("arrived_at") <= F.lit(until)
-    _write_once(events.where(~F.coalesce(ready, F.lit(False))), _batch_folder(layout.waiting, batch_id), layout)
+    write_once(events.where(~F.coalesce(ready, F.lit(False))), batch_folder(layout.waiting, batch_id), layout)
     return events.where(ready)
 
 
+def audit_summary(audited: DataFrame):
+    """Greatest event time, late count and last arrival of audited events; nulls if there are none."""
+    return audited.agg(
+        F.max(F.unix_micros("event_time")).alias("max_us"),
+        F.max("late_count").alias("late"),
+        F.unix_millis(F.max("arrived_at")).alias("last_arrival_ms"),
+    ).head()
+
+
+def with_category(audited: DataFrame, layout: Layout) -> DataFrame:
+    """Audited events with the category in force at arrival, by the metadata read so far."""
+    spark = audited.sparkSession
+    metadata = _table_or_none(spark, layout.metadata_history)
+    if metadata is None:
+        metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
+    bound = metadata.count()
+    return enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
+
+
+def closing_metrics(spark: SparkSession, last_arrival_ms: int, late_count: int, max_event_us: int) -> DataFrame:
+    """The metric record that ends a batch, with the watermark after it."""
+    return spark.createDataFrame(
+        [(last_arrival_ms, late_count, max_event_us // 1000 - R.WATERMARK_OFFSET_MS, True)],
+        "wall_clock_time bigint, late_events_dropped bigint, current_watermark bigint, closing boolean",
+    )
+
+
 def _audit_batch(layout: Layout):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state_target = _batch_folder(layout.audit_state, batch_id)
+        state_target = batch_folder(layout.audit_state, batch_id)
         if files.exists(spark, state_target):
             return
         state = _previous_state(spark, layout, batch_id)
         until = _latest(state.changelog_until, batch.agg(F.max("changelog_at")).head()[0])
         ready = _release(batch, batch_id, state, until, layout)
         audited = lateness.audit_late_events(ready, initial_max_us=state.max_event_us, initial_late=state.late_count)
-        summary = audited.agg(
-            F.max(F.unix_micros("event_time")).alias("max_us"),
-            F.max("late_count").alias("late"),
-            F.unix_millis(F.max("arrived_at")).alias("last_arrival_ms"),
-        ).head()
+        summary = audit_summary(audited)
         new_max, new_late = _latest(state.max_event_us, summary["max_us"]), _latest(state.late_count, summary["late"])
         if summary["last_arrival_ms"] is not None:
-            metadata = _table_or_none(spark, layout.metadata_history)
-            if metadata is None:
-                metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
-            bound = metadata.count()
-            enriched = enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
-            _write_once(enriched, _batch_folder(layout.enriched, batch_id), layout)
-            closing = spark.createDataFrame(
-                [(summary["last_arrival_ms"], new_late, new_max // 1000 - R.WATERMARK_OFFSET_MS, True)],
-                "wall_clock_time bigint, late_events_dropped bigint, current_watermark bigint, closing boolean",
-            )
+            write_once(with_category(audited, layout), batch_folder(layout.enriched, batch_id), layout)
+            closing = closing_metrics(spark, summary["last_arrival_ms"], new_late, new_max)
             timeline = lateness.metrics_timeline(audited).withColumn("closing", F.lit(False))
-            _write_once(timeline.unionByName(closing), _batch_folder(layout.metrics, batch_id), layout)
+            write_once(timeline.unionByName(closing), batch_folder(layout.metrics, batch_id), layout)
         after = spark.createDataFrame([(new_max, new_late, until, batch_id)], STATE_SCHEMA).drop("batch_id")
-        _write_once(after, state_target, layout)
+        write_once(after, state_target, layout)
 
     return run
 
@@ -544,7 +581,7 @@ def start_late_audit(spark: SparkSession, layout: Layout, trigger: dict) -> Stre
     (last event per 2 s of arrival, then a closing record with the
     post-batch watermark) go to the metrics log.
     """
-    _prepare(spark)
+    prepare(spark)
     progress = changelog_progress(spark, layout).withColumnRenamed("arrived_at", "changelog_at")
     writer = (
         landed_events(spark, layout)
@@ -567,12 +604,12 @@ def start_lateness_alerts(
     The state is one row per arrival hour.  Every batch writes all hours with a flag,
     so an hour whose share falls back loses its alert.
     """
-    _prepare(spark)
-    hours = lateness.hourly_lateness(audited_events(spark, layout))
+    prepare(spark)
+    hours = lateness.hourly_lateness(audited_events(spark, layout).where(F.col("batch_id") != HISTORY_BATCH))
     flagged = hours.withColumn("is_alert", F.col("late_share") > F.lit(threshold))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch.coalesce(1), _batch_folder(layout.hourly_lateness, batch_id), layout)
+        write_once(batch.coalesce(1), batch_folder(layout.hourly_lateness, batch_id), layout)
 
     writer = (
         flagged.writeStream.outputMode("complete")
@@ -600,7 +637,7 @@ def start_feature_store(
     Each micro-batch is merged into the store table under the newest-window rule and
     rewrites only the buckets whose entities it names.  The table itself is the state.
     """
-    _prepare(spark)
+    prepare(spark)
     table = store.store_table(layout.store)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -621,7 +658,7 @@ def start_entity_activity(
     spark: SparkSession, raw_records: DataFrame, layout: Layout, trigger: dict
 ) -> StreamingQuery:
     """Keep count of the entities that get features, reading each record once."""
-    _prepare(spark)
+    prepare(spark)
     table = activity.sketch_table(layout.entity_activity)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -640,28 +677,35 @@ def read_entity_activity(spark: SparkSession, layout: Layout) -> DataFrame:
 # ------------------------------------------------------------------ readers
 
 
+def read_closed_windows(spark: SparkSession, layout: Layout, group: str) -> DataFrame:
+    """One feature group's closed windows, with those of the history the engine took over."""
+    rows = spark.read.schema(SINK_SCHEMAS[group]).parquet(layout.feature_sink(group))
+    if files.exists(spark, layout.feature_history(group)):
+        rows = rows.unionByName(spark.read.schema(SINK_SCHEMAS[group]).parquet(layout.feature_history(group)))
+    return rows
+
+
 def read_feature_log(spark: SparkSession, layout: Layout) -> DataFrame:
     """The published feature log in long entity-feature format."""
-    user = spark.read.parquet(layout.feature_sink("user"))
-    engagement = spark.read.parquet(layout.feature_sink("engagement"))
-    affinity = spark.read.parquet(layout.feature_sink("affinity"))
-    return features.feature_log(user, engagement, affinity).select(*features.FEATURE_LOG_COLUMNS)
+    groups = [read_closed_windows(spark, layout, group) for group in SINK_KEYS]
+    return features.feature_log(*groups).select(*features.FEATURE_LOG_COLUMNS)
 
 
 def read_user_features(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.feature_sink("user")).select(*features.USER_FEATURE_COLUMNS)
+    return read_closed_windows(spark, layout, "user")
 
 
 def read_content_engagement(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.feature_sink("engagement")).select(*features.ENGAGEMENT_COLUMNS)
+    return read_closed_windows(spark, layout, "engagement")
 
 
 def read_category_affinity(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.feature_sink("affinity")).select(*features.AFFINITY_COLUMNS)
+    return read_closed_windows(spark, layout, "affinity")
 
 
 def read_audit(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(layout.enriched).select(*lateness.AUDIT_COLUMNS)
+    audited = spark.read.schema(ENRICHED_SCHEMA).parquet(layout.enriched)
+    return audited.where(F.col("batch_id") != HISTORY_BATCH).select(*lateness.AUDIT_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -718,7 +762,7 @@ def _send(messages: DataFrame, folder: str, layout: Layout, topic: Topic | None)
         key.alias("msg_key"),
         F.col("msg_value").alias("payload"),
     )
-    _write_once(rows, folder, layout)
+    write_once(rows, folder, layout)
 
 
 def _long_rows(group: str, rows: DataFrame) -> DataFrame:
@@ -742,13 +786,16 @@ def start_feature_publisher(
     A topic takes messages at least once; the key makes a replayed batch overwrite,
     not add.
     """
-    _prepare(spark)
-    rows = spark.readStream.schema(SINK_SCHEMAS[group]).parquet(ensure_folder(spark, layout.feature_sink(group)))
+    prepare(spark)
+    closed_windows = spark.readStream.schema(SINK_SCHEMAS[group])
+    rows = closed_windows.parquet(ensure_folder(spark, layout.feature_sink(group)))
+    if files.exists(spark, layout.feature_history(group)):
+        rows = rows.unionByName(closed_windows.parquet(layout.feature_history(group)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         messages = export.encode_feature_messages(_long_rows(group, batch))
         ordered_messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", "computed_at")
-        folder = _batch_folder(f"{layout.feature_messages}/feature_group={group}", batch_id)
+        folder = batch_folder(f"{layout.feature_messages}/feature_group={group}", batch_id)
         _send(ordered_messages, folder, layout, topic)
 
     writer = rows.writeStream.foreachBatch(publish).option(
@@ -761,12 +808,12 @@ def start_metric_publisher(
     spark: SparkSession, layout: Layout, trigger: dict, topic: Topic | None = None
 ) -> StreamingQuery:
     """Publish the audit's metric records as JSON messages, in the order they were taken."""
-    _prepare(spark)
+    prepare(spark)
     rows = spark.readStream.schema(METRICS_SCHEMA).parquet(ensure_folder(spark, layout.metrics))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         messages = export.encode_metric_messages(batch.orderBy("batch_id", "closing", "wall_clock_time"))
-        _send(messages, _batch_folder(layout.metric_messages, batch_id), layout, topic)
+        _send(messages, batch_folder(layout.metric_messages, batch_id), layout, topic)
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", layout.checkpoint("publish_metrics"))
     return _start(writer, trigger).start()
@@ -798,7 +845,7 @@ def run_feature_job(
     :func:`mark_changelog_landed`).  A replay takes its start for it unless told otherwise.
     """
     trigger = trigger or {"availableNow": True}
-    _prepare(spark)
+    prepare(spark)
     if changelog_until or trigger.get("availableNow"):
         mark_changelog_landed(spark, layout, changelog_until)
     return _run_steps(
