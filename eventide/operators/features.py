@@ -44,6 +44,15 @@ def _named(extra: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in extra.items()]
 
 
+def _user_counts(**extra: Column) -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(R.is_click(F.col("event_type"))).alias("click_count"),
+        F.coalesce(F.sum(F.col("dwell_time_ms").cast("bigint")), F.lit(0)).alias("dwell_sum"),
+        *_named(extra),
+    ]
+
+
 def user_hourly_counts(events: DataFrame, window: str = R.USER_WINDOW, **extra: Column) -> DataFrame:
     """Per (user, window): event count, click count and the dwell sum.
 
@@ -52,12 +61,13 @@ def user_hourly_counts(events: DataFrame, window: str = R.USER_WINDOW, **extra:
     tumbling window length (one hour by default); ``extra`` adds aggregates by name.
     """
     w = F.window(F.col("event_time"), window)
-    return events.groupBy("user_id", w.alias("window")).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(R.is_click(F.col("event_type"))).alias("click_count"),
-        F.coalesce(F.sum(F.col("dwell_time_ms").cast("bigint")), F.lit(0)).alias("dwell_sum"),
-        *_named(extra),
-    )
+    return events.groupBy("user_id", w.alias("window")).agg(*_user_counts(**extra))
+
+
+def user_category_counts(enriched: DataFrame, window: str = R.USER_WINDOW) -> DataFrame:
+    """The counts of :func:`user_hourly_counts`, split by category."""
+    w = F.window(F.col("event_time"), window)
+    return enriched.groupBy("user_id", "category", w.alias("window")).agg(*_user_counts())
 
 
 def user_features_from_counts(counts: DataFrame, *extra: str) -> DataFrame:
@@ -105,7 +115,7 @@ def _engagement_counts(**extra: Column) -> list[Column]:
     ]
 
 
-def _engagement_rows(counts: DataFrame, *extra: str) -> DataFrame:
+def engagement_from_counts(counts: DataFrame, *extra: str) -> DataFrame:
     return counts.select(
         "content_id",
         F.col("window.start").alias("window_start"),
@@ -120,7 +130,7 @@ def _engagement_rows(counts: DataFrame, *extra: str) -> DataFrame:
 
 def engagement_from_pairs(pairs: DataFrame, **extra: Column) -> DataFrame:
     """Aggregate (event, window) pairs into engagement rows."""
-    return _engagement_rows(pairs.groupBy("content_id", "window").agg(*_engagement_counts(**extra)), *extra)
+    return engagement_from_counts(pairs.groupBy("content_id", "window").agg(*_engagement_counts(**extra)), *extra)
 
 
 def engagement_from_panes(events: DataFrame, closed_windows: Column | None = None) -> DataFrame:
@@ -142,7 +152,7 @@ def engagement_from_panes(events: DataFrame, closed_windows: Column | None = Non
     sums = ["event_count", "view_count", "like_share_count"]
     counts = panes.select("content_id", end, *sums).groupBy("content_id", "end").agg(*[F.sum(c).alias(c) for c in sums])
     bounds = {name: F.timestamp_micros((F.col("end") - back) * slide_us) for name, back in (("start", windows), ("end", 0))}
-    return _engagement_rows(counts.withColumn("window", F.struct(*_named(bounds))))
+    return engagement_from_counts(counts.withColumn("window", F.struct(*_named(bounds))))
 
 
 def content_engagement(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import rules as R
-from eventide.operators import lateness
+from eventide.operators import enrich, features, lateness
 
 WINDOW_KEY = ["entity_id", "feature_name", "computed_at"]
 SKEW_KEY = ["entity_id", "feature_name", "computed_at", "category"]
@@ -182,3 +182,36 @@ def published_disagreements(records: DataFrame, recomputed: DataFrame) -> DataFr
         r.alias("recomputed_double"),
         F.col("r.value_map").alias("recomputed_map"),
     )
+
+
+def recompute_windows(events: DataFrame, history: DataFrame, history_rows: int, keys: DataFrame) -> DataFrame:
+    """Feature rows of the given windows, from all the given events.
+
+    Only events inside a touched window take part: user events are narrowed
+    with a semi-join on (user, hour end) and content events after their
+    sliding-window expansion on (content, window end), so a very active user
+    or item recomputes only the windows that changed, not its whole history.
+    """
+    user_windows = keys.where(F.col("feature_name") == R.CLICK_RATE).select(
+        F.col("entity_id").alias("user_id"), F.col("computed_at").alias("_hour_end")
+    )
+    content_windows = keys.where(F.col("feature_name") == R.ENGAGEMENT_RATE).select(
+        F.col("entity_id").alias("content_id"), F.col("computed_at").alias("_window_end")
+    )
+    user_events = (
+        events.withColumn("_hour_end", R.hour_window(F.col("event_time")).getField("end"))
+        .join(user_windows, ["user_id", "_hour_end"], "left_semi")
+        .drop("_hour_end")
+    )
+    pairs = (
+        features.sliding_pairs(events)
+        .withColumn("_window_end", F.col("window.end"))
+        .join(content_windows, ["content_id", "_window_end"], "left_semi")
+        .drop("_window_end")
+    )
+    enriched = enrich.enrich_events(user_events, history, history_rows)
+    return features.feature_log(
+        features.user_hourly_features(user_events),
+        features.engagement_from_pairs(pairs),
+        features.category_affinity(enriched),
+    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from eventide import session
 from eventide.functions import rules as R
 from eventide.operators import activity, enrich, export, features, health, ingest, lateness, quality, store, vectors
-from eventide.plans import incremental
 from eventide.sources import logs
 
 
@@ -309,7 +308,7 @@ def corrected_windows(spark: SparkSession, base_dir: str, audited: DataFrame) ->
     affected = quality.affected_windows(
         lateness.dropped_hourly_events(audited), lateness.dropped_sliding_pairs(audited)
     ).checkpoint(eager=True)
-    rows = incremental.recompute(
+    rows = quality.recompute_windows(
         audited, _history(spark, base_dir), _changelog_rows(spark, base_dir), affected
     )
     return quality.late_correction(rows, affected)

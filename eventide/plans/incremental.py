@@ -1,13 +1,14 @@
 """Keep the batch feature table current as new events land.
 
-Each run takes the messages that landed beyond the last processed offset of their
-partition, adds their valid events to a table partitioned by event hour and finds the feature
-windows they touch (a user's hour, a content item's three sliding windows).  It
-recomputes exactly those windows, late events included, reading only the event
-hours around the new events, and rewrites only the hours of the feature table that
-hold such a window.  A state row per run names the folders that hold each hour and
-the last processed offsets, so a stopped job resumes where it left off and a window
-never appears twice.
+All features are ratios and counts of sums, so the table keeps the sums of every window: per user,
+hour and category, and per content item and sliding window.  Each run takes the messages beyond the
+last processed offset of their partition, sums up their valid events and adds these sums to the stored
+ones.  No event is read a second time, however late others of its window arrive: an event's
+category is settled when it arrives, so later metadata doesn't change it.
+
+Sums and features lie in one folder per hour of window end, and a run rewrites only the hours it
+touches.  A state row per run names its folders and the last processed offsets, so a stopped
+job resumes where it left off and a window never appears twice.
 """
 
 from __future__ import annotations
@@ -23,17 +24,17 @@ from eventide.functions import rules as R
 from eventide.operators import enrich, features, ingest
 from eventide.sources import offsets
 
-KEY = ["entity_id", "feature_name", "computed_at"]
-STATE_SCHEMA = (
-    "version int, offsets map<int,bigint>, events string, event_hours array<string>, features string, feature_hours array<string>"
-)
-EVENTS_SCHEMA = (
-    "seq bigint, arrived_at timestamp, event_time timestamp, user_id string, content_id string, "
-    "event_type string, dwell_time_ms int"
+STATE_SCHEMA = "version int, offsets map<int,bigint>, attempt string, hours array<string>"
+COUNTS = ["event_count", "click_count", "dwell_sum", "view_count", "like_share_count"]
+# Users and content share one id space; only users' windows are split by category.
+WINDOW_KEY = ["is_user", "entity_id", "category", "computed_at"]
+SUMS_SCHEMA = "is_user boolean, entity_id string, category string, computed_at timestamp, " + ", ".join(
+    f"{name} bigint" for name in COUNTS
 )
 FEATURES_SCHEMA = (
     "entity_id string, feature_name string, computed_at timestamp, value_double double, value_map map<string,bigint>"
 )
+SCHEMAS = {"sums": SUMS_SCHEMA, "features": FEATURES_SCHEMA}
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame:
@@ -50,103 +51,67 @@ def last_state(spark: SparkSession, root: str) -> tuple[int, dict[int, int]]:
     return row[0] or 0, row[1] or {}
 
 
-def _hour(time: F.Column) -> F.Column:
-    return F.date_format(time, "yyyy-MM-dd-HH")
+def _folder(root: str, table: str, attempt: str) -> str:
+    return f"{root.rstrip('/')}/{table}/{attempt}"
 
 
-def _write_by_hour(rows: DataFrame, time_column: str, folder: str) -> list[str]:
-    """Write rows in one folder per hour and return the hours."""
-    by_hour = rows.withColumn("hour", _hour(F.col(time_column))).hint("rebalance", "hour")
-    by_hour.write.partitionBy("hour").parquet(folder)
-    written = rows.sparkSession.read.schema("hour string").parquet(folder)
-    return sorted(row[0] for row in written.distinct().collect())
+def read_table(spark: SparkSession, root: str, hours: list[str] | None = None, table: str = "features") -> DataFrame:
+    """The current features, or ``sums``, of all windows or of those that end in the given hours."""
+    runs = _state(spark, root).select("version", "attempt", F.explode("hours").alias("hour"))
+    if hours is not None:
+        runs = runs.where(F.col("hour").isin(hours))
+    newest = runs.groupBy("hour").agg(F.max_by("attempt", "version").alias("attempt")).collect()
+    folders = [f"{_folder(root, table, r['attempt'])}/hour={r['hour']}" for r in newest]
+    return spark.read.schema(SCHEMAS[table]).parquet(*folders) if folders else spark.createDataFrame([], SCHEMAS[table])
 
 
-def _read_hours(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def window_sums(enriched: DataFrame) -> DataFrame:
+    """What the given events add to the sums of each window they fall in."""
+    users = features.user_category_counts(enriched).select(
+        F.lit(True).alias("is_user"), F.col("user_id").alias("entity_id"), "category",
+        F.col("window.end").alias("computed_at"), "event_count", "click_count", "dwell_sum",
+    )
+    content = features.content_engagement(enriched).select(
+        F.lit(False).alias("is_user"), F.col("content_id").alias("entity_id"),
+        F.col("window_end").alias("computed_at"), "event_count", "view_count", "like_share_count",
+    )
+    return users.unionByName(content, allowMissingColumns=True)
 
 
-def landed_events(spark: SparkSession, root: str, hours: list[str]) -> DataFrame:
-    """Valid events of the given event hours, from every run."""
-    runs = _state(spark, root).select("events", F.explode("event_hours").alias("hour"))
-    found = runs.where(F.col("hour").isin(hours)).collect()
-    return _read_hours(spark, EVENTS_SCHEMA, [f"{r['events']}/hour={r['hour']}" for r in found])
+def feature_rows(sums: DataFrame) -> DataFrame:
+    """All four features of the windows with the given sums."""
 
+    def ending(length_seconds: int) -> F.Column:
+        start = F.col("computed_at") - F.expr(f"INTERVAL {length_seconds} SECONDS")
+        return F.struct(start.alias("start"), F.col("computed_at").alias("end")).alias("window")
 
-def read_table(spark: SparkSession, root: str, hours: list[str] | None = None) -> DataFrame:
-    """The current feature table, or its windows that end in the given hours."""
-    runs = _state(spark, root).select("version", "features", F.explode("feature_hours").alias("hour"))
-    newest = runs.groupBy("hour").agg(F.max_by("features", "version").alias("features"))
-    if hours is not None:
-        newest = newest.where(F.col("hour").isin(hours))
-    return _read_hours(spark, FEATURES_SCHEMA, [f"{r['features']}/hour={r['hour']}" for r in newest.collect()])
-
-
-def hours_around(events: DataFrame) -> list[str]:
-    """Event hours that share a feature window with one of the given events."""
-    reach = F.expr(f"INTERVAL {R.CONTENT_WINDOW_SECONDS} SECONDS")
-    time = F.col("event_time")
-    near = events.select(F.explode(F.array(_hour(time - reach), _hour(time), _hour(time + reach))))
-    return [row[0] for row in near.distinct().collect()]
-
-
-def touched_keys(new_events: DataFrame) -> DataFrame:
-    """(entity, feature, window end) of every window a new event falls in."""
-    users = new_events.select(
-        F.col("user_id").alias("entity_id"), R.hour_window(F.col("event_time")).getField("end").alias("computed_at")
-    ).distinct()
-    user_keys = users.withColumn(
-        "feature_name",
-        F.explode(F.array(F.lit(R.CLICK_RATE), F.lit(R.AVG_DWELL_TIME), F.lit(R.CATEGORY_AFFINITY))),
-    )
-    content = (
-        features.sliding_pairs(new_events)
-        .select(F.col("content_id").alias("entity_id"), F.col("window.end").alias("computed_at"))
-        .distinct()
-        .withColumn("feature_name", F.lit(R.ENGAGEMENT_RATE))
+    by_category = sums.where("is_user").withColumnRenamed("entity_id", "user_id")
+    totals = [F.sum(name).alias(name) for name in ("event_count", "click_count", "dwell_sum")]
+    users = by_category.groupBy("user_id", "computed_at").agg(*totals).select("*", ending(R.USER_WINDOW_SECONDS))
+    content = sums.where("not is_user").withColumnRenamed("entity_id", "content_id")
+    return features.feature_log(
+        features.user_features_from_counts(users),
+        features.engagement_from_counts(content.select("*", ending(R.CONTENT_WINDOW_SECONDS))),
+        by_category.withColumnRenamed("computed_at", "window_end"),
     )
-    return user_keys.select(*KEY).unionByName(content.select(*KEY))
 
 
-def recompute(events: DataFrame, history: DataFrame, history_rows: int, keys: DataFrame) -> DataFrame:
-    """Feature rows of the given windows, from all the given events.
+def _write_by_hour(rows: DataFrame, folder: str) -> None:
+    by_hour = rows.withColumn("hour", _window_hour()).hint("rebalance", "hour")
+    by_hour.write.partitionBy("hour").parquet(folder)
 
-    Only events inside a touched window take part: user events are narrowed
-    with a semi-join on (user, hour end) and content events after their
-    sliding-window expansion on (content, window end), so a very active user
-    or item recomputes only the windows that changed, not its whole history.
-    """
-    user_windows = keys.where(F.col("feature_name") == R.CLICK_RATE).select(
-        F.col("entity_id").alias("user_id"), F.col("computed_at").alias("_hour_end")
-    )
-    content_windows = keys.where(F.col("feature_name") == R.ENGAGEMENT_RATE).select(
-        F.col("entity_id").alias("content_id"), F.col("computed_at").alias("_window_end")
-    )
-    user_events = (
-        events.withColumn("_hour_end", R.hour_window(F.col("event_time")).getField("end"))
-        .join(user_windows, ["user_id", "_hour_end"], "left_semi")
-        .drop("_hour_end")
-    )
-    pairs = (
-        features.sliding_pairs(events)
-        .withColumn("_window_end", F.col("window.end"))
-        .join(content_windows, ["content_id", "_window_end"], "left_semi")
-        .drop("_window_end")
-    )
-    enriched = enrich.enrich_events(user_events, history, history_rows)
-    return features.feature_log(
-        features.user_hourly_features(user_events),
-        features.engagement_from_pairs(pairs),
-        features.category_affinity(enriched),
-    )
+
+def _window_hour() -> F.Column:
+    return F.date_format("computed_at", "yyyy-MM-dd-HH")
 
 
 def apply_new_messages(
     spark: SparkSession, root: str, event_log: DataFrame, changelog: DataFrame
 ) -> int:
-    """Fold every message of ``event_log`` beyond the last processed offsets into the table.
+    """Add every message of ``event_log`` beyond the last processed offsets to the table.
 
-    ``event_log`` and ``changelog`` are the raw logs as landed so far.
+    ``event_log`` and ``changelog`` are the raw logs as landed so far; the changelog must reach up to
+    the arrival of the last event.
     Returns the new version number (unchanged when nothing new landed).
     """
     session.prepare(spark)
@@ -156,24 +121,22 @@ def apply_new_messages(
     reached = offsets.last_offsets(new_raw)
     if not reached:
         return version
-    nxt = version + 1
     # Folders per attempt: a run that dies before recording its state leaves
     # unused folders, and the rerun writes new ones.
-    attempt = f"{nxt}-{uuid.uuid4().hex[:12]}"
-    events_folder, features_folder = (f"{root.rstrip('/')}/{table}/{attempt}" for table in ("events", "features"))
-    decoded = ingest.decode_events(offsets.up_to(new_raw, reached))
-    event_hours = _write_by_hour(decoded, "event_time", events_folder)
-    new_events = _read_hours(spark, EVENTS_SCHEMA, [f"{events_folder}/hour={hour}" for hour in event_hours])
-
-    keys = touched_keys(new_events).checkpoint(eager=True)
+    attempt = f"{version + 1}-{uuid.uuid4().hex[:12]}"
     changelog_rows = changelog.count()
     history = enrich.metadata_history(ingest.decode_metadata(changelog), changelog_rows).checkpoint(eager=True)
-    around = landed_events(spark, root, hours_around(new_events)).unionByName(new_events)
-    fresh = recompute(around, history, changelog_rows, keys)
-    touched_hours = [row[0] for row in keys.select(_hour(F.col("computed_at"))).distinct().collect()]
-    untouched = read_table(spark, root, touched_hours).join(keys, KEY, "left_anti")
-    feature_hours = _write_by_hour(untouched.unionByName(fresh), "computed_at", features_folder)
-
-    run = (nxt, before | reached, events_folder, event_hours, features_folder, feature_hours)
+    new_events = ingest.decode_events(offsets.up_to(new_raw, reached))
+    enriched = enrich.enrich_events(new_events, history, changelog_rows).checkpoint(eager=True)
+    added = window_sums(enriched).checkpoint(eager=True)
+    hours = [row[0] for row in added.select(_window_hour()).distinct().collect()]
+
+    stored = read_table(spark, root, hours, "sums")
+    sums = stored.unionByName(added).groupBy(*WINDOW_KEY).agg(*[F.sum(name).alias(name) for name in COUNTS])
+    _write_by_hour(sums, _folder(root, "sums", attempt))
+    written = spark.read.schema(SUMS_SCHEMA).parquet(_folder(root, "sums", attempt))
+    _write_by_hour(feature_rows(written), _folder(root, "features", attempt))
+
+    run = (version + 1, before | reached, attempt, hours)
     spark.createDataFrame([run], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_state")
-    return nxt
+    return version + 1

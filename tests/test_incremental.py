@@ -13,24 +13,21 @@ from compare import _normalise
 from tables import at, event_payload, log_rows, write_tables
 
 
-def test_only_touched_hours_are_read_and_rewritten(spark):
-    message = lambda seq, hour, minute: (seq, seq, event_payload("u", "c", "view", 5, f"2024-01-01T{hour:02}:{minute:02}:00Z"))
+def test_late_events_add_to_stored_sums(spark):
+    """The second run gets none of the messages of the first and rewrites only the hours it touches."""
+    message = lambda seq, hour, minute, kind="view": (
+        seq, seq, event_payload("u", "c", kind, seq, f"2024-01-01T{hour:02}:{minute:02}:00Z")
+    )
     first = [message(1, 3, 30), message(2, 8, 58), message(3, 9, 30), message(4, 15, 0)]
+    late = [message(5, 9, 25, "like"), message(6, 9, 28, "click")]
+    category = [(1, 1, at(0), "c", '{"content_id": "c", "category": "News"}'), (2, 2, at(5), "c", '{"content_id": "c", "category": "Art"}')]
     root = os.path.join(tempfile.mkdtemp(prefix="eventide-incremental-"), "table")
-    for messages in (first, [*first, message(5, 9, 5)]):
-        base = write_tables(spark, interaction_log=log_rows(messages))
-        landed = [logs.read_table(spark, base, name) for name in ("interaction_log", "content_changelog")]
-        incremental.apply_new_messages(spark, root, *landed)
+    for landed, so_far in ((first, first), (late, first + late)):
+        base = write_tables(spark, interaction_log=log_rows(so_far), content_changelog=category)
+        log = spark.createDataFrame(log_rows(landed), logs.SCHEMAS["interaction_log"])
+        incremental.apply_new_messages(spark, root, log, logs.read_table(spark, base, "content_changelog"))
         table = incremental.read_table(spark, root)
         assert _normalise(table.toPandas()) == _normalise(batch.feature_log(spark, base).select(*table.columns).toPandas())
-
-    def hours(frame):
-        return {path.split("hour=")[1][:13] for path in frame.inputFiles()}
-
-    new = incremental.landed_events(spark, root, ["2024-01-01-09"]).where("seq = 5")
-    around = incremental.hours_around(new)
-    assert set(around) == {"2024-01-01-08", "2024-01-01-09"}
-    assert hours(incremental.landed_events(spark, root, around)) == set(around)
     rewritten = {path.split("hour=")[1][:13] for path in table.inputFiles() if "/features/2-" in path}
     assert rewritten == {"2024-01-01-09", "2024-01-01-10"}
 
