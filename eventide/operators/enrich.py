@@ -145,28 +145,33 @@ def merge_intervals(events: DataFrame, intervals: DataFrame, rows_hint: int | No
 
 
 def enrich_with_outcome(
-    events: DataFrame, history: DataFrame, history_row_bound: int
+    events: DataFrame, history: DataFrame, history_row_bound: int, rows_hint: int | None = None
 ) -> DataFrame:
     """Events with the category in force at arrival and the enrichment outcome.
 
     All columns of ``events`` are kept, so audit columns ride along.  The metadata
     intervals are broadcast when ``history_row_bound`` proves them few; beyond that,
-    they are merged with the events.
+    they are merged with the events.  ``rows_hint``, an upper bound on the events,
+    then sets over how many ranges.
     """
     intervals = _intervals_with_lead_in(history)
     if 2 * history_row_bound <= DEFAULT_BROADCAST_MAX_ROWS:
         return join_intervals(events, F.broadcast(intervals))
-    return merge_intervals(events, intervals)
+    return merge_intervals(events, intervals, rows_hint and rows_hint + 2 * history_row_bound)
 
 
-def enrich_events_keeping(events: DataFrame, history: DataFrame, history_row_bound: int) -> DataFrame:
+def enrich_events_keeping(
+    events: DataFrame, history: DataFrame, history_row_bound: int, rows_hint: int | None = None
+) -> DataFrame:
     """Events with their category, keeping every column of ``events``."""
-    return enrich_with_outcome(events, history, history_row_bound).drop("outcome")
+    return enrich_with_outcome(events, history, history_row_bound, rows_hint).drop("outcome")
 
 
-def enrich_events(events: DataFrame, history: DataFrame, history_row_bound: int) -> DataFrame:
+def enrich_events(
+    events: DataFrame, history: DataFrame, history_row_bound: int, rows_hint: int | None = None
+) -> DataFrame:
     """Each event once, with the category in force when it arrived."""
-    return enrich_with_outcome(events, history, history_row_bound).select(*ENRICHED_COLUMNS)
+    return enrich_with_outcome(events, history, history_row_bound, rows_hint).select(*ENRICHED_COLUMNS)
 
 
 def enrichment_coverage(enriched_with_outcome: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ RANGE = "_range"
 _NONE = np.iinfo(np.int64).min
 
 
-# Target rows per range: a range is sorted and scanned by one task, and its
-# rows are narrow (ids and times), so ten million rows stay near a gigabyte.
-ROWS_PER_RANGE = 10_000_000
+# Target rows per range: a range is sorted and scanned by one task, whose memory takes
+# up to a kilobyte per row (ids, times and maps of features), so a million stay near a gigabyte.
+ROWS_PER_RANGE = 1_000_000
 
 
 def range_count(spark, rows_hint: int | None = None) -> int:

@@ -40,10 +40,11 @@ def hand_over(raw_events: DataFrame, raw_changelog: DataFrame, layout: jobs.Layo
     metadata = ingest.decode_metadata(raw_changelog.where(in_history)).withColumn("arrival_hour", jobs.arrival_hour())
     write_once(metadata, batch_folder(layout.metadata_history, HISTORY_BATCH), layout, ("arrival_hour",))
 
-    audited = lateness.audit_late_events(ingest.decode_events(raw_events.where(in_history)))
+    most = raw_events.where(in_history).count()
+    audited = lateness.audit_late_events(ingest.decode_events(raw_events.where(in_history)), rows_hint=most)
     last = jobs.audit_summary(audited)
     watermark = jobs.watermark_after(last["max_us"])
-    enriched = jobs.with_category(audited, layout)
+    enriched = jobs.with_category(audited, layout, most)
     windows = {
         "user": features.user_hourly_features(audited),
         "engagement": features.content_engagement(audited),

@@ -508,13 +508,16 @@ def _latest(*values):
     return max((value for value in values if value is not None), default=None)
 
 
-def _release(batch: DataFrame, batch_id: int, state: _AuditState, until: datetime | None, layout: Layout) -> DataFrame:
+def _waiting_events(spark: SparkSession, state: _AuditState, layout: Layout) -> DataFrame:
+    """The events that the last batch left waiting for the changelog."""
+    if state.batch_id is None:
+        return spark.createDataFrame([], EVENTS_SCHEMA)
+    return spark.read.schema(EVENTS_SCHEMA).parquet(batch_folder(layout.waiting, state.batch_id))
+
+
+def _release(batch: DataFrame, batch_id: int, waiting: DataFrame, until: datetime | None, layout: Layout) -> DataFrame:
     """New and waiting events up to ``until``; later ones go on waiting."""
-    spark = batch.sparkSession
-    events = batch.where(F.col("seq").isNotNull()).select(*EVENT_COLUMNS)
-    if state.batch_id is not None:
-        waiting = spark.read.schema(EVENTS_SCHEMA).parquet(batch_folder(layout.waiting, state.batch_id))
-        events = events.unionByName(waiting)
+    events = batch.where(F.col("seq").isNotNull()).select(*EVENT_COLUMNS).unionByName(waiting)
     ready = F.col("arrived_at") <= F.lit(until)
     write_once(events.where(~F.coalesce(ready, F.lit(False))), batch_folder(layout.waiting, batch_id), layout)
     return events.where(ready)
@@ -529,14 +532,14 @@ def audit_summary(audited: DataFrame):
     ).head()
 
 
-def with_category(audited: DataFrame, layout: Layout) -> DataFrame:
-    """Audited events with the category in force at arrival, by the metadata read so far."""
+def with_category(audited: DataFrame, layout: Layout, rows_hint: int | None = None) -> DataFrame:
+    """Audited events, at most ``rows_hint``, with the category in force at arrival, by the metadata read so far."""
     spark = audited.sparkSession
     metadata = _table_or_none(spark, layout.metadata_history)
     if metadata is None:
         metadata = spark.createDataFrame([], ingest.METADATA_SCHEMA)
     bound = metadata.count()
-    return enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound)
+    return enrich.enrich_events_keeping(audited, enrich.metadata_history(metadata, bound), bound, rows_hint)
 
 
 def closing_metrics(spark: SparkSession, last_arrival_ms: int, late_count: int, max_event_us: int) -> DataFrame:
@@ -554,13 +557,18 @@ def _audit_batch(layout: Layout):
         if files.exists(spark, state_target):
             return
         state = _previous_state(spark, layout, batch_id)
-        until = _latest(state.changelog_until, batch.agg(F.max("changelog_at")).head()[0])
-        ready = _release(batch, batch_id, state, until, layout)
-        audited = lateness.audit_late_events(ready, initial_max_us=state.max_event_us, initial_late=state.late_count)
+        new = batch.agg(F.max("changelog_at").alias("changelog_at"), F.count("seq").alias("events")).head()
+        until = _latest(state.changelog_until, new["changelog_at"])
+        waiting = _waiting_events(spark, state, layout)
+        most = new["events"] + waiting.count()
+        ready = _release(batch, batch_id, waiting, until, layout)
+        audited = lateness.audit_late_events(
+            ready, initial_max_us=state.max_event_us, initial_late=state.late_count, rows_hint=most
+        )
         summary = audit_summary(audited)
         new_max, new_late = _latest(state.max_event_us, summary["max_us"]), _latest(state.late_count, summary["late"])
         if summary["last_arrival_ms"] is not None:
-            write_once(with_category(audited, layout), batch_folder(layout.enriched, batch_id), layout)
+            write_once(with_category(audited, layout, most), batch_folder(layout.enriched, batch_id), layout)
             closing = closing_metrics(spark, summary["last_arrival_ms"], new_late, new_max)
             timeline = lateness.metrics_timeline(audited).withColumn("closing", F.lit(False))
             write_once(timeline.unionByName(closing), batch_folder(layout.metrics, batch_id), layout)
