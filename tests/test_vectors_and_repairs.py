@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from eventide.operators import enrich
+from eventide.operators import enrich, ordered
 from eventide.plans import backfill, batch
 
 HOUR = dt.timedelta(hours=1)
@@ -77,3 +77,13 @@ def test_late_metadata_relabels_only_what_came_before_it(spark, sf_small, events
     got = {(r["user_id"], r["computed_at"]): (r["affinity"], r["relabelled_events"]) for r in batch.late_metadata_correction(spark, sf_small).collect()}
     assert relabelled
     assert got == {hour: (dict(hours[hour]), count) for hour, count in relabelled.items()}
+
+
+def test_vectors_sort_only_what_they_hold(spark, sf_small, monkeypatch):
+    sorted_columns, latest = [], ordered.latest_in_key
+    monkeypatch.setattr(ordered, "latest_in_key", lambda df, *given: sorted_columns.append(df.columns) or latest(df, *given))
+    batch.event_feature_vectors(spark, sf_small)
+    by_content, by_user = [set(columns) for columns in sorted_columns]
+    assert not {"arrived_at", "dwell_time_ms", "category", "late_count"} & (by_content | by_user)
+    # The maps of users are the largest values, so they take part in one sort only.
+    assert "_user" in by_user and "_user" not in by_content
