@@ -37,8 +37,8 @@ def hand_over(raw_events: DataFrame, raw_changelog: DataFrame, layout: jobs.Layo
         return
     in_history = F.col("arrived_at") < F.lit(moment)
 
-    metadata = ingest.decode_metadata(raw_changelog.where(in_history)).withColumn("arrival_hour", jobs.arrival_hour())
-    write_once(metadata, batch_folder(layout.metadata_history, HISTORY_BATCH), layout, ("arrival_hour",))
+    metadata = ingest.decode_metadata(raw_changelog.where(in_history)).withColumn("arrival_day", jobs.arrival_period("day"))
+    write_once(metadata, batch_folder(layout.metadata_history, HISTORY_BATCH), layout, ("arrival_day",))
 
     most = raw_events.where(in_history).count()
     audited = lateness.audit_late_events(ingest.decode_events(raw_events.where(in_history)), rows_hint=most)

@@ -7,7 +7,7 @@ Queries, each with its own checkpoint below one output root:
   partitioned by arrival hour and ``status`` (``valid`` events and the ``rejected``
   quarantine with reasons).
 * ``metadata_ingest``: the content changelog from its earliest record ->
-  valid records appended to the metadata history, each once.
+  valid records appended to the metadata history, each once, in a folder per arrival day.
   The dimension carries no watermark, so it never holds back event time.
 * ``late_audit``: landed valid events and the progress of the changelog -> events
   wait until the changelog has been read up to their arrival -> per micro-batch, the
@@ -191,34 +191,39 @@ def batch_folder(base: str, batch_id: int) -> str:
 # ------------------------------------------------------------------ ingest
 
 
-def arrival_hour() -> Column:
-    return F.date_format("arrived_at", "yyyy-MM-dd-HH")
+# Folders by arrival: events fill an hour each, the changelog's few messages a day.
+ARRIVAL_PERIODS = {"hour": "yyyy-MM-dd-HH", "day": "yyyy-MM-dd"}
 
 
-def _hour_index(table: str, hour: str) -> str:
-    """A folder of empty files, named by the batches that landed messages of an arrival hour."""
-    return f"{table}_by_hour/{hour}"
+def arrival_period(period: str) -> Column:
+    """The UTC ``hour`` or ``day`` of arrival."""
+    return F.date_format("arrived_at", ARRIVAL_PERIODS[period])
 
 
-def _index_hours(spark: SparkSession, table: str, batch_id: int) -> None:
-    """Note which arrival hours a published batch holds; done again, it changes nothing."""
+def _period_index(table: str, period: str, name: str) -> str:
+    """A folder of empty files, named by the batches that landed messages of an arrival hour or day."""
+    return f"{table}_by_{period}/{name}"
+
+
+def _index_periods(spark: SparkSession, table: str, batch_id: int, period: str) -> None:
+    """Note which arrival hours or days a published batch holds; done again, it changes nothing."""
     for name in files.names(spark, batch_folder(table, batch_id)):
-        if name.startswith("arrival_hour="):
-            marker = f"{_hour_index(table, name.split('=')[1])}/{batch_id}"
+        if name.startswith(f"arrival_{period}="):
+            marker = f"{_period_index(table, period, name.split('=')[1])}/{batch_id}"
             if not files.exists(spark, marker):
                 files.create_marker(spark, marker)
 
 
-def landed_before(spark: SparkSession, table: str, hours: list[str], batch_id: int) -> DataFrame:
-    """``seq`` and ``arrived_at`` of the given arrival hours' messages from earlier batches.
+def landed_before(spark: SparkSession, table: str, names: list[str], batch_id: int, period: str = "hour") -> DataFrame:
+    """``seq`` and ``arrived_at`` of the given arrival hours' (or days') messages from earlier batches.
 
     Only the folders of these hours are listed, so a batch costs the same however old the table is.
     """
     folders = [
-        f"{batch_folder(table, int(name))}/arrival_hour={hour}"
-        for hour in hours
-        for name in files.names(spark, _hour_index(table, hour))
-        if name.isdigit() and int(name) < batch_id
+        f"{batch_folder(table, int(batch))}/arrival_{period}={name}"
+        for name in names
+        for batch in files.names(spark, _period_index(table, period, name))
+        if batch.isdigit() and int(batch) < batch_id
     ]
     schema = "seq bigint, arrived_at timestamp"
     if not folders:
@@ -226,18 +231,18 @@ def landed_before(spark: SparkSession, table: str, hours: list[str], batch_id: i
     return spark.read.schema(schema).option("basePath", table).parquet(*folders).select("seq", "arrived_at")
 
 
-def _new_messages(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+def _new_messages(batch: DataFrame, batch_id: int, table: str, period: str) -> DataFrame:
     """The batch's messages, each once, without those that earlier batches landed.
 
     Copies of a message share ``seq`` and ``arrived_at``, so only the arrival
-    hours that the batch touches are read, however far behind they are.
+    hours (or days) that the batch touches are read, however far behind they are.
     """
-    hours = [row[0] for row in batch.select(arrival_hour()).distinct().collect()]
-    before = landed_before(batch.sparkSession, table, hours, batch_id)
+    names = [row[0] for row in batch.select(arrival_period(period)).distinct().collect()]
+    before = landed_before(batch.sparkSession, table, names, batch_id, period)
     return batch.dropDuplicates(["seq", "arrived_at"]).join(before, ["seq", "arrived_at"], "left_anti")
 
 
-def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger: dict, partition_by=()):
+def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger: dict, period: str, partition_by=()):
     """Decode each micro-batch's new messages and publish them in ``table``.
 
     Messages that arrived before a handover from batch history are part of that history.
@@ -247,9 +252,10 @@ def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger
         raw = raw.where(F.col("arrived_at") > F.lit(history_until))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = decode(_new_messages(batch, batch_id, table)).withColumn("arrival_hour", arrival_hour())
-        write_once(rows, batch_folder(table, batch_id), layout, ("arrival_hour", *partition_by))
-        _index_hours(batch.sparkSession, table, batch_id)
+        folder_column = f"arrival_{period}"
+        rows = decode(_new_messages(batch, batch_id, table, period)).withColumn(folder_column, arrival_period(period))
+        write_once(rows, batch_folder(table, batch_id), layout, (folder_column, *partition_by))
+        _index_periods(batch.sparkSession, table, batch_id, period)
 
     writer = raw.writeStream.foreachBatch(run).option("checkpointLocation", layout.checkpoint(name))
     return _start(writer, trigger).start()
@@ -260,7 +266,7 @@ def start_event_ingest(
 ) -> StreamingQuery:
     """Land validated events and quarantine the rest, each message once."""
     prepare(spark)
-    return _land(raw_events, ingest.event_outcomes, layout.events, layout, "event_ingest", trigger, ("status",))
+    return _land(raw_events, ingest.event_outcomes, layout.events, layout, "event_ingest", trigger, "hour", ("status",))
 
 
 def start_metadata_ingest(
@@ -269,7 +275,7 @@ def start_metadata_ingest(
     """Append valid metadata records to the history, each message once."""
     prepare(spark)
     return _land(
-        raw_changelog, ingest.decode_metadata_fields, layout.metadata_history, layout, "metadata_ingest", trigger
+        raw_changelog, ingest.decode_metadata_fields, layout.metadata_history, layout, "metadata_ingest", trigger, "day"
     )
 
 
@@ -289,7 +295,7 @@ def changelog_progress(spark: SparkSession, layout: Layout) -> DataFrame:
         schema = "arrived_at timestamp" + folder_columns
         return spark.readStream.schema(schema).parquet(ensure_folder(spark, folder))
 
-    read = arrivals(layout.metadata_history, ", batch_id bigint, arrival_hour string")
+    read = arrivals(layout.metadata_history, ", batch_id bigint, arrival_day string")
     marked = arrivals(layout.changelog_progress)
     # Another message of the same instant may still follow.
     before = F.col("arrived_at") - F.expr("INTERVAL 1 MICROSECOND")
@@ -520,9 +526,10 @@ def _waiting_events(spark: SparkSession, state: _AuditState, layout: Layout) ->
 def _release(batch: DataFrame, batch_id: int, waiting: DataFrame, until: datetime | None, layout: Layout) -> DataFrame:
     """New and waiting events up to ``until``; later ones go on waiting."""
     events = batch.where(F.col("seq").isNotNull()).select(*EVENT_COLUMNS).unionByName(waiting)
-    ready = F.col("arrived_at") <= F.lit(until)
-    write_once(events.where(~F.coalesce(ready, F.lit(False))), batch_folder(layout.waiting, batch_id), layout)
-    return events.where(ready)
+    arrived, last = F.col("arrived_at"), F.lit(until)
+    # A plain comparison lets the scan skip files without later events.
+    write_once(events.where(arrived.isNull() | last.isNull() | (arrived > last)), batch_folder(layout.waiting, batch_id), layout)
+    return events.where(arrived <= last)
 
 
 def audit_summary(audited: DataFrame):
