@@ -231,15 +231,24 @@ def landed_before(spark: SparkSession, table: str, names: list[str], batch_id: i
     return spark.read.schema(schema).option("basePath", table).parquet(*folders).select("seq", "arrived_at")
 
 
+# About how many messages one task sorts, decodes and writes, and how many are worth a task of their own.
+MESSAGES_PER_TASK = 500_000
+FEWEST_PER_TASK = 10_000
+
+
 def _new_messages(batch: DataFrame, batch_id: int, table: str, period: str) -> DataFrame:
     """The batch's messages, each once, without those that earlier batches landed.
 
     Copies of a message share ``seq`` and ``arrived_at``, so only the arrival
     hours (or days) that the batch touches are read, however far behind they are.
+    Removing copies sorts whole messages, so they are dealt to tasks of a bounded size first.
     """
-    names = [row[0] for row in batch.select(arrival_period(period)).distinct().collect()]
-    before = landed_before(batch.sparkSession, table, names, batch_id, period)
-    return batch.dropDuplicates(["seq", "arrived_at"]).join(before, ["seq", "arrived_at"], "left_anti")
+    spark, key = batch.sparkSession, ["seq", "arrived_at"]
+    messages = {row[0]: row[1] for row in batch.groupBy(arrival_period(period)).count().collect()}
+    before = landed_before(spark, table, list(messages), batch_id, period)
+    total = sum(messages.values())
+    tasks = max(1, -(-total // MESSAGES_PER_TASK), min(spark.sparkContext.defaultParallelism, total // FEWEST_PER_TASK))
+    return batch.repartition(tasks, *key).dropDuplicates(key).join(before, key, "left_anti")
 
 
 def _land(raw: DataFrame, decode, table: str, layout: Layout, name: str, trigger: dict, period: str, partition_by=()):
