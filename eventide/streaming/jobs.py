@@ -635,7 +635,8 @@ def start_lateness_alerts(
     flagged = hours.withColumn("is_alert", F.col("late_share") > F.lit(threshold))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.coalesce(1), batch_folder(layout.hourly_lateness, batch_id), layout)
+        # Coalescing would hold the state of all hours in one task; only the finished hours go to one.
+        write_once(batch.repartition(1), batch_folder(layout.hourly_lateness, batch_id), layout)
 
     writer = (
         flagged.writeStream.outputMode("complete")
