@@ -40,6 +40,10 @@ EVENT_COLUMNS = [
     "event_time",
 ]
 
+EVENT_FIELDS = (
+    "struct<user_id: variant, content_id: string, event_type: string, timestamp: string, dwell_time_ms: variant>"
+)
+
 
 def dedupe(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per message id; rows sharing it are copies of one message."""
@@ -62,46 +66,38 @@ def _event_parts(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All decoded fields plus the first reject reason (NULL when valid), beside the columns to ``keep``.
 
     The steps are separate projections so that the payload is parsed once
-    and each field is extracted once per row; the optimizer does not merge
+    and its fields are taken once per row, all together; the optimizer does not merge
     projections that would repeat an expensive expression.
     """
-    payload = F.col("payload")
-    parsed = log.select(
-        *keep,
-        "seq",
-        "arrived_at",
-        "payload",
-        J.parse(payload).alias("_v"),
-    )
-    v = F.col("_v")
+    payload, items = F.col("payload"), F.col("_items")
+    parsed = log.select(*keep, "seq", "arrived_at", "payload", J.as_items(payload).alias("_items"))
     fields = parsed.select(
         *keep,
         "seq",
         "arrived_at",
         "payload",
-        "_v",
-        J.is_json_object(payload, v).alias("_is_object"),
-        J.field_kind(v, "user_id").alias("_user_kind"),
-        J.field_kind(v, "timestamp").alias("_ts_kind"),
-        J.field_kind(v, "dwell_time_ms").alias("_dwell_kind"),
-        J.string_field(v, "content_id").alias("content_id"),
-        J.string_field(v, "event_type").alias("event_type"),
+        J.is_alone(items).alias("_is_json"),
+        J.object_fields(items, EVENT_FIELDS).alias("_f"),
     )
-    typed = fields.select(
+    user, dwell, timestamp = F.col("_f.user_id"), F.col("_f.dwell_time_ms"), F.col("_f.timestamp")
+    user_kind, dwell_kind = F.col("_user_kind"), F.col("_dwell_kind")
+    kinds = fields.select("*", J.kind(user).alias("_user_kind"), J.kind(dwell).alias("_dwell_kind"))
+    typed = kinds.select(
         "*",
-        J.id_field(payload, v, "user_id", F.col("_user_kind")).alias("user_id"),
-        parse_instant(J.strict_string_field(v, "timestamp", F.col("_ts_kind"))).alias("event_time"),
-        J.int32_field(v, "dwell_time_ms", F.col("_dwell_kind")).alias("dwell_time_ms"),
+        "_f.content_id",
+        "_f.event_type",
+        J.id_text(payload, user, "user_id", user_kind).alias("user_id"),
+        # Only a JSON string can have the shape of an instant.
+        parse_instant(timestamp).alias("event_time"),
+        J.int32(dwell, dwell_kind).alias("dwell_time_ms"),
     )
-    user_kind = F.col("_user_kind")
-    dwell_kind = F.col("_dwell_kind")
     user_ok = (user_kind == "STRING") | J.is_number_kind(user_kind)
     reason = (
-        F.when(v.isNull(), F.lit("malformed_json"))
-        .when(~F.col("_is_object"), F.lit("not_object"))
+        F.when(~F.col("_is_json"), F.lit("malformed_json"))
+        .when(F.col("_f").isNull(), F.lit("not_object"))
         .when(J.is_absent_or_null(user_kind), F.lit("missing_user_id"))
         .when(~user_ok, F.lit("bad_user_id"))
-        .when(J.is_absent_or_null(F.col("_ts_kind")), F.lit("missing_timestamp"))
+        .when(timestamp.isNull(), F.lit("missing_timestamp"))
         .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
         .when(~J.is_absent_or_null(dwell_kind) & F.col("dwell_time_ms").isNull(), F.lit("bad_dwell"))
     )
@@ -252,36 +248,35 @@ def feature_record_accepted(payload: Column) -> Column:
     return F.coalesce(_feature_record_valid(payload, v), F.lit(False))
 
 
+FEATURE_RECORD_FIELDS = "struct<entity_id: variant, feature_name: variant, feature_value: variant, computed_at: string>"
+
+
 def _feature_record_parts(records: DataFrame) -> DataFrame:
     payload = F.col("payload")
     passthrough = [c for c in records.columns if c != "payload"]
-    parsed = records.select(*passthrough, "payload", J.parse(payload).alias("_v"))
-    v = F.col("_v")
-    fields = parsed.select(
-        *passthrough,
-        "_v",
-        J.is_json_object(payload, v).alias("_is_object"),
-        J.field_kind(v, "entity_id").alias("_eid_kind"),
-        J.field_kind(v, "feature_name").alias("_name_kind"),
-        J.string_field(v, "entity_id").alias("entity_id"),
-        J.string_field(v, "feature_name").alias("feature_name"),
-        J.field_kind(v, "feature_value").alias("_value_kind"),
-        J.field_kind(v, "computed_at").alias("_ts_kind"),
+    parsed = records.select(*passthrough, J.as_items(payload).alias("_items"))
+    fields = parsed.select(*passthrough, J.object_fields(F.col("_items"), FEATURE_RECORD_FIELDS).alias("_f"))
+    entity, name, value = F.col("_f.entity_id"), F.col("_f.feature_name"), F.col("_f.feature_value")
+    typed = fields.select(
+        "*",
+        J.text(entity).alias("entity_id"),
+        J.text(name).alias("feature_name"),
+        J.kind(value).alias("_value_kind"),
     )
     valid = (
-        F.col("_is_object")
-        & (F.col("_eid_kind") == "STRING")
+        (J.kind(entity) == "STRING")
         & (F.length("entity_id") >= 1)
-        & (F.col("_name_kind") == "STRING")
+        & (J.kind(name) == "STRING")
         & (F.length("feature_name") >= 1)
     )
-    return fields.select(
+    return typed.select(
         *passthrough,
         "entity_id",
         "feature_name",
-        J.double_field(v, "feature_value", F.col("_value_kind")).alias("value_double"),
-        J.count_map_field(v, "feature_value").alias("value_map"),
-        parse_instant(J.strict_string_field(v, "computed_at", F.col("_ts_kind"))).alias("computed_at"),
+        J.double(value, F.col("_value_kind")).alias("value_double"),
+        J.count_map(value).alias("value_map"),
+        # Only a JSON string can have the shape of an instant.
+        parse_instant(F.col("_f.computed_at")).alias("computed_at"),
         F.coalesce(valid, F.lit(False)).alias("_valid"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from eventide.operators import ingest
 from eventide.plans import batch
 
 
@@ -41,6 +42,13 @@ def test_events_are_counted_before_windows_repeat_them(spark, sf_small, capsys):
     assert 0 < steps.index("partial_count") < steps.index("Generate")
 
 
+def test_payload_fields_are_taken_in_one_pass(spark, capsys):
+    log = spark.range(3).selectExpr("id AS seq", "timestamp_seconds(id) AS arrived_at", "CAST(id AS STRING) AS payload")
+    for decode, field in ((ingest.event_outcomes, "user_id"), (ingest.feature_record_fields, "entity_id")):
+        plan = _plan(capsys, decode(log.repartition(1)))
+        assert "$[0]" in plan and f"$.{field}" not in plan
+
+
 def test_small_dimension_is_broadcast(spark, sf_small, capsys):
     plan = _plan(capsys, batch.enriched_events(spark, sf_small))
     assert "BroadcastHashJoin" in plan
