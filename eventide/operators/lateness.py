@@ -165,22 +165,19 @@ METRICS_INTERVAL_SECONDS = 2
 def metrics_timeline(audited: DataFrame) -> DataFrame:
     """The metrics side stream replayed: the last event of each 2 s of arrival.
 
-    A partial ``max_by`` aggregate per bucket; buckets without events emit
-    nothing, as the engine only reports when an event arrives.
+    Late count and watermark never fall in arrival order, so the last event holds the
+    greatest of each; plain maxima are folded in place, without sorting the events.
+    Buckets without events emit nothing, as the engine only reports when an event arrives.
     """
     bucket_us = METRICS_INTERVAL_SECONDS * 1_000_000
     bucket = F.floor(F.unix_micros(F.col("arrived_at")) / F.lit(bucket_us))
-    last = F.max_by(
-        F.struct("late_count", "watermark", "arrived_at"), F.struct("arrived_at", "seq")
+    last = audited.groupBy(bucket.alias("bucket")).agg(
+        *[F.max(name).alias(name) for name in ("arrived_at", "late_count", "watermark")]
     )
-    return (
-        audited.groupBy(bucket.alias("bucket"))
-        .agg(last.alias("r"))
-        .select(
-            F.unix_millis(F.col("r.arrived_at")).alias("wall_clock_time"),
-            F.col("r.late_count").alias("late_events_dropped"),
-            F.unix_millis(F.col("r.watermark")).alias("current_watermark"),
-        )
+    return last.select(
+        F.unix_millis("arrived_at").alias("wall_clock_time"),
+        F.col("late_count").alias("late_events_dropped"),
+        F.unix_millis("watermark").alias("current_watermark"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.operators import ingest
+from eventide.operators import ingest, lateness
 from eventide.plans import batch
 
 
@@ -49,6 +49,18 @@ def test_payload_fields_are_taken_in_one_pass(spark, capsys):
         assert "$[0]" in plan and f"$.{field}" not in plan
 
 
+def test_metrics_hold_the_last_event_and_need_no_sort(spark, capsys):
+    events = spark.range(4).selectExpr(
+        "id AS seq",
+        "timestamp_seconds(id) AS arrived_at",
+        "id DIV 2 AS late_count",
+        "IF(id = 0, NULL, timestamp_seconds(100 + id)) AS watermark",
+    )
+    timeline = lateness.metrics_timeline(events)
+    assert sorted(map(tuple, timeline.collect())) == [(1000, 0, 101_000), (3000, 1, 103_000)]
+    assert "Sort" not in _plan(capsys, timeline)
+
+
 def test_small_dimension_is_broadcast(spark, sf_small, capsys):
     plan = _plan(capsys, batch.enriched_events(spark, sf_small))
     assert "BroadcastHashJoin" in plan
